@@ -65,3 +65,11 @@ GOLD_COLUMNS = GOLD_KEY + (
     "balance", "total_deposits", "total_withdrawals", "transaction_count",
     "last_updated",
 )
+
+GOLD_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in GOLD_KEY]
+    + [T.StructField("balance", T.DoubleType(), True),
+       T.StructField("total_deposits", T.DoubleType(), True),
+       T.StructField("total_withdrawals", T.DoubleType(), True),
+       T.StructField("transaction_count", T.LongType(), True),
+       T.StructField("last_updated", T.TimestampType(), True)])
