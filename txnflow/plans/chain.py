@@ -31,16 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.times import parse_instant, run_time
+from ..functions.times import parse_instant, run_time, utc_day
 from ..operators import alerts as alert_ops
 from ..operators import balances as balance_ops
 from ..operators import quality
 from ..schemas import (ALERT_COLUMNS, BRONZE_SCHEMA, CLEAN_COLUMNS, GOLD_COLUMNS, GOLD_KEY,
                        GOLD_SCHEMA)
 from ..session import configure
-from ..sources.tables import register_table
+from ..sources.tables import path_exists, register_table
 
 BATCH = "batch_id"
+EVENT_DAY = "event_day"
 GOLD_PART = "gold_part"
 PARTIAL_COLUMNS = ("_b", "_bi", "_d", "_di", "_w", "_wi", "transaction_count", "last_updated")
 
@@ -52,13 +53,6 @@ TABLE_DOCS = {
 }
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 @dataclass
 class TableChain:
     """Stored Silver and Gold tables under ``work_dir``, kept current incrementally."""
@@ -70,6 +64,7 @@ class TableChain:
     broadcast_ids_limit: int = 2_000_000
     now: object = None
     database: str | None = None
+    clean_partitions: tuple = (BATCH,)
 
     def __post_init__(self):
         configure(self.spark)
@@ -80,7 +75,7 @@ class TableChain:
         return os.path.join(self.work_dir, name)
 
     def exists(self, name: str) -> bool:
-        return _path_exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -101,9 +96,10 @@ class TableChain:
                 self.spark.sql(f"ALTER TABLE `{self.database}`.`{name}` RECOVER PARTITIONS")
 
     # Increment processing ----------------------------------------------------
-    def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def _write_batch(self, df: DataFrame, name: str, batch_id: int,
+                     partitions: tuple = (BATCH,)) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-           .write.mode("overwrite").partitionBy(BATCH).parquet(self.path(name)))
+           .write.mode("overwrite").partitionBy(*partitions).parquet(self.path(name)))
 
     def _claimed_before(self, ids: DataFrame, batch_id: int, n_ids: int) -> DataFrame:
         """Ids of ``ids`` already claimed by an increment before ``batch_id``."""
@@ -113,15 +109,17 @@ class TableChain:
         probe = F.broadcast(ids) if n_ids <= self.broadcast_ids_limit else ids
         return seen.join(probe, "transaction_id", "left_semi")
 
-    def process(self, landed: DataFrame, batch_id: int) -> DataFrame:
-        """Process one increment of landed rows; returns its new clean rows (cached)."""
+    def process(self, landed: DataFrame, batch_id: int,
+                outputs=("dlq_transactions", "transactions_clean", "fraud_alerts")) -> DataFrame:
+        """Process one increment of landed rows; returns its new clean rows."""
         landed = landed.select(*BRONZE_SCHEMA.fieldNames()).persist()
-        self._write_batch(quality.dlq_transactions(landed, self.now), "dlq_transactions", batch_id)
+        if "dlq_transactions" in outputs:
+            self._write_batch(quality.dlq_transactions(landed, self.now), "dlq_transactions",
+                              batch_id)
         firsts = (quality.first_arrivals(landed)
                   .filter(F.col("transaction_id").isNotNull())).persist()
         n_ids = firsts.count()
-        ids = firsts.select("transaction_id")
-        claimed = self._claimed_before(ids, batch_id, n_ids)
+        claimed = self._claimed_before(firsts.select("transaction_id"), batch_id, n_ids)
         fresh = firsts.join(claimed, "transaction_id", "left_anti")
         self._write_batch(fresh.select("transaction_id"), "seen_ids", batch_id)
         kept = fresh.filter(rules.passes_expectations())
@@ -129,10 +127,13 @@ class TableChain:
             *[parse_instant(F.col(c)).alias(c) if c == "event_timestamp"
               else run_time(self.now).alias(c) if c == "processed_at" else F.col(c)
               for c in CLEAN_COLUMNS])
-        self._write_batch(clean, "transactions_clean", batch_id)
+        if EVENT_DAY in self.clean_partitions:
+            clean = clean.withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
+        self._write_batch(clean, "transactions_clean", batch_id, self.clean_partitions)
         new_clean = self.read("transactions_clean").filter(F.col(BATCH) == batch_id)
-        self._write_batch(alert_ops.fraud_alerts(new_clean, self.threshold, self.now)
-                          .select(*ALERT_COLUMNS), "fraud_alerts", batch_id)
+        if "fraud_alerts" in outputs:
+            self._write_batch(alert_ops.fraud_alerts(new_clean, self.threshold, self.now)
+                              .select(*ALERT_COLUMNS), "fraud_alerts", batch_id)
         firsts.unpersist()
         landed.unpersist()
         return new_clean
@@ -181,7 +182,7 @@ class TableChain:
                     F.max("last_updated").alias("last_updated"))
                 merged.write.mode("overwrite").parquet(staged)
             self._mark(batch_id, "staged")
-        if _path_exists(self.spark, staged):
+        if path_exists(self.spark, staged):
             (self.spark.read.parquet(staged)
              .write.mode("overwrite").partitionBy(GOLD_PART).parquet(self.path("user_balances")))
         self._mark(batch_id, "applied")
