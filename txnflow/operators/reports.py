@@ -56,14 +56,18 @@ def approx_duplicate_rate(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
                                      F.col("bronze_rows")).cast("double")))
 
 
-def processing_totals(landed: DataFrame, threshold: float = alert_ops.THRESHOLD) -> DataFrame:
-    """Landed, dead-letter, clean (processed) and alert row counts, in one row."""
+def processing_totals(landed: DataFrame, threshold: float = alert_ops.THRESHOLD,
+                      clean: DataFrame | None = None) -> DataFrame:
+    """Landed, dead-letter, clean (processed) and alert row counts, in one row.
+
+    ``clean`` may be passed when the clean table is already computed.
+    """
     names = ["bronze_rows", "dlq_rows", "clean_rows", "alert_rows"]
     raw_side = landed.agg(
         F.count(F.lit(1)).alias("bronze_rows"),
         F.count_if(rules.dlq_reason().isNotNull()).alias("dlq_rows"),
         F.lit(0).cast("long").alias("clean_rows"), F.lit(0).cast("long").alias("alert_rows"))
-    clean = transactions_clean(landed)
+    clean = transactions_clean(landed) if clean is None else clean
     clean_side = clean.agg(
         F.lit(0).cast("long").alias("bronze_rows"), F.lit(0).cast("long").alias("dlq_rows"),
         F.count(F.lit(1)).alias("clean_rows"),
