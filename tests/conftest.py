@@ -75,3 +75,13 @@ def assert_same_rows(actual, expected):
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for x, y in zip(a, e):
         assert x == y, f"first difference:\n  spark:  {x}\n  duckdb: {y}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
