@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.times import run_time, utc_text
 from ..schemas import BRONZE_COLUMNS, EVENT_FIELDS
-from ..sources.topic import body_text, decode_body
+from ..sources.topic import body_text, with_decoded
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages with their decoded event fields as top-level columns."""
-    return messages.select("*", decode_body(F.col("value")).alias("_e")) \
+    return with_decoded(messages, F.col("value"), "_e") \
         .select(*messages.columns, *[F.col(f"_e.{f}").alias(f) for f in EVENT_FIELDS],
                 F.col("_e.corrupt").alias("corrupt"))
 

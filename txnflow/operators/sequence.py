@@ -55,19 +55,18 @@ def trailing_count(df: DataFrame, keys: Sequence[str], time_col: str,
     # Null-time rows are spread over many dummy buckets so that they never
     # gather in one task; their count is discarded.
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
-    base = (df.withColumn("_us", us)
-              .withColumn("_bucket", F.coalesce(F.floor(F.col("_us") / F.lit(width)), spread))
-              .withColumn("_ghost", F.lit(False)))
-    ghosts = (base.filter(F.col("_us").isNotNull()
-                          & (F.col("_us") + F.lit(horizon)
-                             >= (F.col("_bucket") + 1) * F.lit(width)))
-                  .withColumn("_bucket", F.col("_bucket") + 1)
-                  .withColumn("_ghost", F.lit(True)))
+    bucket = F.coalesce(F.floor(F.col("_us") / F.lit(width)), spread)
+    # One pass: a row near the end of its bucket is emitted twice, the second
+    # time as a look-back-only ghost in the next bucket.
+    near_end = F.col("_us").isNotNull() & (
+        F.col("_us") + F.lit(horizon) >= (F.floor(F.col("_us") / F.lit(width)) + 1) * F.lit(width))
+    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = (df.withColumn("_us", us)
+              .withColumn("_ghost", F.explode(copies))
+              .withColumn("_bucket", bucket + F.col("_ghost").cast("long")))
     w = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
          .rangeBetween(-horizon, 0))
-    counted = (base.unionByName(ghosts)
-               .withColumn(out, F.when(F.col("_us").isNotNull(),
-                                       F.count(F.lit(1)).over(w))))
+    counted = rows.withColumn(out, F.when(F.col("_us").isNotNull(), F.count(F.lit(1)).over(w)))
     return counted.filter(~F.col("_ghost")).drop("_us", "_bucket", "_ghost")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.times import parse_instant
-from ..sources.topic import decode_body
+from ..sources.topic import with_decoded
 
 ARCHIVE_PARTITIONS = ("year", "month", "day")
 _BODY_SCHEMA = "raw_event STRING, error_reason STRING, failed_at STRING, _corrupt STRING"
@@ -69,8 +69,12 @@ def key_day(object_key: Column) -> Column:
     return F.when(parts != F.lit(""), F.try_to_date(parts, "yyyy/MM/dd"))
 
 
-def _parsed_body(body: Column) -> Column:
-    return F.from_json(body, _BODY_SCHEMA, _OPTS)
+def _with_event(df: DataFrame) -> DataFrame:
+    """Parse ``body`` once into ``_b`` and its ``raw_event`` once into ``_ev``."""
+    b = (df.withColumn("_b", F.from_json(F.col("body"), _BODY_SCHEMA, _OPTS))
+         .withColumn("_body_ok", F.col("_b").isNotNull() & F.col("_b._corrupt").isNull()))
+    ev = with_decoded(b, F.encode(F.when(F.col("_body_ok"), F.col("_b.raw_event")), "UTF-8"), "_ev")
+    return ev.withColumn("_ev_ok", F.col("_body_ok") & F.col("_ev.readable"))
 
 
 def reject_archive_read(objects: DataFrame, from_day=None, to_day=None) -> DataFrame:
@@ -90,18 +94,16 @@ def reject_archive_read(objects: DataFrame, from_day=None, to_day=None) -> DataF
         df = df.filter(F.col("key_day") >= F.lit(lo))
     if hi is not None:
         df = df.filter(F.col("key_day") <= F.lit(hi))
-    b = _parsed_body(F.col("body"))
-    body_ok = b.isNotNull() & b["_corrupt"].isNull()
-    ev = decode_body(F.encode(F.when(body_ok, b["raw_event"]), "UTF-8"))
-    ev_ok = body_ok & ev["readable"]
-    return df.select(
+    parsed = _with_event(df.select("object_key", "key_day", "body"))
+    ev, ok = F.col("_ev"), F.col("_ev_ok")
+    return parsed.select(
         "object_key", "key_day",
-        F.when(body_ok, b["error_reason"]).alias("error_reason"),
-        F.when(body_ok, parse_instant(b["failed_at"])).alias("failed_at"),
-        F.when(ev_ok, ev["transaction_id"]).alias("transaction_id"),
-        F.when(ev_ok, ev["user_id"]).alias("user_id"),
-        F.when(ev_ok, ev["type"]).alias("type"),
-        F.when(ev_ok, ev["amount"]).alias("amount"))
+        F.when(F.col("_body_ok"), F.col("_b.error_reason")).alias("error_reason"),
+        F.when(F.col("_body_ok"), parse_instant(F.col("_b.failed_at"))).alias("failed_at"),
+        F.when(ok, ev["transaction_id"]).alias("transaction_id"),
+        F.when(ok, ev["user_id"]).alias("user_id"),
+        F.when(ok, ev["type"]).alias("type"),
+        F.when(ok, ev["amount"]).alias("amount"))
 
 
 def archive_rejects_by_day(read: DataFrame) -> DataFrame:
@@ -130,13 +132,11 @@ def archive_duplicate_rejects(read: DataFrame) -> DataFrame:
 
 def archive_reason_recheck(objects: DataFrame) -> DataFrame:
     """Objects whose stored reason differs from the reject rule re-applied to the event."""
-    b = _parsed_body(F.col("body"))
-    body_ok = b.isNotNull() & b["_corrupt"].isNull()
-    ev = decode_body(F.encode(F.when(body_ok, b["raw_event"]), "UTF-8"))
-    fields = objects.select(
+    parsed = _with_event(objects.select("object_key", "body"))
+    fields = parsed.select(
         "object_key",
-        F.when(body_ok, b["error_reason"]).alias("stored_reason"),
-        *[ev[f].alias(f) for f in ("transaction_id", "user_id", "amount", "type")])
+        F.when(F.col("_body_ok"), F.col("_b.error_reason")).alias("stored_reason"),
+        *[F.col(f"_ev.{f}").alias(f) for f in ("transaction_id", "user_id", "amount", "type")])
     recomputed = F.coalesce(rules.ingest_reason(), F.lit("accepted"))
     return (fields.select("object_key", "stored_reason", recomputed.alias("recomputed_reason"))
             .filter(~F.col("stored_reason").eqNullSafe(F.col("recomputed_reason"))))

@@ -40,28 +40,29 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_body(value: Column) -> Column:
-    """Struct of the eleven event fields plus ``readable`` and ``corrupt``.
+def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
+    """Add struct ``out``: the eleven event fields plus ``readable`` and ``corrupt``.
 
-    ``value`` is the binary message body.
+    ``value`` is the binary message body.  Each parse is its own projected
+    column, so every body is parsed once however many fields are read from it.
     """
-    text = body_text(value)
-    utf8 = F.is_valid_utf8(text)
-    as_text = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)
-    as_num = F.from_json(text, _AMOUNT_SCHEMA, _JSON_OPTIONS)
+    staged = (df.withColumn("_body", value)
+              .withColumn("_text", body_text(F.col("_body")))
+              .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
+              .withColumn("_as_text", F.from_json(F.col("_text"), _TEXT_SCHEMA, _JSON_OPTIONS))
+              .withColumn("_as_num", F.from_json(F.col("_text"), _AMOUNT_SCHEMA, _JSON_OPTIONS)))
+    as_text, as_num = F.col("_as_text"), F.col("_as_num")
     readable = F.coalesce(
-        value.isNotNull() & utf8 & as_text.isNotNull()
+        F.col("_body").isNotNull() & F.col("_utf8") & as_text.isNotNull()
         & as_text[_CORRUPT].isNull(), F.lit(False))
-    amount_text = as_text["amount"]
-    amount = F.when(readable, as_num["amount"])
-    bad_amount = readable & amount_text.isNotNull() & amount.isNull()
-    fields = [F.when(readable, as_text[f]).alias(f) for f in TEXT_EVENT_FIELDS]
-    return F.struct(
-        *fields,
-        amount.alias("amount"),
-        readable.alias("readable"),
-        (~readable | bad_amount).alias("corrupt"),
-    )
+    staged = staged.withColumn("_readable", readable)
+    amount = F.when(F.col("_readable"), as_num["amount"])
+    bad_amount = F.col("_readable") & as_text["amount"].isNotNull() & amount.isNull()
+    fields = [F.when(F.col("_readable"), as_text[f]).alias(f) for f in TEXT_EVENT_FIELDS]
+    decoded = F.struct(*fields, amount.alias("amount"), F.col("_readable").alias("readable"),
+                       (~F.col("_readable") | bad_amount).alias("corrupt"))
+    return staged.withColumn(out, decoded).drop(
+        "_body", "_text", "_utf8", "_as_text", "_as_num", "_readable")
 
 
 def body_problem(value: Column) -> Column:
@@ -88,8 +89,7 @@ def wire_decode(messages: DataFrame) -> DataFrame:
 
     ``timestamp`` is returned as ``event_time``.
     """
-    d = messages.select("msg_partition", "msg_offset",
-                        decode_body(F.col("value")).alias("e"))
+    d = with_decoded(messages.select("msg_partition", "msg_offset", "value"), F.col("value"), "e")
     cols = [F.col(f"e.{f}").alias("event_time" if f == "timestamp" else f)
             for f in EVENT_FIELDS]
     return d.select("msg_partition", "msg_offset", *cols, F.col("e.corrupt").alias("corrupt"))
@@ -124,7 +124,7 @@ def publish(landed: DataFrame, path: str, fmt: str = "text", **options) -> None:
 def wire_roundtrip(landed: DataFrame) -> DataFrame:
     """Encode landed rows and decode them again; the result equals the input."""
     encoded = landed.select(F.encode(encode_event(landed), "UTF-8").alias("value"))
-    d = encoded.select(decode_body(F.col("value")).alias("e"))
+    d = with_decoded(encoded, F.col("value"), "e")
     cols = [F.col(f"e.{f}").alias("event_timestamp" if f == "timestamp" else f)
             for f in EVENT_FIELDS]
     return d.select(*cols)

@@ -126,8 +126,10 @@ def run_each_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "appen
 class StreamTables:
     """The streaming Silver and Gold tables stored under ``work_dir``."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, now=None):
+    def __init__(self, spark: SparkSession, work_dir: str, now=None,
+                 broadcast_keys_limit: int = 1_000_000):
         self.spark, self.work_dir, self.now = spark, work_dir, now
+        self.broadcast_keys_limit = broadcast_keys_limit
         configure(spark)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -262,17 +264,18 @@ class StreamTables:
             affected = own.unionByName(nxt).distinct().persist()
             region = affected.unionByName(affected.select(*keys, (F.col("_bucket") - 1).alias("_bucket"))) \
                 .distinct()
-            buckets = [r[0] for r in affected.select("_bucket").distinct().collect()]
-            if not buckets:
+            span = affected.agg(F.min("_bucket"), F.max("_bucket"), F.count(F.lit(1))).collect()[0]
+            if span[0] is None:
                 affected.unpersist()
                 return
-            lo_day = (min(buckets) - 1) * width // 86_400_000_000
-            hi_day = (max(buckets) + 1) * width // 86_400_000_000
+            lo_day = (span[0] - 1) * width // 86_400_000_000
+            hi_day = (span[1] + 1) * width // 86_400_000_000
+            small = 2 * span[2] <= self.broadcast_keys_limit
             stored = (spark.read.parquet(clean_path)
                       .filter(F.unix_date(F.col(EVENT_DAY)).between(lo_day, hi_day))
                       .select("transaction_id", "user_id", "amount", "event_timestamp")
                       .withColumn("_bucket", bucket_of(F.unix_micros("event_timestamp"))))
-            rows = stored.join(F.broadcast(region) if len(buckets) < 100_000 else region,
+            rows = stored.join(F.broadcast(region) if small else region,
                                [*keys, "_bucket"], "left_semi").drop("_bucket")
             counted = trailing_count(rows, keys, "event_timestamp", horizon_s, "window_count",
                                      bucket_seconds)
