@@ -67,6 +67,7 @@ class TableChain:
     clean_partitions: tuple = (BATCH,)
 
     def __post_init__(self):
+        self._stage_cache = None
         configure(self.spark)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -166,7 +167,7 @@ class TableChain:
         so a restart in between re-applies the same rows.
         """
         delta = (balance_ops.balance_partials(new_clean.select(*CLEAN_COLUMNS))
-                 .withColumn(GOLD_PART, self._gold_part()))
+                 .withColumn(GOLD_PART, self._gold_part())).persist()
         staged = self.path(f"user_balances_staged/{BATCH}={batch_id}")
         if not self._staged_done(batch_id):
             touched = [r[0] for r in delta.select(GOLD_PART).distinct().collect()]
@@ -186,17 +187,23 @@ class TableChain:
             (self.spark.read.parquet(staged)
              .write.mode("overwrite").partitionBy(GOLD_PART).parquet(self.path("user_balances")))
         self._mark(batch_id, "applied")
+        delta.unpersist()
 
     # Progress ------------------------------------------------------------------
     def _mark(self, batch_id: int, stage: str) -> None:
         (self.spark.createDataFrame([(batch_id, stage)], f"{BATCH} long, stage string")
-         .write.mode("append").json(self.path("progress")))
+         .coalesce(1).write.mode("append").json(self.path("progress")))
+        self._stages().add((batch_id, stage))
 
     def _stages(self) -> set:
-        if not self.exists("progress"):
-            return set()
-        rows = self.spark.read.schema(f"{BATCH} long, stage string").json(self.path("progress")).collect()
-        return {(r[0], r[1]) for r in rows}
+        """Stages recorded in the progress log (read once, then kept up to date)."""
+        if self._stage_cache is None:
+            self._stage_cache = set()
+            if self.exists("progress"):
+                rows = (self.spark.read.schema(f"{BATCH} long, stage string")
+                        .json(self.path("progress")).collect())
+                self._stage_cache = {(r[0], r[1]) for r in rows}
+        return self._stage_cache
 
     def _staged_done(self, batch_id: int) -> bool:
         return (batch_id, "staged") in self._stages()
@@ -279,7 +286,7 @@ def balance_upsert_incremental(spark: SparkSession, landed: DataFrame, work_dir:
             # The last increment also takes rows whose landing time is unreadable.
             cond = cond | arrival.isNull()
         if not chain._staged_done(i):
-            new_clean = chain.process(landed.filter(cond), i)
+            new_clean = chain.process(landed.filter(cond), i, outputs=("transactions_clean",))
         else:
             new_clean = chain.read("transactions_clean").filter(F.col(BATCH) == i)
         chain.upsert_gold(new_clean, i)
