@@ -101,3 +101,17 @@ def test_increment_retry_is_idempotent(spark, base):
     again = chain.balance_upsert_incremental(spark, landed, work, slices=3).collect()
     assert [tuple(r) for r in gold] == [tuple(r) for r in again]
     assert gold[0].balance == 30.0 and gold[0].transaction_count == 3
+
+
+def test_chain_registers_tables_with_tier(spark, base):
+    landing = os.path.join(base, "landing")
+    _write_step(spark, landing, 0, STEPS[0], dt.datetime(2026, 3, 1, 13, tzinfo=dt.timezone.utc))
+    chain.balances_refresh(spark, landing, os.path.join(base, "chain"), database="payments_test")
+    tiers = {}
+    for name in ("dlq_transactions", "transactions_clean", "fraud_alerts", "user_balances"):
+        props = {r.key: r.value for r in
+                 spark.sql(f"SHOW TBLPROPERTIES payments_test.{name}").collect()}
+        tiers[name] = props.get("quality")
+    assert tiers == {"dlq_transactions": "silver", "transactions_clean": "silver",
+                     "fraud_alerts": "silver", "user_balances": "gold"}
+    assert spark.table("payments_test.transactions_clean").count() == 1

@@ -29,14 +29,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import rules
 from ..functions.times import parse_instant, run_time, utc_day
 from ..operators import alerts as alert_ops
 from ..operators import balances as balance_ops
 from ..operators import quality
-from ..schemas import (ALERT_COLUMNS, BRONZE_SCHEMA, CLEAN_COLUMNS, GOLD_COLUMNS, GOLD_KEY,
-                       GOLD_SCHEMA)
+from ..schemas import (ALERT_COLUMNS, ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA,
+                       DLQ_SCHEMA, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA)
 from ..session import configure
 from ..sources.tables import path_exists, register_table
 
@@ -68,6 +69,7 @@ class TableChain:
 
     def __post_init__(self):
         self._stage_cache = None
+        self._schemas = {}
         configure(self.spark)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -78,19 +80,42 @@ class TableChain:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def schema_of(self, name: str):
+        """Stored schema of a chain table, derived from the operator that fills it."""
+        if name not in self._schemas:
+            self._schemas[name] = self._derive_schema(name)
+        return self._schemas[name]
+
+    def _derive_schema(self, name: str):
+        fields = {
+            "dlq_transactions": list(DLQ_SCHEMA.fields),
+            "transactions_clean": list(CLEAN_SCHEMA.fields),
+            "fraud_alerts": list(ALERT_SCHEMA.fields),
+            "seen_ids": [T.StructField("transaction_id", T.StringType(), True)],
+        }.get(name)
+        if fields is None:
+            return None
+        if name == "transactions_clean" and EVENT_DAY in self.clean_partitions:
+            fields.append(T.StructField(EVENT_DAY, T.DateType(), True))
+        return T.StructType(fields + [T.StructField(BATCH, T.LongType(), True)])
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        schema = self.schema_of(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def register(self) -> None:
         """Record the four tables in the catalog with a comment and a quality tier."""
         if not self.database:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                       f"LOCATION '{self.path('_catalog')}'")
         for name, (comment, tier) in TABLE_DOCS.items():
             if not self.exists(name):
                 continue
             schema = self.read(name).schema
-            parts = (BATCH,) if BATCH in schema.fieldNames() else ()
+            parts = tuple(c for c in self.clean_partitions if name == "transactions_clean") \
+                or ((BATCH,) if BATCH in schema.fieldNames() else ())
             register_table(self.spark, f"{self.database}`.`{name}", self.path(name), schema,
                            comment, tier, partitioned_by=parts)
             if parts:

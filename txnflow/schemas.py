@@ -73,3 +73,20 @@ GOLD_SCHEMA = T.StructType(
        T.StructField("total_withdrawals", T.DoubleType(), True),
        T.StructField("transaction_count", T.LongType(), True),
        T.StructField("last_updated", T.TimestampType(), True)])
+
+_TIMESTAMPS = {"event_timestamp", "processed_at", "failed_at", "flagged_at"}
+
+
+def _typed(columns) -> T.StructType:
+    def kind(c):
+        if c == "amount":
+            return T.DoubleType()
+        if c in _TIMESTAMPS:
+            return T.TimestampType()
+        return T.StringType()
+    return T.StructType([T.StructField(c, kind(c), True) for c in columns])
+
+
+DLQ_SCHEMA = _typed(DLQ_COLUMNS)
+CLEAN_SCHEMA = _typed(CLEAN_COLUMNS)
+ALERT_SCHEMA = _typed(ALERT_COLUMNS)

@@ -20,7 +20,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import rules
 from ..functions.times import parse_instant, run_time, utc_day
@@ -130,6 +129,7 @@ class StreamTables:
                  broadcast_keys_limit: int = 1_000_000):
         self.spark, self.work_dir, self.now = spark, work_dir, now
         self.broadcast_keys_limit = broadcast_keys_limit
+        self.chain = TableChain(spark, work_dir, now=now, clean_partitions=(BATCH, EVENT_DAY))
         configure(spark)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -140,7 +140,9 @@ class StreamTables:
         return os.path.join(self.work_dir, "_checkpoints", name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        schema = self.chain.schema_of(name) if name in ("transactions_clean", "seen_ids") else None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     # Silver ---------------------------------------------------------------------
     def copy_landing(self, landing_dir: str, **source) -> DataFrame:
@@ -162,8 +164,7 @@ class StreamTables:
         stored, never expired, so no event is dropped for lateness.  The clean
         table is partitioned by micro-batch and UTC event day.
         """
-        chain = TableChain(self.spark, self.work_dir, now=self.now,
-                           clean_partitions=(BATCH, EVENT_DAY))
+        chain = self.chain
 
         def each(batch: DataFrame, batch_id: int) -> None:
             chain.process(batch, batch_id, outputs=("transactions_clean",))
@@ -172,7 +173,7 @@ class StreamTables:
                        self.checkpoint("transactions_clean"))
 
     def clean_table_stream(self) -> DataFrame:
-        schema = T.StructType([f for f in self.read("transactions_clean").schema.fields])
+        schema = self.chain.schema_of("transactions_clean")
         return (self.spark.readStream.schema(schema)
                 .option("maxFilesPerTrigger", 1000).parquet(self.path("transactions_clean")))
 
@@ -271,7 +272,7 @@ class StreamTables:
             lo_day = (span[0] - 1) * width // 86_400_000_000
             hi_day = (span[1] + 1) * width // 86_400_000_000
             small = 2 * span[2] <= self.broadcast_keys_limit
-            stored = (spark.read.parquet(clean_path)
+            stored = (self.read("transactions_clean")
                       .filter(F.unix_date(F.col(EVENT_DAY)).between(lo_day, hi_day))
                       .select("transaction_id", "user_id", "amount", "event_timestamp")
                       .withColumn("_bucket", bucket_of(F.unix_micros("event_timestamp"))))
