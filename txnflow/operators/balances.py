@@ -145,3 +145,25 @@ def daily_user_movements(clean: DataFrame) -> DataFrame:
                     combine_parts(F.col("_w"), F.col("_wi")).alias("withdrawals"),
                     combine_parts(F.col("_n"), F.col("_ni")).alias("net"),
                     F.col("transactions").cast("long")))
+
+
+def currency_mix(clean: DataFrame) -> DataFrame:
+    """Per customer and currency: clean rows and money in and out.
+
+    Balances add amounts whatever their currency; a customer with more than one
+    currency row here has a balance that mixes units.  ``currencies`` repeats,
+    on every row of a customer, how many currencies that customer uses.
+    """
+    dep = F.when(_is_deposit(), F.col("amount"))
+    wd = F.when(F.col("type").isin(*DEBITS), F.col("amount"))
+    d_dec, d_inf = exact_sum_parts(dep)
+    w_dec, w_inf = exact_sum_parts(wd)
+    per = (clean.groupBy("user_id", "currency")
+           .agg(F.count(F.lit(1)).alias("transactions"), d_dec.alias("_d"), d_inf.alias("_di"),
+                w_dec.alias("_w"), w_inf.alias("_wi")))
+    users = per.groupBy("user_id").agg(F.count(F.lit(1)).alias("currencies"))
+    return (per.join(users, "user_id")
+            .select("user_id", "currency", F.col("transactions").cast("long"),
+                    combine_parts(F.col("_d"), F.col("_di")).alias("deposits"),
+                    combine_parts(F.col("_w"), F.col("_wi")).alias("withdrawals"),
+                    F.col("currencies").cast("long")))

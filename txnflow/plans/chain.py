@@ -27,7 +27,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,7 +147,13 @@ class TableChain:
         n_ids = firsts.count()
         claimed = self._claimed_before(firsts.select("transaction_id"), batch_id, n_ids)
         fresh = firsts.join(claimed, "transaction_id", "left_anti")
-        self._write_batch(fresh.select("transaction_id"), "seen_ids", batch_id)
+        # Expectation metrics are observed while the claims are written: no extra pass.
+        observation = Observation(f"expectations_{batch_id}")
+        observed = fresh.observe(
+            observation, F.count(F.lit(1)).alias("checked"),
+            *[F.count_if(~rules.expectation(n)).alias(n) for n in rules.EXPECTATIONS])
+        self._write_batch(observed.select("transaction_id"), "seen_ids", batch_id)
+        self._write_metrics(observation.get, batch_id)
         kept = fresh.filter(rules.passes_expectations())
         clean = kept.select(
             *[parse_instant(F.col(c)).alias(c) if c == "event_timestamp"
@@ -164,6 +170,18 @@ class TableChain:
         landed.unpersist()
         return new_clean
 
+    def _write_metrics(self, metrics: dict, batch_id: int) -> None:
+        rows = [(name, int(metrics.get("checked", 0)), int(metrics.get(name, 0)))
+                for name in rules.EXPECTATIONS]
+        self._write_batch(self.spark.createDataFrame(rows, "rule string, checked long, failed long"),
+                          "expectation_metrics", batch_id)
+
+    def expectation_metrics(self) -> DataFrame:
+        """Rows checked and dropped by each named expectation, per processed increment."""
+        return self.spark.read.schema(
+            "rule string, checked long, failed long, batch_id long").parquet(
+                self.path("expectation_metrics")).select(BATCH, "rule", "checked", "failed")
+
     # Gold ----------------------------------------------------------------------
     def gold(self) -> DataFrame:
         """The stored Gold table as the user-facing columns."""

@@ -354,6 +354,15 @@ SELECT per.user_id, n.clean_rows, coded, documented, high_frequency, repeated_am
 FROM per JOIN n ON per.user_id = n.user_id"""
 
 
+CURRENCY_MIX_SQL = f"""
+WITH {_CLEAN_CTES},
+per AS (SELECT user_id, currency, count(*) AS transactions,
+          CAST(coalesce(sum(CASE WHEN type = 'deposit' THEN {_D} END), 0) AS DOUBLE) AS deposits,
+          CAST(coalesce(sum(CASE WHEN type IN ('withdrawal', 'transfer') THEN {_D} END), 0)
+               AS DOUBLE) AS withdrawals
+        FROM clean GROUP BY user_id, currency)
+SELECT *, count(*) OVER (PARTITION BY user_id) AS currencies FROM per"""
+
 # Job name -> statement.
 BY_JOB = {
     "user_balances": USER_BALANCES_SQL,
@@ -385,4 +394,5 @@ BY_JOB = {
     "repeated_amount_alerts": REPEATED_AMOUNT_ALERTS_SQL,
     "fraud_rule_hits": FRAUD_RULE_HITS_SQL,
     "suspicious_users": SUSPICIOUS_USERS_SQL,
+    "currency_mix": CURRENCY_MIX_SQL,
 }

@@ -122,6 +122,10 @@ def user_balances_strict(spark, root):
     return B.user_balances(Q.transactions_clean(landed(spark, root), strict=True))
 
 
+def currency_mix(spark, root):
+    return B.currency_mix(clean(spark, root))
+
+
 def top_balances(spark, root):
     return B.top_balances(B.user_balances(clean(spark, root)))
 
