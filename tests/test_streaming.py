@@ -115,3 +115,29 @@ def test_chain_registers_tables_with_tier(spark, base):
     assert tiers == {"dlq_transactions": "silver", "transactions_clean": "silver",
                      "fraud_alerts": "silver", "user_balances": "gold"}
     assert spark.table("payments_test.transactions_clean").count() == 1
+
+
+def test_state_store_dedup_matches_on_separate_batches(spark, base):
+    landing = os.path.join(base, "landing")
+    expected_ids = [{"a"}, {"a", "b"}, {"a", "b", "c"}]
+    for i, rows in enumerate(STEPS):
+        _write_step(spark, landing, i, rows, dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc))
+        tables = StreamTables(spark, os.path.join(base, "tables"))
+        tables.run_clean(landing, dedup="state")
+        assert {r.transaction_id for r in tables.clean().collect()} == expected_ids[i]
+
+
+def test_consumer_registers_landing_table(spark, base):
+    from txnflow.streaming.jobs import ingest_topic, topic_stream
+    topic = os.path.join(base, "topic")
+    body = bytearray('{"transaction_id": "t", "user_id": "u", "type": "deposit", "amount": 1}', "utf-8")
+    spark.createDataFrame([(0, 0, "t", None, body, dt.datetime(2026, 3, 1))],
+                          "msg_offset long, msg_partition int, topic string, msg_key binary, "
+                          "value binary, broker_ts timestamp").write.parquet(topic)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS landing_test LOCATION '{os.path.join(base, 'db')}'")
+    ingest_topic(spark, topic_stream(spark, topic), os.path.join(base, "landing"),
+                 os.path.join(base, "archive"), os.path.join(base, "ck"),
+                 landing_table="landing_test.transactions_raw")
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES landing_test.transactions_raw").collect()}
+    assert props.get("quality") == "bronze"
+    assert spark.table("landing_test.transactions_raw").count() == 1

@@ -161,11 +161,13 @@ VERSION_COLUMNS = ("user_id", "user_name", "account_number", "bank", "type", "am
 def conflicting_duplicates(landed: DataFrame) -> DataFrame:
     """Ids delivered more than once whose copies disagree in content.
 
-    Versions are compared exactly (null equals null, NaN equals NaN).  Counting
-    is two map-side combined aggregations: rows per (id, version), then versions
+    Versions are compared by content (null equals null, NaN equals NaN).  Each
+    version travels through the shuffle as a SHA-256 digest of its JSON text
+    rather than as its ten columns, since descriptions can be long.  Counting is
+    two map-side combined aggregations: rows per (id, version), then versions
     per id, so a hot id is reduced before it is shuffled.
     """
-    version = F.struct(*[F.col(c) for c in VERSION_COLUMNS]).alias("_v")
+    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in VERSION_COLUMNS])), 256).alias("_v")
     per_version = (landed.filter(F.col("transaction_id").isNotNull())
                    .groupBy("transaction_id", version)
                    .agg(F.count(F.lit(1)).alias("_n")))

@@ -116,7 +116,7 @@ class TableChain:
             schema = self.read(name).schema
             parts = tuple(c for c in self.clean_partitions if name == "transactions_clean") \
                 or ((BATCH,) if BATCH in schema.fieldNames() else ())
-            register_table(self.spark, f"{self.database}`.`{name}", self.path(name), schema,
+            register_table(self.spark, f"{self.database}.{name}", self.path(name), schema,
                            comment, tier, partitioned_by=parts)
             if parts:
                 self.spark.sql(f"ALTER TABLE `{self.database}`.`{name}` RECOVER PARTITIONS")

@@ -40,10 +40,14 @@ def _ddl(schema: T.StructType) -> str:
 def register_table(spark: SparkSession, name: str, path: str,
                    schema: T.StructType, comment: str, quality: str,
                    fmt: str = "parquet", partitioned_by=()) -> None:
-    """Create the catalog entry for a stored table if it does not exist yet."""
+    """Create the catalog entry for a stored table if it does not exist yet.
+
+    ``name`` may be qualified with a database, as ``database.table``.
+    """
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     safe_comment = comment.replace("'", "\\'")
+    quoted = ".".join(f"`{p}`" for p in name.split("."))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{name}` ({_ddl(schema)}) USING {fmt}"
+        f"CREATE TABLE IF NOT EXISTS {quoted} ({_ddl(schema)}) USING {fmt}"
         f"{parts} LOCATION '{path}' COMMENT '{safe_comment}' "
         f"TBLPROPERTIES ('quality' = '{quality}')")

@@ -32,7 +32,7 @@ from ..plans.chain import TableChain
 from ..schemas import BRONZE_SCHEMA, CLEAN_COLUMNS, DLQ_COLUMNS, WIRE_SCHEMA
 from ..session import configure
 from ..sources.archive import ARCHIVE_PARTITIONS
-from ..sources.tables import path_exists
+from ..sources.tables import path_exists, register_table
 
 EVENT_DAY = "event_day"
 BATCH = "batch_id"
@@ -83,6 +83,20 @@ def topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 # Transformations ---------------------------------------------------------------
 
+def clean_stream(landed: DataFrame, now=None) -> DataFrame:
+    """Clean rows of a landing stream, deduplicated in the state store.
+
+    ``dropDuplicates`` without a watermark remembers every id for all time;
+    the expectations apply after deduplication, so an invalid first copy claims
+    its id.  ``event_day`` (UTC) is added as the partition column.
+    """
+    kept = landed.dropDuplicates(["transaction_id"]).filter(rules.passes_expectations())
+    cols = [parse_instant(F.col(c)).alias(c) if c == "event_timestamp"
+            else run_time(now).alias(c) if c == "processed_at" else F.col(c)
+            for c in CLEAN_COLUMNS]
+    return kept.select(*cols).withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
+
+
 def watermarked_clean_stream(landed: DataFrame, delay: str = "1 hour", now=None) -> DataFrame:
     """Clean rows deduplicated with bounded state.
 
@@ -155,15 +169,29 @@ class StreamTables:
         dlq = quality.dlq_transactions(landing_stream(self.spark, landing_dir, **source), self.now)
         run_file_sink(dlq, self.path("dlq_transactions"), self.checkpoint("dlq_transactions"))
 
-    def run_clean(self, landing_dir: str, **source) -> None:
+    def run_clean(self, landing_dir: str, dedup: str = "claims", **source) -> None:
         """Keep the clean table current: each id counted once, for all time.
 
-        Each micro-batch keeps its first arrival per id (earliest landing time,
-        then payload), drops ids claimed by an earlier micro-batch, claims the
-        rest and appends the valid ones.  The claimed ids are the dedup state:
-        stored, never expired, so no event is dropped for lateness.  The clean
-        table is partitioned by micro-batch and UTC event day.
+        ``dedup="claims"`` (default): each micro-batch keeps its first arrival
+        per id (earliest landing time, then payload), drops ids claimed by an
+        earlier micro-batch, claims the rest and appends the valid ones.  The
+        survivor is the same as in the batch table.  Looking up claims scans the
+        claim table once per micro-batch, which suits batch-sized increments.
+
+        ``dedup="state"``: Spark's streaming deduplication keeps every seen id in
+        the state store (RocksDB), looked up per key, so each micro-batch costs
+        only its own rows however long the history.  When differing copies of an
+        id share a micro-batch, which one survives is arbitrary.
+
+        Either way ids are never expired, so no event is dropped for lateness.
+        The clean table is partitioned by UTC event day (and by micro-batch for
+        claims).
         """
+        if dedup == "state":
+            clean = clean_stream(landing_stream(self.spark, landing_dir, **source), self.now)
+            run_file_sink(clean, self.path("transactions_clean"),
+                          self.checkpoint("transactions_clean"), partition_by=(EVENT_DAY,))
+            return
         chain = self.chain
 
         def each(batch: DataFrame, batch_id: int) -> None:
@@ -322,14 +350,20 @@ class StreamTables:
 # Topic consumer --------------------------------------------------------------------
 
 def ingest_topic(spark: SparkSession, messages: DataFrame, landing_dir: str,
-                 archive_dir: str, checkpoint_dir: str, now=None) -> None:
+                 archive_dir: str, checkpoint_dir: str, now=None,
+                 landing_table: str | None = None) -> None:
     """Land every topic message and archive the rejects, as two exactly-once queries.
 
     The landing query appends one row per message to the landing folder; the
     archive query writes one JSON record per rejected message into
     ``year=/month=/day=`` folders of the UTC failure date.  Each has its own
-    checkpoint, so after a stop both resume where they left off.
+    checkpoint, so after a stop both resume where they left off.  With
+    ``landing_table`` the landing folder is also registered in the catalog (if
+    absent) as a Bronze table.
     """
+    if landing_table:
+        register_table(spark, landing_table, landing_dir, BRONZE_SCHEMA,
+                       "Bronze: every delivered event, as received", "bronze")
     run_file_sink(ingest_ops.landed_rows(messages, now), landing_dir,
                   os.path.join(checkpoint_dir, "landing"))
     records = ingest_ops.reject_records(messages, now)
