@@ -116,3 +116,18 @@ def test_redeliveries_brute_force(spark):
         else:
             seen[v] = ((p, o), 1)
     assert got == want
+
+
+def test_publish_to_folder_and_read_back(spark, tmp_path):
+    landed = spark.read.parquet(os.path.join(data_dir(), "odd", "transactions_raw.parquet"))
+    folder = str(tmp_path / "topic")
+    topic.publish(landed, folder)
+    messages = (spark.read.text(folder)
+                .select(F.lit(0).cast("int").alias("msg_partition"),
+                        F.monotonically_increasing_id().alias("msg_offset"),
+                        F.encode("value", "UTF-8").alias("value")))
+    decoded = topic.wire_decode(messages)
+    assert decoded.count() == landed.count()
+    assert decoded.filter("corrupt").count() == 0
+    cols = ["transaction_id", "user_id", "type", "amount"]
+    assert decoded.select(*cols).exceptAll(landed.select(*cols)).count() == 0
