@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.times import parse_instant
+from ..functions.times import parse_instant, utc_text
 from ..sources.topic import with_decoded
 
 ARCHIVE_PARTITIONS = ("year", "month", "day")
@@ -23,20 +23,25 @@ _BODY_SCHEMA = "raw_event STRING, error_reason STRING, failed_at STRING, _corrup
 _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def write_archive(records: DataFrame, root: str) -> None:
-    """Append archive records as JSON under ``root/year=/month=/day=``.
+def archive_documents(records: DataFrame) -> DataFrame:
+    """Archive records in their stored form, one JSON document each.
 
-    ``raw_event`` is written as a nested JSON object when it parses as one, and
+    ``raw_event`` is stored as a nested JSON object when it parses as one, and
     kept as text otherwise, so an unreadable event is archived verbatim.
+    ``failed_at`` is ISO 8601 UTC text.
     """
     nested = F.try_parse_json(F.col("raw_event"))
-    out = records.select(
+    return records.select(
         F.when(nested.isNotNull(), nested).alias("raw_event_json"),
         F.when(nested.isNull(), F.col("raw_event")).alias("raw_event_text"),
         "error_reason",
-        F.date_format("failed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("failed_at"),
+        utc_text(F.col("failed_at")).alias("failed_at"),
         "archive_key", *ARCHIVE_PARTITIONS)
-    out.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).json(root)
+
+
+def write_archive(records: DataFrame, root: str) -> None:
+    """Append archive records as JSON under ``root/year=/month=/day=``."""
+    archive_documents(records).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).json(root)
 
 
 def _day_bounds(from_day, to_day):

@@ -31,7 +31,7 @@ from ..operators.sequence import default_bucket_seconds, trailing_count
 from ..plans.chain import TableChain
 from ..schemas import BRONZE_SCHEMA, CLEAN_COLUMNS, DLQ_COLUMNS, WIRE_SCHEMA
 from ..session import configure
-from ..sources.archive import ARCHIVE_PARTITIONS
+from ..sources.archive import ARCHIVE_PARTITIONS, archive_documents
 from ..sources.tables import path_exists, register_table
 
 EVENT_DAY = "event_day"
@@ -366,13 +366,6 @@ def ingest_topic(spark: SparkSession, messages: DataFrame, landing_dir: str,
                        "Bronze: every delivered event, as received", "bronze")
     run_file_sink(ingest_ops.landed_rows(messages, now), landing_dir,
                   os.path.join(checkpoint_dir, "landing"))
-    records = ingest_ops.reject_records(messages, now)
-    nested = F.try_parse_json(F.col("raw_event"))
-    out = records.select(
-        F.when(nested.isNotNull(), nested).alias("raw_event_json"),
-        F.when(nested.isNull(), F.col("raw_event")).alias("raw_event_text"),
-        "error_reason",
-        F.date_format("failed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("failed_at"),
-        "archive_key", *ARCHIVE_PARTITIONS)
+    out = archive_documents(ingest_ops.reject_records(messages, now))
     run_file_sink(out, archive_dir, os.path.join(checkpoint_dir, "archive"), fmt="json",
                   partition_by=ARCHIVE_PARTITIONS)
