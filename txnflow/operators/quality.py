@@ -43,8 +43,13 @@ def arrival_order() -> list[Column]:
 
 
 def first_arrivals(landed: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """The first arrival of each ``key`` group, with ``_arrival`` added."""
-    w = Window.partitionBy(key).orderBy(*arrival_order())
+    """The first arrival of each ``key`` group, with ``_arrival`` added.
+
+    The window is partitioned by a 64-bit hash of the key and the key itself:
+    the same groups, but the sort that groups them starts with a well spread
+    number instead of ids that share their leading characters.
+    """
+    w = Window.partitionBy(F.xxhash64(F.col(key)), key).orderBy(*arrival_order())
     return (landed.withColumn(ARRIVAL, arrival_instant())
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
