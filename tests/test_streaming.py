@@ -141,3 +141,35 @@ def test_consumer_registers_landing_table(spark, base):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES landing_test.transactions_raw").collect()}
     assert props.get("quality") == "bronze"
     assert spark.table("landing_test.transactions_raw").count() == 1
+
+
+def _write_timed(spark, landing, step, rows, start):
+    """rows: (id, event time text); all deposits of 10.00 by one user."""
+    out = []
+    for k, (tid, ev) in enumerate(rows):
+        ingested = start + dt.timedelta(seconds=k)
+        out.append((tid, "u1", "n", "ac", "B1", "deposit", 10.0, "NGN", ev, "web", "d",
+                    ingested.isoformat(), f'{{"id": "{tid}"}}'))
+    schema = ", ".join(f"{c} {'double' if c == 'amount' else 'string'}" for c in BRONZE_COLUMNS)
+    staged = os.path.join(landing + "-staged", f"step-{step}")
+    spark.createDataFrame(out, schema).coalesce(1).write.parquet(staged)
+    os.makedirs(landing, exist_ok=True)
+    for f in os.listdir(staged):
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(staged, f), os.path.join(landing, f"step-{step}-{f}"))
+
+
+def test_late_event_completes_a_burst(spark, base):
+    landing = os.path.join(base, "landing")
+    burst = [(f"b{i}", f"2026-03-01T10:00:00.{2 * i}00000Z") for i in range(5)]
+    _write_timed(spark, landing, 0, burst, dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc))
+    tables = StreamTables(spark, os.path.join(base, "tables"))
+    tables.run_clean(landing)
+    assert tables.run_high_frequency().count() == 0
+    # A late event, 0.1 s before the burst, lands hours later and completes it.
+    _write_timed(spark, landing, 1, [("late", "2026-03-01T09:59:59.900000Z")],
+                 dt.datetime(2026, 3, 1, 15, tzinfo=dt.timezone.utc))
+    tables = StreamTables(spark, os.path.join(base, "tables"))
+    tables.run_clean(landing)
+    got = {r.transaction_id: r.window_count for r in tables.run_high_frequency().collect()}
+    assert got == {"b4": 6}

@@ -29,7 +29,8 @@ from ..operators import ingest as ingest_ops
 from ..operators import quality
 from ..operators.sequence import default_bucket_seconds, trailing_count
 from ..plans.chain import TableChain
-from ..schemas import BRONZE_SCHEMA, CLEAN_COLUMNS, DLQ_COLUMNS, WIRE_SCHEMA
+from ..schemas import (ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA, DLQ_COLUMNS,
+                       DLQ_SCHEMA, GOLD_SCHEMA, WIRE_SCHEMA)
 from ..session import configure
 from ..sources.archive import ARCHIVE_PARTITIONS, archive_documents
 from ..sources.tables import path_exists, register_table
@@ -153,8 +154,24 @@ class StreamTables:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.work_dir, "_checkpoints", name)
 
+    # Stored schemas of the tables written by plain streaming sinks, so that a
+    # table with no rows yet still reads as an empty table.
+    SINK_SCHEMAS = {
+        "transactions_stream": BRONZE_SCHEMA,
+        "dlq_transactions": DLQ_SCHEMA,
+        "fraud_alerts": ALERT_SCHEMA,
+        "transactions_clean_watermarked": CLEAN_SCHEMA,
+        "user_balances": GOLD_SCHEMA,
+        "dlq_by_reason": "error_reason string, rows long",
+        "duplicate_rate": ("bronze_rows long, id_rows long, approx_distinct_ids long, "
+                           "approx_duplicate_rate double"),
+    }
+
     def read(self, name: str) -> DataFrame:
-        schema = self.chain.schema_of(name) if name in ("transactions_clean", "seen_ids") else None
+        if name in ("transactions_clean", "seen_ids"):
+            schema = self.chain.schema_of(name)
+        else:
+            schema = self.SINK_SCHEMAS.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
@@ -320,7 +337,9 @@ class StreamTables:
         if not path_exists(spark, log):
             return spark.createDataFrame([], "transaction_id string, user_id string, "
                                          "event_timestamp timestamp, amount double, window_count long")
-        latest = (spark.read.parquet(log).groupBy("transaction_id")
+        log_schema = ("transaction_id string, user_id string, amount double, "
+                      "event_timestamp timestamp, window_count long, batch_id long")
+        latest = (spark.read.schema(log_schema).parquet(log).groupBy("transaction_id")
                   .agg(F.max(F.struct("window_count", "user_id", "event_timestamp", "amount")).alias("r")))
         return latest.select("transaction_id", F.col("r.user_id").alias("user_id"),
                              F.col("r.event_timestamp").alias("event_timestamp"),
