@@ -25,11 +25,11 @@ WIDGETS = ("processing_totals", "duplicate_rate", "dlq_by_reason", "alerts_by_re
            "top_balances")
 
 
-def _long(df: DataFrame, widget: str, item, count=None, value=None, position=None) -> DataFrame:
+def _long(df: DataFrame, widget: str, item, rows=None, value=None, position=None) -> DataFrame:
     return df.select(F.lit(widget).alias("widget"),
                      (position if position is not None else F.lit(None)).cast("int").alias("position"),
                      item.cast("string").alias("item"),
-                     (count if count is not None else F.lit(None)).cast("long").alias("count"),
+                     (rows if rows is not None else F.lit(None)).cast("long").alias("rows"),
                      (value if value is not None else F.lit(None)).cast("double").alias("value"))
 
 
@@ -37,7 +37,8 @@ def dashboard_refresh(spark: SparkSession, landed: DataFrame, out_dir: str, k: i
     """Recompute and store every widget under ``out_dir``; return them in long form.
 
     Columns: ``widget``, ``position`` (rank for the top balances), ``item``
-    (figure name, reason, category or customer id), ``count`` and ``value``.
+    (figure name, reason, category or customer id), ``rows`` (a count) and
+    ``value`` (a rate, an amount or a balance).
     """
     configure(spark)
     clean_path = os.path.join(out_dir, "_shared_clean")
@@ -59,13 +60,13 @@ def dashboard_refresh(spark: SparkSession, landed: DataFrame, out_dir: str, k: i
         F.struct(F.lit(c).alias("k"), F.col(c).alias("v"))
         for c in ("bronze_rows", "dlq_rows", "clean_rows", "alert_rows")])).alias("t"))
     parts = [
-        _long(totals, "processing_totals", F.col("t.k"), count=F.col("t.v")),
+        _long(totals, "processing_totals", F.col("t.k"), rows=F.col("t.v")),
         _long(w["duplicate_rate"], "duplicate_rate", F.lit("duplicate_rate"),
-              count=F.col("id_rows") - F.col("distinct_ids"), value=F.col("duplicate_rate")),
-        _long(w["dlq_by_reason"], "dlq_by_reason", F.col("error_reason"), count=F.col("rows")),
+              rows=F.col("id_rows") - F.col("distinct_ids"), value=F.col("duplicate_rate")),
+        _long(w["dlq_by_reason"], "dlq_by_reason", F.col("error_reason"), rows=F.col("rows")),
         _long(w["alerts_by_reason"], "alerts_by_reason", F.col("fraud_reason"),
-              count=F.col("rows"), value=F.col("amount")),
+              rows=F.col("rows"), value=F.col("amount")),
         _long(w["top_balances"], "top_balances", F.col("user_id"),
-              count=F.col("transaction_count"), value=F.col("balance"), position=F.col("rank")),
+              rows=F.col("transaction_count"), value=F.col("balance"), position=F.col("rank")),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
