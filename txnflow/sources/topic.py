@@ -28,8 +28,13 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 # Every field read as text: only a body that is not a JSON object is corrupt.
 _TEXT_SCHEMA = ", ".join(
     [f"`{f}` STRING" for f in EVENT_FIELDS] + [f"`{_CORRUPT}` STRING"])
-# Amount read as a number: a non-numeric amount is corrupt.
-_AMOUNT_SCHEMA = f"`amount` DOUBLE, `{_CORRUPT}` STRING"
+# The event schema used for decoding: text fields, and the amount as a variant
+# so that its JSON type (number, string, boolean, null) is known after one parse.
+_EVENT_SCHEMA = ", ".join(
+    [f"`{f}` {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS]
+    + [f"`{_CORRUPT}` STRING"])
+# Variant types that hold a JSON number.
+_NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
 # Bare JSON number tokens that Spark's reader accepts but strict JSON does not.
 _NUMBER_TOKENS = ("NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity")
@@ -43,26 +48,34 @@ def body_text(value: Column) -> Column:
 def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
     """Add struct ``out``: the eleven event fields plus ``readable`` and ``corrupt``.
 
-    ``value`` is the binary message body.  Each parse is its own projected
-    column, so every body is parsed once however many fields are read from it.
+    ``value`` is the binary message body.  The body is parsed once, in its own
+    projected column, however many fields are read from it.
     """
     staged = (df.withColumn("_body", value)
               .withColumn("_text", body_text(F.col("_body")))
               .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-              .withColumn("_as_text", F.from_json(F.col("_text"), _TEXT_SCHEMA, _JSON_OPTIONS))
-              .withColumn("_as_num", F.from_json(F.col("_text"), _AMOUNT_SCHEMA, _JSON_OPTIONS)))
-    as_text, as_num = F.col("_as_text"), F.col("_as_num")
+              .withColumn("_parsed", F.from_json(F.col("_text"), _EVENT_SCHEMA, _JSON_OPTIONS)))
+    parsed = F.col("_parsed")
     readable = F.coalesce(
-        F.col("_body").isNotNull() & F.col("_utf8") & as_text.isNotNull()
-        & as_text[_CORRUPT].isNull(), F.lit(False))
-    staged = staged.withColumn("_readable", readable)
-    amount = F.when(F.col("_readable"), as_num["amount"])
-    bad_amount = F.col("_readable") & as_text["amount"].isNotNull() & amount.isNull()
-    fields = [F.when(F.col("_readable"), as_text[f]).alias(f) for f in TEXT_EVENT_FIELDS]
-    decoded = F.struct(*fields, amount.alias("amount"), F.col("_readable").alias("readable"),
+        F.col("_body").isNotNull() & F.col("_utf8") & parsed.isNotNull()
+        & parsed[_CORRUPT].isNull(), F.lit(False))
+    staged = (staged.withColumn("_readable", readable)
+              .withColumn("_amount", F.when(F.col("_readable"), parsed["amount"])))
+    raw_amount = F.col("_amount")
+    kind = F.schema_of_variant(raw_amount)
+    amount = (F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(raw_amount, "$", "double"))
+              .when((kind == F.lit("STRING"))
+                    & (F.try_variant_get(raw_amount, "$", "string") == F.lit("NaN")),
+                    F.lit(float("nan"))))
+    present = raw_amount.isNotNull() & ~F.is_variant_null(raw_amount)
+    staged = staged.withColumn("_amount_value", amount)
+    bad_amount = present & F.col("_amount_value").isNull()
+    fields = [F.when(F.col("_readable"), parsed[f]).alias(f) for f in TEXT_EVENT_FIELDS]
+    decoded = F.struct(*fields, F.col("_amount_value").alias("amount"),
+                       F.col("_readable").alias("readable"),
                        (~F.col("_readable") | bad_amount).alias("corrupt"))
     return staged.withColumn(out, decoded).drop(
-        "_body", "_text", "_utf8", "_as_text", "_as_num", "_readable")
+        "_body", "_text", "_utf8", "_parsed", "_readable", "_amount", "_amount_value")
 
 
 def body_problem(value: Column) -> Column:
