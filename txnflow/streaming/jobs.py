@@ -42,7 +42,7 @@ BATCH = "batch_id"
 # Sources ---------------------------------------------------------------------
 
 def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
-                   max_files_per_trigger: int = 1, **options) -> DataFrame:
+                   max_files_per_trigger: int = 100, **options) -> DataFrame:
     """The landing table as an append-only stream, rows unchanged.
 
     A rewritten upstream file appears under a new name and is read as new rows;
@@ -64,22 +64,25 @@ def kafka_as_wire(df: DataFrame) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                 max_per_trigger: int = 1, starting: str = "latest", **options) -> DataFrame:
+                 max_per_trigger: int | None = None, starting: str = "latest",
+                 **options) -> DataFrame:
     """Topic messages as a stream with a declared schema and a per-batch cap.
 
     With ``fmt='kafka'`` ``source`` is the topic name; ``starting`` is where a
     query with no stored progress begins (the newest offset by default) and
-    ``max_per_trigger`` caps offsets per micro-batch.  With a file format
-    ``source`` is a folder of message files and the cap counts files.
+    ``max_per_trigger`` caps offsets per micro-batch (default 1,000,000).  With
+    a file format ``source`` is a folder of message files and the cap counts
+    files (default 100).
     """
     configure(spark)
     if fmt == "kafka":
+        max_per_trigger = max_per_trigger or 1_000_000
         raw = (spark.readStream.format("kafka").option("subscribe", source)
                .option("startingOffsets", starting)
                .option("maxOffsetsPerTrigger", max_per_trigger).options(**options).load())
         return kafka_as_wire(raw)
     return (spark.readStream.format(fmt).schema(WIRE_SCHEMA)
-            .option("maxFilesPerTrigger", max_per_trigger).options(**options).load(source))
+            .option("maxFilesPerTrigger", max_per_trigger or 100).options(**options).load(source))
 
 
 # Transformations ---------------------------------------------------------------
