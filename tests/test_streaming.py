@@ -173,3 +173,20 @@ def test_late_event_completes_a_burst(spark, base):
     tables.run_clean(landing)
     got = {r.transaction_id: r.window_count for r in tables.run_high_frequency().collect()}
     assert got == {"b4": 6}
+
+
+def test_gold_partition_count_is_kept_across_runs(spark, base):
+    landing = os.path.join(base, "landing")
+    for i, rows in enumerate(STEPS):
+        _write_step(spark, landing, i, rows, dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc))
+    landed = spark.read.parquet(landing)
+    work = os.path.join(base, "upsert")
+    first = chain.balance_upsert_incremental(spark, landed.filter("transaction_id = 'a'"), work,
+                                             cuts=[])
+    assert first.count() == 1
+    # A later run asks for another partition count; the recorded one is used.
+    t = chain.TableChain(spark, work, gold_parts=7)
+    new_clean = t.process(landed.filter("transaction_id <> 'a'"), 1, outputs=("transactions_clean",))
+    t.upsert_gold(new_clean, 1)
+    gold = t.gold().collect()
+    assert len(gold) == 1 and gold[0].balance == 30.0

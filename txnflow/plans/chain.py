@@ -198,8 +198,20 @@ class TableChain:
         gold.write.mode("overwrite").parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path("user_balances"))
 
+    def _gold_parts_in_use(self) -> int:
+        """Gold's hash partition count: the one recorded at the first upsert.
+
+        Changing it later would put a customer's new rows in another partition
+        than their stored row, so the recorded count always wins.
+        """
+        for _, stage in self._stages():
+            if stage.startswith("gold_parts:"):
+                return int(stage.split(":", 1)[1])
+        self._mark(-1, f"gold_parts:{self.gold_parts}")
+        return self.gold_parts
+
     def _gold_part(self):
-        return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_KEY]), F.lit(self.gold_parts))
+        return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_KEY]), F.lit(self._gold_parts_in_use()))
 
     def upsert_gold(self, new_clean: DataFrame, batch_id: int) -> None:
         """Merge the increment's balances into Gold, rewriting only touched partitions.
