@@ -46,7 +46,8 @@ def _partial_aggs() -> list[Column]:
             F.max("event_timestamp").alias("last_updated")]
 
 
-def _finish(df: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def finish_partials(df: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Turn decimal partial totals (from ``balance_partials``) into Gold columns."""
     return df.select(
         *keys, *extra,
         combine_parts(F.col("_b"), F.col("_bi")).alias("balance"),
@@ -63,7 +64,7 @@ def balance_partials(clean: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFr
 
 def user_balances(clean: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
     """The Gold table: one row per customer profile key."""
-    return _finish(balance_partials(clean, keys), keys)
+    return finish_partials(balance_partials(clean, keys), keys)
 
 
 def user_balances_by_user(clean: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def user_balances_by_user(clean: DataFrame) -> DataFrame:
         F.sum("_w").alias("_w"), F.sum("_wi").alias("_wi"),
         F.sum("transaction_count").alias("transaction_count"),
         F.max("last_updated").alias("last_updated"))
-    return _finish(rolled, ["user_id"], [F.col("profiles").cast("long")])
+    return finish_partials(rolled, ["user_id"], [F.col("profiles").cast("long")])
 
 
 def split_customer_profiles(clean: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class TableChain:
         return path_exists(self.spark, self.path(name))
 
     def schema_of(self, name: str):
-        """Stored schema of a chain table, derived from the operator that fills it."""
+        """Declared schema of a chain table (so an empty table still reads)."""
         if name not in self._schemas:
             self._schemas[name] = self._derive_schema(name)
         return self._schemas[name]
@@ -187,7 +187,7 @@ class TableChain:
         """The stored Gold table as the user-facing columns."""
         g = self.read("user_balances")
         if "_b" in g.columns:
-            g = balance_ops._finish(g, GOLD_KEY)
+            g = balance_ops.finish_partials(g, GOLD_KEY)
         return g.select(*GOLD_COLUMNS)
 
     def recompute_gold(self) -> None:
