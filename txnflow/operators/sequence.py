@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.times import MICROS_PER_SECOND
 
@@ -71,20 +72,29 @@ def trailing_count(df: DataFrame, keys: Sequence[str], time_col: str,
 
 
 def prefix_total(df: DataFrame, keys: Sequence[str], time_col: str,
-                 tiebreak: Sequence[str], value: Column, out: str,
-                 bucket_seconds: int = 3600) -> DataFrame:
+                 tiebreak: Sequence[Column], value: Column, out: str,
+                 bucket_seconds: int = 3600, null_split_chars: int = 8) -> DataFrame:
     """Add ``out``: running sum of ``value`` per ``keys`` up to and including each row.
 
     Rows are ordered by ``time_col`` ascending with nulls first, then by
     ``tiebreak`` ascending.  ``value`` should be exact (integer or decimal) so
     that totals do not depend on how the work is split.
+
+    Rows with a null time are ordered by the tiebreak alone; when the first
+    tiebreak is text they are split further by its first ``null_split_chars``
+    characters, which keeps their order, so that many untimed rows of one key
+    do not gather in one task either.
     """
     width = int(bucket_seconds * MICROS_PER_SECOND)
-    base = (df.withColumn("_v", value)
-              .withColumn("_bucket", F.coalesce(
-                  F.floor(_micros(time_col) / F.lit(width)), F.lit(NULL_BUCKET))))
+    timed = F.floor(_micros(time_col) / F.lit(width))
+    first = tiebreak[0] if tiebreak else None
+    split = first is not None and isinstance(df.select(first).schema[0].dataType, T.StringType)
+    sub = (F.when(F.col(time_col).isNull(), F.substring(first, 1, null_split_chars))
+           if split else F.lit(None).cast("string"))
+    bucket = F.struct(F.coalesce(timed, F.lit(NULL_BUCKET)).alias("b"), sub.alias("s"))
+    base = df.withColumn("_v", value).withColumn("_bucket", bucket)
     per_bucket = base.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_bucket_sum"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+    before = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (per_bucket
                .withColumn("_offset", F.sum("_bucket_sum").over(before))
