@@ -131,3 +131,73 @@ def test_publish_to_folder_and_read_back(spark, tmp_path):
     assert decoded.filter("corrupt").count() == 0
     cols = ["transaction_id", "user_id", "type", "amount"]
     assert decoded.select(*cols).exceptAll(landed.select(*cols)).count() == 0
+
+
+def _python_decode(body):
+    """Plain-Python reading of one message body by the same rules, for comparison."""
+    import json
+    fields = ["transaction_id", "user_id", "user_name", "account_number", "bank", "type",
+              "amount", "currency", "timestamp", "channel", "description"]
+    if body is None:
+        return None
+    try:
+        text = bytes(body).decode("utf-8")
+        obj = json.loads(text)
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out, corrupt = {}, False
+    for f in fields:
+        v = obj.get(f)
+        if f == "amount":
+            if isinstance(v, bool) or not (v is None or isinstance(v, (int, float)) or v == "NaN"):
+                out[f], corrupt = None, True
+            else:
+                out[f] = float("nan") if v == "NaN" else (None if v is None else float(v))
+        else:
+            out[f] = v if (v is None or isinstance(v, str)) else "<json>"
+    out["corrupt"] = corrupt
+    return out
+
+
+def test_decode_matches_python_on_odd_topic(spark):
+    msgs = spark.read.parquet(os.path.join(data_dir(), "odd", "wire_messages.parquet"))
+    bodies = {(r.msg_partition, r.msg_offset): r.value for r in msgs.collect()}
+    got = {(r.msg_partition, r.msg_offset): r for r in topic.wire_decode(msgs).collect()}
+    reasons = {(r.msg_partition, r.msg_offset): r.reason
+               for r in ingest.ingest_validation(msgs).collect()}
+    for key, body in bodies.items():
+        want, row = _python_decode(body), got[key]
+        if want is None:
+            assert row.corrupt and row.transaction_id is None and row.amount is None, key
+            assert reasons[key] == "missing_transaction_id"
+            continue
+        assert row.corrupt == want["corrupt"], key
+        a, b = row.amount, want["amount"]
+        assert (a is None and b is None) or (a is not None and b is not None and
+                                             (math.isnan(a) and math.isnan(b) or a == b)), key
+        for f in ("transaction_id", "user_id", "user_name", "type", "currency", "description"):
+            if want[f] != "<json>":
+                assert getattr(row, f) == want[f], (key, f)
+            else:
+                assert getattr(row, f) is not None, (key, f)
+        assert row.event_time == (want["timestamp"] if want["timestamp"] != "<json>"
+                                  else row.event_time)
+        assert reasons[key] == _python_reason(want), key
+
+
+def _python_reason(event):
+    """The consumer's first-match reject rule in plain Python (None accepts)."""
+    amount = event["amount"]
+    if event["transaction_id"] in (None, ""):
+        return "missing_transaction_id"
+    if event["user_id"] in (None, ""):
+        return "missing_user_id"
+    if amount is None or amount == 0:
+        return "missing_amount"
+    if amount < 0:
+        return "invalid_amount"
+    if event["type"] not in ("deposit", "withdrawal", "transfer"):
+        return "invalid_type"
+    return None
