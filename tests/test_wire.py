@@ -201,3 +201,29 @@ def _python_reason(event):
     if event["type"] not in ("deposit", "withdrawal", "transfer"):
         return "invalid_type"
     return None
+
+
+def test_malformed_matches_python_on_odd_topic(spark):
+    import json
+    msgs = spark.read.parquet(os.path.join(data_dir(), "odd", "wire_messages.parquet"))
+    want = {}
+    for r in msgs.collect():
+        key = (r.msg_partition, r.msg_offset)
+        if r.value is None:
+            want[key] = "null_body"
+            continue
+        try:
+            text = bytes(r.value).decode("utf-8")
+        except UnicodeDecodeError:
+            want[key] = "not_utf8"
+            continue
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            want[key] = "not_json"
+            continue
+        if not isinstance(obj, dict):
+            want[key] = "not_object"
+    got = {(r.msg_partition, r.msg_offset): r.problem
+           for r in topic.malformed_messages(msgs).collect()}
+    assert got == want
