@@ -80,3 +80,39 @@ def test_write_keeps_every_record_and_prunes_days(spark):
     assert archive.read_archive_folder(spark, root, "2026-03-06").count() == 0
     plan = plan_text(archive.read_archive_folder(spark, root, "2026-03-06"))
     assert "PartitionFilters: [" in plan and "isnotnull(year" in plan
+
+
+def test_read_matches_python_on_odd_archive(spark):
+    import json
+    import math
+    import re
+
+    def norm(x):
+        return "NaN" if isinstance(x, float) and math.isnan(x) else x
+
+    objs = spark.read.parquet(os.path.join(data_dir(), "odd", "reject_archive.parquet"))
+    want = []
+    for r in objs.collect():
+        m = re.match(r"^dlq/(\d{4})/(\d{2})/(\d{2})/", r.object_key)
+        day = dt.date(int(m[1]), int(m[2]), int(m[3])) if m else None
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            want.append((r.object_key, day, None, None, None, None, None, None))
+            continue
+        fa = body.get("failed_at")
+        failed = (dt.datetime.fromisoformat(fa).astimezone(dt.timezone.utc).replace(tzinfo=None)
+                  if isinstance(fa, str) else None)
+        ev = body.get("raw_event")
+        if not isinstance(ev, dict):
+            want.append((r.object_key, day, body.get("error_reason"), failed, None, None, None, None))
+            continue
+        a = ev.get("amount")
+        amount = float(a) if isinstance(a, (int, float)) and not isinstance(a, bool) else None
+        want.append((r.object_key, day, body.get("error_reason"), failed, ev.get("transaction_id"),
+                     ev.get("user_id"), ev.get("type"), norm(amount)))
+    got = [(r.object_key, r.key_day, r.error_reason, r.failed_at, r.transaction_id, r.user_id,
+            r.type, norm(r.amount)) for r in archive.reject_archive_read(objs).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
