@@ -291,7 +291,8 @@ class StreamTables:
         ``(keys, time bucket)`` regions are re-counted: the buckets of the new
         rows, the next bucket where a new row lies within ``horizon`` of it, and
         the bucket before each for look-back.  Stored clean rows are read with a
-        partition filter on the event days involved.  Counts only grow, so the
+        partition filter on exactly the event days involved, so a very late
+        event reads its own day, not every day since.  Counts only grow, so the
         latest count per transaction is its final one.
         """
         bucket_seconds = bucket_seconds or default_bucket_seconds(horizon_s)
@@ -313,15 +314,20 @@ class StreamTables:
             affected = own.unionByName(nxt).distinct().persist()
             region = affected.unionByName(affected.select(*keys, (F.col("_bucket") - 1).alias("_bucket"))) \
                 .distinct()
-            span = affected.agg(F.min("_bucket"), F.max("_bucket"), F.count(F.lit(1))).collect()[0]
-            if span[0] is None:
+            # Event days the region covers (first and last instant of each bucket):
+            # a short list, bounded by calendar days, used to prune the clean table.
+            day_of = (lambda us: F.date_from_unix_date(
+                F.floor(us / F.lit(86_400_000_000)).cast("int")))
+            days = (region.select(F.explode(F.array(
+                        day_of(F.col("_bucket") * F.lit(width)),
+                        day_of((F.col("_bucket") + 1) * F.lit(width) - 1))).alias("d"))
+                    .distinct().collect())
+            if not days:
                 affected.unpersist()
                 return
-            lo_day = (span[0] - 1) * width // 86_400_000_000
-            hi_day = (span[1] + 1) * width // 86_400_000_000
-            small = 2 * span[2] <= self.broadcast_keys_limit
+            small = region.count() <= self.broadcast_keys_limit
             stored = (self.read("transactions_clean")
-                      .filter(F.unix_date(F.col(EVENT_DAY)).between(lo_day, hi_day))
+                      .filter(F.col(EVENT_DAY).isin([r.d for r in days]))
                       .select("transaction_id", "user_id", "amount", "event_timestamp")
                       .withColumn("_bucket", bucket_of(F.unix_micros("event_timestamp"))))
             rows = stored.join(F.broadcast(region) if small else region,
