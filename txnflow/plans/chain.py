@@ -315,15 +315,16 @@ def slice_bounds(landed: DataFrame, slices: int):
 
 
 def balance_upsert_incremental(spark: SparkSession, landed: DataFrame, work_dir: str,
-                               cuts=None, slices: int = 10) -> DataFrame:
+                               cuts=None, slices: int = 10, gold_parts: int = 64) -> DataFrame:
     """Keep Gold current by merging only customers touched by each increment.
 
     ``landed`` is split by ``ingested_at`` at the ``cuts`` instants (default:
     ``slices`` equal time slices) and the increments are processed in order.
     Progress is stored, so a restarted run skips applied increments and
-    finishes a half-applied one without counting anything twice.
+    finishes a half-applied one without counting anything twice.  ``gold_parts``
+    is the number of Gold hash partitions, fixed at the first run.
     """
-    chain = TableChain(spark, work_dir)
+    chain = TableChain(spark, work_dir, gold_parts=gold_parts)
     if cuts is None:
         cuts = slice_bounds(landed, slices)
     arrival = quality.arrival_instant()
