@@ -64,15 +64,21 @@ def dlq_transactions(landed: DataFrame, now=None, strict: bool = False) -> DataF
             .select(*DLQ_COLUMNS))
 
 
+def clean_columns(now=None, event_time: Column | None = None) -> list[Column]:
+    """The clean table's columns over kept landed rows.
+
+    Columns are copied unchanged except ``event_timestamp``, read as a UTC
+    instant (``event_time`` when already parsed), and ``processed_at``, the run
+    time.
+    """
+    ev = parse_instant(F.col("event_timestamp")) if event_time is None else event_time
+    return [ev.alias(c) if c == "event_timestamp"
+            else run_time(now).alias(c) if c == "processed_at" else F.col(c)
+            for c in CLEAN_COLUMNS]
+
+
 def _clean_projection(df: DataFrame, now, keep_arrival: bool) -> DataFrame:
-    cols = []
-    for c in CLEAN_COLUMNS:
-        if c == "event_timestamp":
-            cols.append(parse_instant(F.col("event_timestamp")).alias(c))
-        elif c == "processed_at":
-            cols.append(run_time(now).alias(c))
-        else:
-            cols.append(F.col(c))
+    cols = clean_columns(now)
     if keep_arrival:
         cols.append(F.col(ARRIVAL).alias("ingested_at"))
     return df.select(*cols)

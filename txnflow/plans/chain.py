@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import rules
-from ..functions.times import parse_instant, run_time, utc_day
+from ..functions.times import utc_day
 from ..operators import alerts as alert_ops
 from ..operators import balances as balance_ops
 from ..operators import quality
@@ -155,10 +155,7 @@ class TableChain:
         self._write_batch(observed.select("transaction_id"), "seen_ids", batch_id)
         self._write_metrics(observation.get, batch_id)
         kept = fresh.filter(rules.passes_expectations())
-        clean = kept.select(
-            *[parse_instant(F.col(c)).alias(c) if c == "event_timestamp"
-              else run_time(self.now).alias(c) if c == "processed_at" else F.col(c)
-              for c in CLEAN_COLUMNS])
+        clean = kept.select(*quality.clean_columns(self.now))
         if EVENT_DAY in self.clean_partitions:
             clean = clean.withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
         self._write_batch(clean, "transactions_clean", batch_id, self.clean_partitions)

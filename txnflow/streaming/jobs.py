@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.times import parse_instant, run_time, utc_day
+from ..functions.times import parse_instant, utc_day
 from ..operators import alerts as alert_ops
 from ..operators import balances as balance_ops
 from ..operators import ingest as ingest_ops
@@ -95,10 +95,8 @@ def clean_stream(landed: DataFrame, now=None) -> DataFrame:
     its id.  ``event_day`` (UTC) is added as the partition column.
     """
     kept = landed.dropDuplicates(["transaction_id"]).filter(rules.passes_expectations())
-    cols = [parse_instant(F.col(c)).alias(c) if c == "event_timestamp"
-            else run_time(now).alias(c) if c == "processed_at" else F.col(c)
-            for c in CLEAN_COLUMNS]
-    return kept.select(*cols).withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
+    return (kept.select(*quality.clean_columns(now))
+            .withColumn(EVENT_DAY, utc_day(F.col("event_timestamp"))))
 
 
 def watermarked_clean_stream(landed: DataFrame, delay: str = "1 hour", now=None) -> DataFrame:
@@ -115,9 +113,7 @@ def watermarked_clean_stream(landed: DataFrame, delay: str = "1 hour", now=None)
              .withWatermark("_event_time", delay))
     deduped = timed.dropDuplicatesWithinWatermark(["transaction_id"])
     kept = deduped.filter(rules.passes_expectations())
-    return kept.select(*[F.col("_event_time").alias(c) if c == "event_timestamp"
-                         else run_time(now).alias(c) if c == "processed_at" else F.col(c)
-                         for c in CLEAN_COLUMNS])
+    return kept.select(*quality.clean_columns(now, event_time=F.col("_event_time")))
 
 
 # Running queries ----------------------------------------------------------------
