@@ -396,3 +396,49 @@ BY_JOB = {
     "suspicious_users": SUSPICIOUS_USERS_SQL,
     "currency_mix": CURRENCY_MIX_SQL,
 }
+
+# Silver tables without their run-time column (failed_at, processed_at or
+# flagged_at), which no statement can fix.
+DLQ_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, user_id, user_name, bank, type, amount, currency, channel, description,
+       raw_payload, {_DLQ_REASON} AS error_reason
+FROM transactions_raw WHERE ({_DLQ_REASON}) IS NOT NULL"""
+
+DLQ_TRANSACTIONS_STRICT_SQL = f"""
+SELECT transaction_id, user_id, user_name, bank, type, amount, currency, channel, description,
+       raw_payload, {_STRICT_REASON} AS error_reason
+FROM transactions_raw WHERE ({_STRICT_REASON}) IS NOT NULL"""
+
+_CLEAN_SELECT = """transaction_id, user_id, user_name, account_number, bank, type, amount, currency,
+       ev AT TIME ZONE 'UTC' AS event_timestamp, channel, description"""
+
+TRANSACTIONS_CLEAN_SQL = f"""
+WITH {_CLEAN_CTES}
+SELECT {_CLEAN_SELECT} FROM clean"""
+
+TRANSACTIONS_CLEAN_STRICT_SQL = f"""
+WITH {STRICT_CLEAN_CTES}
+SELECT {_CLEAN_SELECT} FROM clean"""
+
+FRAUD_ALERTS_SQL = f"""
+WITH {_CLEAN_CTES}, {_ALERTS}
+SELECT transaction_id, user_id, user_name, bank, type, amount, currency, channel, description,
+       fraud_reason
+FROM alerts"""
+
+LARGE_AMOUNT_ALERTS_SQL = f"""
+WITH {_CLEAN_CTES}
+SELECT transaction_id, user_id, user_name, bank, type, amount, currency, channel, description,
+       CASE WHEN type = 'withdrawal' THEN 'large_withdrawal' ELSE 'high_value_transaction' END
+         AS fraud_reason
+FROM clean WHERE amount > 100000"""
+
+# Job name -> (statement, run-time column it leaves out).
+WITHOUT_RUN_TIME = {
+    "dlq_transactions": (DLQ_TRANSACTIONS_SQL, "failed_at"),
+    "dlq_transactions_strict": (DLQ_TRANSACTIONS_STRICT_SQL, "failed_at"),
+    "transactions_clean": (TRANSACTIONS_CLEAN_SQL, "processed_at"),
+    "transactions_clean_strict": (TRANSACTIONS_CLEAN_STRICT_SQL, "processed_at"),
+    "fraud_alerts": (FRAUD_ALERTS_SQL, "flagged_at"),
+    "large_amount_alerts": (LARGE_AMOUNT_ALERTS_SQL, "flagged_at"),
+}
