@@ -22,36 +22,10 @@ def test_job_matches_duckdb(spark, name, root):
     assert_same_rows(actual, expected)
 
 
-def _tied_ids(folder):
-    """Ids whose earliest copies tie on landing time and payload yet differ in content.
-
-    For those the kept copy may be either one, so the tables can differ there.
-    """
-    import datetime as dt
-    rows = duckdb_rows(folder, "SELECT * FROM transactions_raw")
-    by_id = {}
-    for r in rows:
-        try:
-            t = dt.datetime.fromisoformat(r[11])
-        except (TypeError, ValueError):
-            t = None
-        key = (t is None, t or dt.datetime.min.replace(tzinfo=dt.timezone.utc), r[12] or "")
-        by_id.setdefault(r[0], []).append((key, repr(r[:11])))
-    tied = set()
-    for tid, copies in by_id.items():
-        first = min(k for k, _ in copies)
-        if len({content for k, content in copies if k == first}) > 1:
-            tied.add(tid)
-    return tied
-
-
 @pytest.mark.parametrize("root", ROOTS)
 @pytest.mark.parametrize("name", sorted(duckdb_sql.WITHOUT_RUN_TIME))
 def test_silver_table_matches_duckdb(spark, name, root):
     folder = os.path.join(data_dir(), root)
     sql, run_time_column = duckdb_sql.WITHOUT_RUN_TIME[name]
-    tied = _tied_ids(folder) if not name.startswith("dlq") else set()
     df = getattr(jobs, name)(spark, folder)
-    actual = [r for r in df.drop(run_time_column).collect() if r[0] not in tied]
-    expected = [r for r in duckdb_rows(folder, sql) if r[0] not in tied]
-    assert_same_rows(actual, expected)
+    assert_same_rows(df.drop(run_time_column).collect(), duckdb_rows(folder, sql))

@@ -36,10 +36,16 @@ def arrival_instant() -> Column:
     return parse_instant(F.col("ingested_at"))
 
 
+# Columns that settle exact ties in arrival, so the kept copy never depends on
+# how rows happened to be split into tasks.
+_TIE_COLUMNS = ("ingested_at", "user_id", "user_name", "account_number", "bank", "type",
+                "amount", "currency", "event_timestamp", "channel", "description")
+
+
 def arrival_order() -> list[Column]:
-    """Total order of arrival within one transaction id."""
-    return [F.col(ARRIVAL).asc_nulls_last(), F.col("raw_payload").asc_nulls_last(),
-            F.col("ingested_at").asc_nulls_last()]
+    """Order of arrival within one transaction id, made total by the event columns."""
+    return ([F.col(ARRIVAL).asc_nulls_last(), F.col("raw_payload").asc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS])
 
 
 def first_arrivals(landed: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -122,11 +128,15 @@ def lost_corrections(landed: DataFrame) -> DataFrame:
     valid = (F.col("user_id").isNotNull() & rules.expectation("valid_amount")
              & rules.expectation("valid_type"))
     t = arrival_instant()
-    # Struct order = arrival order: nulls last, then the payload tie-break; the
-    # last field puts an invalid copy first among exact ties.
+    # Struct order = arrival order (each nullable field preceded by its null
+    # flag, so nulls sort last); the last field puts an invalid copy first among
+    # copies identical in every column compared.
+    ties = []
+    for c in _TIE_COLUMNS:
+        ties += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
     order = F.struct(t.isNull().alias("late"), t.alias("t"),
                      F.col("raw_payload").isNull().alias("pn"), F.col("raw_payload").alias("p"),
-                     F.col("ingested_at").alias("i"), (~valid).alias("v"))
+                     *ties, (~valid).alias("v"))
     keyed = (landed.filter(F.col("transaction_id").isNotNull())
              .select("transaction_id", valid.alias("_valid"), order.alias("_order")))
     per_id = keyed.groupBy("transaction_id").agg(

@@ -10,6 +10,13 @@ not fixed, so jobs that return them have no statement here.
 _ISO = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
         r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
 
+# Arrival order within one id: landing instant, payload, then every event column.
+_ARRIVAL_ORDER = ("arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST, "
+                  "user_id ASC NULLS LAST, user_name ASC NULLS LAST, account_number ASC NULLS LAST, "
+                  "bank ASC NULLS LAST, type ASC NULLS LAST, amount ASC NULLS LAST, "
+                  "currency ASC NULLS LAST, event_timestamp ASC NULLS LAST, channel ASC NULLS LAST, "
+                  "description ASC NULLS LAST")
+
 # Landed rows with arrival and event instants, first arrivals and clean rows.
 _CLEAN_CTES = f"""
 raw AS (
@@ -21,7 +28,7 @@ raw AS (
   FROM transactions_raw),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
-      ORDER BY arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST) AS rn
+      ORDER BY {_ARRIVAL_ORDER}) AS rn
   FROM raw),
 firsts AS (SELECT * FROM ranked WHERE rn = 1),
 clean AS (
@@ -86,7 +93,7 @@ valid AS (SELECT * FROM raw WHERE ({_STRICT_REASON}) IS NULL),
 clean AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id
-        ORDER BY arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST) AS rn
+        ORDER BY {_ARRIVAL_ORDER}) AS rn
     FROM valid) WHERE rn = 1)"""
 
 USER_BALANCES_STRICT_SQL = f"""
@@ -202,7 +209,7 @@ WITH raw AS (
 ranked AS (
   SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
       PARTITION BY transaction_id, reason IS NULL
-      ORDER BY arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST) END AS rn
+      ORDER BY {_ARRIVAL_ORDER}) END AS rn
   FROM raw),
 outcomes(outcome) AS (VALUES ('quarantined'), ('duplicate'), ('clean'), ('unaccounted')),
 tagged AS (
