@@ -36,14 +36,17 @@ def arrival_instant() -> Column:
     return parse_instant(F.col("ingested_at"))
 
 
-# Columns that settle exact ties in arrival, so the kept copy never depends on
-# how rows happened to be split into tasks.
+# Columns that settle exact ties in arrival: every column that balances and
+# alerts depend on, so those never depend on how rows were split into tasks.
+# Currency, channel and description are left out on purpose: ordering by them
+# would make every job read and shuffle them (descriptions can be long) only to
+# choose between copies that agree on everything that is counted.
 _TIE_COLUMNS = ("ingested_at", "user_id", "user_name", "account_number", "bank", "type",
-                "amount", "currency", "event_timestamp", "channel", "description")
+                "amount", "event_timestamp")
 
 
 def arrival_order() -> list[Column]:
-    """Order of arrival within one transaction id, made total by the event columns."""
+    """Order of arrival within one transaction id, settled by the counted columns."""
     return ([F.col(ARRIVAL).asc_nulls_last(), F.col("raw_payload").asc_nulls_last()]
             + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS])
 

@@ -10,12 +10,11 @@ not fixed, so jobs that return them have no statement here.
 _ISO = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
         r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
 
-# Arrival order within one id: landing instant, payload, then every event column.
+# Arrival order within one id: landing instant, payload, then the counted columns.
 _ARRIVAL_ORDER = ("arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST, "
                   "user_id ASC NULLS LAST, user_name ASC NULLS LAST, account_number ASC NULLS LAST, "
                   "bank ASC NULLS LAST, type ASC NULLS LAST, amount ASC NULLS LAST, "
-                  "currency ASC NULLS LAST, event_timestamp ASC NULLS LAST, channel ASC NULLS LAST, "
-                  "description ASC NULLS LAST")
+                  "event_timestamp ASC NULLS LAST")
 
 # Landed rows with arrival and event instants, first arrivals and clean rows.
 _CLEAN_CTES = f"""
