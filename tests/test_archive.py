@@ -76,6 +76,11 @@ def test_write_keeps_every_record_and_prunes_days(spark):
     archive.write_archive(records, root)  # same keys again: nothing is replaced
     back = archive.read_archive_folder(spark, root)
     assert back.count() == 2 * records.count()
+    sent = msgs.selectExpr("cast(value as string) as text").collect()
+    kept = [r.raw_event for r in back.collect()]
+    assert "null" in kept or all(m.text != "null" for m in sent)
+    assert sorted(kept, key=str) == sorted([r.raw_event for r in records.collect()] * 2, key=str)
+    assert {t for t in kept if t} <= {m.text for m in sent}
     assert back.select("archive_key").distinct().count() <= records.count()
     assert archive.read_archive_folder(spark, root, "2026-03-06").count() == 0
     plan = plan_text(archive.read_archive_folder(spark, root, "2026-03-06"))
@@ -116,3 +121,13 @@ def test_read_matches_python_on_odd_archive(spark):
     got = [(r.object_key, r.key_day, r.error_reason, r.failed_at, r.transaction_id, r.user_id,
             r.type, norm(r.amount)) for r in archive.reject_archive_read(objs).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_strings_are_not_read_as_objects_or_numbers(spark):
+    bodies = ['{"raw_event": {"transaction_id": "a", "amount": "NaN"}, "error_reason": "r"}',
+              '{"raw_event": "{\\"transaction_id\\": \\"a\\"}", "error_reason": "r"}',
+              '{"raw_event": {"transaction_id": "a", "amount": 2.5}, "error_reason": "r"}']
+    objects = spark.createDataFrame([(f"dlq/2026/03/0{i + 1}/k.json", b) for i, b in enumerate(bodies)],
+                                    "object_key string, body string")
+    rows = archive.reject_archive_read(objects).orderBy("object_key").collect()
+    assert [(r.transaction_id, r.amount) for r in rows] == [("a", None), (None, None), ("a", 2.5)]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 import pytest
 
+from txnflow.operators import balances, quality
 from txnflow.plans import chain
 from txnflow.schemas import BRONZE_COLUMNS
 from txnflow.streaming.jobs import StreamTables
@@ -88,19 +90,71 @@ def test_chain_rerun_changes_nothing(spark, base):
     assert first[0][4] == 30.0
 
 
-def test_increment_retry_is_idempotent(spark, base):
+def _landed_at(i):
+    return dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc)
+
+
+def test_upsert_follows_new_files_and_survives_a_stop(spark, base, monkeypatch):
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "upsert")
+    _write_step(spark, landing, 0, STEPS[0], _landed_at(0))
+    chain.balance_upsert_incremental(spark, landing, work)
+    _write_step(spark, landing, 1, STEPS[1], _landed_at(1))
+    merge = chain.TableChain.upsert_gold
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(chain.TableChain, "upsert_gold", stop)
+    with pytest.raises(Exception):
+        chain.balance_upsert_incremental(spark, landing, work)
+    monkeypatch.setattr(chain.TableChain, "upsert_gold", merge)
+    for i in range(2, len(STEPS)):
+        _write_step(spark, landing, i, STEPS[i], _landed_at(i))
+    gold = chain.balance_upsert_incremental(spark, landing, work, gold_parts=7).collect()
+    expected = balances.user_balances(quality.transactions_clean(spark.read.parquet(landing))).collect()
+    assert sorted(map(tuple, gold)) == sorted(map(tuple, expected))
+
+
+def test_gold_catches_up_after_a_stop(spark, base, monkeypatch):
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "chain")
+    _write_step(spark, landing, 0, STEPS[0], _landed_at(0))
+    chain.balances_refresh(spark, landing, work)
+    _write_step(spark, landing, 1, [("new", "10:00")], _landed_at(1))
+    recompute = chain.TableChain.recompute_gold
+    monkeypatch.setattr(chain.TableChain, "recompute_gold", lambda self: None)
+    chain.balances_refresh(spark, landing, work)
+    monkeypatch.setattr(chain.TableChain, "recompute_gold", recompute)
+    gold = chain.balances_refresh(spark, landing, work)
+    clean = spark.read.parquet(os.path.join(work, "transactions_clean"))
+    assert gold.agg({"transaction_count": "sum"}).first()[0] == clean.count()
+
+
+def test_retried_clean_increment_does_not_double_alerts(spark, base):
     landing = os.path.join(base, "landing")
-    for i, rows in enumerate(STEPS):
-        _write_step(spark, landing, i, rows, dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc))
-    landed = spark.read.parquet(landing)
-    work = os.path.join(base, "upsert")
-    gold = chain.balance_upsert_incremental(spark, landed, work, slices=3).collect()
-    # Pretend the job died after staging the last increment but before applying it.
-    t = chain.TableChain(spark, work)
-    t.process(landed.filter("transaction_id = 'c'"), 2)
-    again = chain.balance_upsert_incremental(spark, landed, work, slices=3).collect()
-    assert [tuple(r) for r in gold] == [tuple(r) for r in again]
-    assert gold[0].balance == 30.0 and gold[0].transaction_count == 3
+    _write_step(spark, landing, 0, STEPS[0], _landed_at(0))
+    tables = StreamTables(spark, os.path.join(base, "tables"))
+    tables.chain.threshold = 0.0
+    tables.run_clean(landing)
+    tables.run_alerts(threshold=0.0)
+    before = sorted(r.transaction_id for r in tables.alerts().collect())
+    tables.chain.process(spark.read.parquet(landing), 0, outputs=("transactions_clean",))
+    tables.run_alerts(threshold=0.0)
+    assert before and sorted(r.transaction_id for r in tables.alerts().collect()) == before
+
+
+def test_old_files_are_read(spark, base):
+    landing, work = os.path.join(base, "landing"), os.path.join(base, "chain")
+    tables = StreamTables(spark, os.path.join(base, "tables"))
+    _write_step(spark, landing, 0, [("now", "10:00")], _landed_at(0))
+    tables.copy_landing(landing)
+    chain.balances_refresh(spark, landing, work)
+    known = {str(p) for p in pathlib.Path(landing).rglob("*.parquet")}
+    _write_step(spark, landing, 1, [("old", "10:00")], _landed_at(1))
+    for path in {str(p) for p in pathlib.Path(landing).rglob("*.parquet")} - known:
+        then = os.path.getmtime(path) - 30 * 86_400
+        os.utime(path, (then, then))
+    assert {r.transaction_id for r in tables.copy_landing(landing).collect()} == {"now", "old"}
+    assert chain.balances_refresh(spark, landing, work).agg({"transaction_count": "sum"}).first()[0] == 2
 
 
 def test_chain_registers_tables_with_tier(spark, base):
@@ -173,20 +227,3 @@ def test_late_event_completes_a_burst(spark, base):
     tables.run_clean(landing)
     got = {r.transaction_id: r.window_count for r in tables.run_high_frequency().collect()}
     assert got == {"b4": 6}
-
-
-def test_gold_partition_count_is_kept_across_runs(spark, base):
-    landing = os.path.join(base, "landing")
-    for i, rows in enumerate(STEPS):
-        _write_step(spark, landing, i, rows, dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc))
-    landed = spark.read.parquet(landing)
-    work = os.path.join(base, "upsert")
-    first = chain.balance_upsert_incremental(spark, landed.filter("transaction_id = 'a'"), work,
-                                             cuts=[])
-    assert first.count() == 1
-    # A later run asks for another partition count; the recorded one is used.
-    t = chain.TableChain(spark, work, gold_parts=7)
-    new_clean = t.process(landed.filter("transaction_id <> 'a'"), 1, outputs=("transactions_clean",))
-    t.upsert_gold(new_clean, 1)
-    gold = t.gold().collect()
-    assert len(gold) == 1 and gold[0].balance == 30.0

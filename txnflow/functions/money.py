@@ -3,8 +3,8 @@
 Summing doubles makes the last digits depend on row order, which differs from
 run to run on a cluster.  Finite amounts are summed as decimals, which is exact
 and order-independent, and only the total is turned back into a double.
-Infinite amounts cannot be decimals; they are summed separately as doubles so
-that they still show in the total instead of vanishing.
+Infinite amounts and those of 1e18 or more don't fit the decimal; they are summed
+separately as doubles so that they still show in the total and stop no job.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ AMOUNT_DECIMAL = "decimal(28,10)"
 
 
 def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return F.abs(c) < F.lit(1e18)  # NaN counts as larger than any number
+
+
+def amount_parts(c: Column) -> tuple[Column, Column]:
+    """An amount as a decimal, or else, where it fits none, as a double."""
+    return F.when(_finite(c), c.cast(AMOUNT_DECIMAL)), F.when(c.isNotNull() & ~_finite(c), c)
 
 
 def exact_sum_parts(c: Column):
     """Aggregate expressions (decimal part, non-finite part) of a sum."""
-    finite = F.when(_finite(c), c.cast(AMOUNT_DECIMAL))
-    nonfinite = F.when(c.isNotNull() & ~_finite(c), c)
+    finite, nonfinite = amount_parts(c)
     return F.sum(finite), F.sum(nonfinite)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # ISO 8601 date-time with a mandatory zone.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-               r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
+               r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 # Text form of a UTC instant, e.g. 2026-03-01T08:41:28.889748+00:00.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import AMOUNT_DECIMAL, combine_parts, exact_sum_parts
+from ..functions.money import amount_parts, combine_parts, exact_sum_parts
 from ..functions.times import utc_day
 from ..schemas import GOLD_KEY
 from .sequence import prefix_total
@@ -120,13 +120,12 @@ def running_balance_series(clean: DataFrame, bucket_seconds: int = 3600) -> Data
     bucket and offset by the bucket totals before it (see ``sequence``).
     """
     slim = clean.select("transaction_id", "user_id", "event_timestamp", "amount", "type")
-    signed = F.when(_is_deposit(), F.col("amount").cast(AMOUNT_DECIMAL)) \
-        .otherwise(-F.col("amount").cast(AMOUNT_DECIMAL))
+    exact, huge = amount_parts(signed_amount())
     out = prefix_total(slim, ["user_id"], "event_timestamp", [F.col("transaction_id")],
-                       signed, "_running", bucket_seconds)
+                       exact, "_running", bucket_seconds, also=huge, also_out="_huge")
     return out.select("transaction_id", "user_id", "event_timestamp",
                       signed_amount().alias("signed_amount"),
-                      F.col("_running").cast("double").alias("running_balance"))
+                      combine_parts(F.col("_running"), F.col("_huge")).alias("running_balance"))
 
 
 def daily_user_movements(clean: DataFrame) -> DataFrame:

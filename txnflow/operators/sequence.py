@@ -73,12 +73,14 @@ def trailing_count(df: DataFrame, keys: Sequence[str], time_col: str,
 
 def prefix_total(df: DataFrame, keys: Sequence[str], time_col: str,
                  tiebreak: Sequence[Column], value: Column, out: str,
-                 bucket_seconds: int = 3600, null_split_chars: int = 8) -> DataFrame:
+                 bucket_seconds: int = 3600, null_split_chars: int = 16,
+                 also: Column | None = None, also_out: str = "_also_total") -> DataFrame:
     """Add ``out``: running sum of ``value`` per ``keys`` up to and including each row.
 
     Rows are ordered by ``time_col`` ascending with nulls first, then by
     ``tiebreak`` ascending.  ``value`` should be exact (integer or decimal) so
-    that totals do not depend on how the work is split.
+    that totals do not depend on how the work is split.  ``also`` is a second value, summed
+    in the same pass into ``also_out``, which is null until a row has one.
 
     Rows with a null time are ordered by the tiebreak alone; when the first
     tiebreak is text they are split further by its first ``null_split_chars``
@@ -92,21 +94,24 @@ def prefix_total(df: DataFrame, keys: Sequence[str], time_col: str,
     sub = (F.when(F.col(time_col).isNull(), F.substring(first, 1, null_split_chars))
            if split else F.lit(None).cast("string"))
     bucket = F.struct(F.coalesce(timed, F.lit(NULL_BUCKET)).alias("b"), sub.alias("s"))
-    base = df.withColumn("_v", value).withColumn("_bucket", bucket)
-    per_bucket = base.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_bucket_sum"))
+    second = F.lit(None).cast("double") if also is None else also
+    base = df.withColumn("_v", value).withColumn("_w", second).withColumn("_bucket", bucket)
+    per_bucket = base.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_bucket_sum"), F.sum("_w").alias("_also_sum"))
     before = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (per_bucket
                .withColumn("_offset", F.sum("_bucket_sum").over(before))
-               .select(*keys, "_bucket", "_offset"))
+               .withColumn("_also", F.sum("_also_sum").over(before))
+               .select(*keys, "_bucket", "_offset", "_also"))
     inside = (Window.partitionBy(*keys, "_bucket")
               .orderBy(F.col(time_col).asc_nulls_first(), *tiebreak)
               .rowsBetween(Window.unboundedPreceding, 0))
     joined = base.join(offsets, on=[*keys, "_bucket"], how="inner")
     zero = F.lit(0).cast(per_bucket.schema["_bucket_sum"].dataType)
     return (joined
-            .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.sum("_v").over(inside))
-            .drop("_v", "_bucket", "_offset"))
+            .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.sum("_v").over(inside), zero))
+            .withColumn(also_out, F.coalesce(F.col("_also") + F.sum("_w").over(inside), "_also", F.sum("_w").over(inside)))
+            .drop("_v", "_w", "_bucket", "_offset", "_also", *([] if also is not None else [also_out])))
 
 
 def ordinal_in_group(df: DataFrame, keys: Sequence[str], time_col: str,

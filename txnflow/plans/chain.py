@@ -17,9 +17,8 @@ replaces it, so a retried increment (a lost executor, a restarted job) rewrites
 its own output instead of appending it twice.  Ids claimed by increment ``N``
 are looked up only in partitions ``< N`` for the same reason.
 
-Looking up claimed ids scans the claim table but shuffles it only when the
-increment itself has too many ids to broadcast: the increment's ids are counted
-first and broadcast only below ``broadcast_ids_limit``.
+Adaptive execution measures the increment's ids when it looks up claimed ones, and
+shuffles the claim table only when they are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ from ..operators import quality
 from ..schemas import (ALERT_COLUMNS, ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA,
                        DLQ_SCHEMA, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA)
 from ..session import configure
-from ..sources.tables import path_exists, register_table
+from ..sources.tables import file_stream, path_exists, register_table
 
 BATCH = "batch_id"
 EVENT_DAY = "event_day"
@@ -47,10 +46,12 @@ GOLD_PART = "gold_part"
 PARTIAL_COLUMNS = ("_b", "_bi", "_d", "_di", "_w", "_wi", "transaction_count", "last_updated")
 
 TABLE_DOCS = {
-    "dlq_transactions": ("Silver: malformed and invalid events quarantined here", "silver"),
-    "transactions_clean": ("Silver: validated, deduplicated clean transactions", "silver"),
-    "fraud_alerts": ("Silver: suspicious transactions flagged for review", "silver"),
-    "user_balances": ("Gold: balance per customer", "gold"),
+    "dlq_transactions": ("One row per landed event that broke a rule, with the rule's name; appended per increment",
+                         "silver"),
+    "transactions_clean": ("One row per transaction id: its first arrival, where that is valid; appended per increment",
+                           "silver"),
+    "fraud_alerts": ("One row per clean transaction that meets an alert rule; written with its clean rows", "silver"),
+    "user_balances": ("One row per customer profile: money in, out and left; rewritten after new clean rows", "gold"),
 }
 
 
@@ -62,13 +63,11 @@ class TableChain:
     work_dir: str
     threshold: float = alert_ops.THRESHOLD
     gold_parts: int = 64
-    broadcast_ids_limit: int = 2_000_000
     now: object = None
     database: str | None = None
     clean_partitions: tuple = (BATCH,)
 
     def __post_init__(self):
-        self._stage_cache = None
         self._schemas = {}
         configure(self.spark)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -127,13 +126,13 @@ class TableChain:
         (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
            .write.mode("overwrite").partitionBy(*partitions).parquet(self.path(name)))
 
-    def _claimed_before(self, ids: DataFrame, batch_id: int, n_ids: int) -> DataFrame:
+    def _claimed_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
         """Ids of ``ids`` already claimed by an increment before ``batch_id``."""
         if not self.exists("seen_ids"):
-            return ids.limit(0)
+            return ids.select(F.col("transaction_id").alias("seen_id")).limit(0)
         seen = self.read("seen_ids").filter(F.col(BATCH) < batch_id).select("transaction_id")
-        probe = F.broadcast(ids) if n_ids <= self.broadcast_ids_limit else ids
-        return seen.join(probe, "transaction_id", "left_semi")
+        seen = seen.withColumnRenamed("transaction_id", "seen_id")
+        return seen.join(ids, F.col("seen_id").eqNullSafe(F.col("transaction_id")), "left_semi").distinct()
 
     def process(self, landed: DataFrame, batch_id: int,
                 outputs=("dlq_transactions", "transactions_clean", "fraud_alerts")) -> DataFrame:
@@ -142,11 +141,10 @@ class TableChain:
         if "dlq_transactions" in outputs:
             self._write_batch(quality.dlq_transactions(landed, self.now), "dlq_transactions",
                               batch_id)
-        firsts = (quality.first_arrivals(landed)
-                  .filter(F.col("transaction_id").isNotNull())).persist()
-        n_ids = firsts.count()
-        claimed = self._claimed_before(firsts.select("transaction_id"), batch_id, n_ids)
-        fresh = firsts.join(claimed, "transaction_id", "left_anti")
+        # Rows without an id count as one id together, so that the metrics show them.
+        firsts = quality.first_arrivals(landed).persist()
+        claimed = self._claimed_before(firsts.select("transaction_id"), batch_id)
+        fresh = firsts.join(claimed, F.col("transaction_id").eqNullSafe(F.col("seen_id")), "left_anti")
         # Expectation metrics are observed while the claims are written: no extra pass.
         observation = Observation(f"expectations_{batch_id}")
         observed = fresh.observe(
@@ -194,6 +192,19 @@ class TableChain:
         staged = self.path("user_balances_next")
         gold.write.mode("overwrite").parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path("user_balances"))
+        self._latest_clean_batch().write.mode("overwrite").parquet(self.path("gold_covers"))
+
+    def _latest_clean_batch(self) -> DataFrame:
+        return self.read("transactions_clean").agg(F.max(BATCH).alias(BATCH))
+
+    def gold_is_behind(self) -> bool:
+        """Whether clean rows were written after the last recomputed Gold table."""
+        if not self.exists("transactions_clean"):
+            return False
+        if not self.exists("gold_covers/_SUCCESS"):
+            return True
+        covered = self.spark.read.schema(f"{BATCH} long").parquet(self.path("gold_covers"))
+        return covered.first() != self._latest_clean_batch().first()
 
     def _gold_parts_in_use(self) -> int:
         """Gold's hash partition count: the one recorded at the first upsert.
@@ -201,11 +212,11 @@ class TableChain:
         Changing it later would put a customer's new rows in another partition
         than their stored row, so the recorded count always wins.
         """
-        for _, stage in self._stages():
-            if stage.startswith("gold_parts:"):
-                return int(stage.split(":", 1)[1])
-        self._mark(-1, f"gold_parts:{self.gold_parts}")
-        return self.gold_parts
+        layout = self.path("gold_layout")
+        if not self.exists("gold_layout/_SUCCESS"):
+            (self.spark.createDataFrame([(self.gold_parts,)], "gold_parts int")
+             .write.mode("overwrite").parquet(layout))
+        return self.spark.read.schema("gold_parts int").parquet(layout).first().gold_parts
 
     def _gold_part(self):
         return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_KEY]), F.lit(self._gold_parts_in_use()))
@@ -221,7 +232,7 @@ class TableChain:
         delta = (balance_ops.balance_partials(new_clean.select(*CLEAN_COLUMNS))
                  .withColumn(GOLD_PART, self._gold_part())).persist()
         staged = self.path(f"user_balances_staged/{BATCH}={batch_id}")
-        if not self._staged_done(batch_id):
+        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
             touched = [r[0] for r in delta.select(GOLD_PART).distinct().collect()]
             if touched:
                 merged = delta
@@ -234,34 +245,22 @@ class TableChain:
                     *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS if c != "last_updated"],
                     F.max("last_updated").alias("last_updated"))
                 merged.write.mode("overwrite").parquet(staged)
-            self._mark(batch_id, "staged")
         if path_exists(self.spark, staged):
             (self.spark.read.parquet(staged)
              .write.mode("overwrite").partitionBy(GOLD_PART).parquet(self.path("user_balances")))
-        self._mark(batch_id, "applied")
         delta.unpersist()
 
-    # Progress ------------------------------------------------------------------
-    def _mark(self, batch_id: int, stage: str) -> None:
-        (self.spark.createDataFrame([(batch_id, stage)], f"{BATCH} long, stage string")
-         .coalesce(1).write.mode("append").json(self.path("progress")))
-        self._stages().add((batch_id, stage))
 
-    def _stages(self) -> set:
-        """Stages recorded in the progress log (read once, then kept up to date)."""
-        if self._stage_cache is None:
-            self._stage_cache = set()
-            if self.exists("progress"):
-                rows = (self.spark.read.schema(f"{BATCH} long, stage string")
-                        .json(self.path("progress")).collect())
-                self._stage_cache = {(r[0], r[1]) for r in rows}
-        return self._stage_cache
+def each_increment(spark: SparkSession, landing_dir: str, checkpoint: str, process, fmt: str = "parquet",
+                   **options) -> None:
+    """Call ``process(rows, batch_id)`` for the landing files that it has not seen yet.
 
-    def _staged_done(self, batch_id: int) -> bool:
-        return (batch_id, "staged") in self._stages()
-
-    def applied(self, batch_id: int) -> bool:
-        return (batch_id, "applied") in self._stages()
+    The checkpoint records the files of each increment.  One that was stopped midway is
+    given again, with the same files and number.
+    """
+    (file_stream(spark, landing_dir, BRONZE_SCHEMA, fmt, **options)
+     .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def balances_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -282,67 +281,32 @@ def balances_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
         chain.process(batch, batch_id)
         ran.append(batch_id)
 
-    query = (spark.readStream.format(source_format).schema(BRONZE_SCHEMA)
-             .options(**source_options)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
-             .load(landing_dir)
-             .writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", chain.path("_progress/landing"))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    if ran or not chain.exists("user_balances"):
-        if chain.exists("transactions_clean"):
-            chain.recompute_gold()
+    each_increment(spark, landing_dir, chain.path("_progress/landing"), each_batch, source_format,
+                   max_files_per_trigger=max_files_per_trigger, **source_options)
+    # A run may have stopped after its clean rows were stored and before Gold was.
+    if ran or chain.gold_is_behind():
+        chain.recompute_gold()
     chain.register()
     if not chain.exists("user_balances"):
         return spark.createDataFrame([], GOLD_SCHEMA)
     return chain.gold()
 
 
-def slice_bounds(landed: DataFrame, slices: int):
-    """``slices`` equal time slices of ``ingested_at``: a list of cut instants."""
-    row = landed.agg(F.min(quality.arrival_instant()).alias("lo"),
-                     F.max(quality.arrival_instant()).alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return []
-    lo, hi = row["lo"], row["hi"]
-    step = (hi - lo) / slices
-    return [lo + step * i for i in range(1, slices)]
+def balance_upsert_incremental(spark: SparkSession, landing_dir: str, work_dir: str, gold_parts: int = 64,
+                               max_files_per_trigger: int = 100, **source_options) -> DataFrame:
+    """Keep Gold current by merging only customers touched by newly landed files.
 
-
-def balance_upsert_incremental(spark: SparkSession, landed: DataFrame, work_dir: str,
-                               cuts=None, slices: int = 10, gold_parts: int = 64) -> DataFrame:
-    """Keep Gold current by merging only customers touched by each increment.
-
-    ``landed`` is split by ``ingested_at`` at the ``cuts`` instants (default:
-    ``slices`` equal time slices) and the increments are processed in order.
-    Progress is stored, so a restarted run skips applied increments and
-    finishes a half-applied one without counting anything twice.  ``gold_parts``
+    A checkpointed stream takes the new files in increments.  An increment that was
+    stopped midway runs again under its number and counts nothing twice.  ``gold_parts``
     is the number of Gold hash partitions, fixed at the first run.
     """
     chain = TableChain(spark, work_dir, gold_parts=gold_parts)
-    if cuts is None:
-        cuts = slice_bounds(landed, slices)
-    arrival = quality.arrival_instant()
-    bounds = [None, *cuts, None]
-    for i in range(len(bounds) - 1):
-        if chain.applied(i):
-            continue
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (arrival >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (arrival < F.lit(hi))
-        else:
-            # The last increment also takes rows whose landing time is unreadable.
-            cond = cond | arrival.isNull()
-        if not chain._staged_done(i):
-            new_clean = chain.process(landed.filter(cond), i, outputs=("transactions_clean",))
-        else:
-            new_clean = chain.read("transactions_clean").filter(F.col(BATCH) == i)
-        chain.upsert_gold(new_clean, i)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        chain.upsert_gold(chain.process(batch, batch_id, outputs=("transactions_clean",)), batch_id)
+
+    each_increment(spark, landing_dir, chain.path("_progress/landing"), merge,
+                   max_files_per_trigger=max_files_per_trigger, **source_options)
     if not chain.exists("user_balances"):
         return spark.createDataFrame([], GOLD_SCHEMA)
     return chain.gold()

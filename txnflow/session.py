@@ -42,15 +42,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the session's ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor and the
-    driver can reach; it is never a machine-local temporary folder.
+    driver can reach.  Where it is unset, a folder of the SQL warehouse, which is
+    shared too, takes its place.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(or pass an explicit work_dir to the job)")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return root
 
 

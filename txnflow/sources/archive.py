@@ -1,7 +1,7 @@
 """The reject archive: one JSON record per rejected event, in UTC date folders.
 
-A record is ``{"raw_event": {...}, "error_reason": "...", "failed_at": "..."}``.
-The writer stores records as JSON lines partitioned by ``year``, ``month`` and
+A record is ``{"raw_event": ..., "error_reason": "...", "failed_at": "..."}``.
+The writer keeps the event as the text that was sent, and stores records as JSON lines partitioned by ``year``, ``month`` and
 ``day``; many records share a file and no record ever replaces another, even
 when two records would get the same object key.  The readers turn stored
 records back into typed columns and read only the date folders in range.
@@ -26,15 +26,11 @@ _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 def archive_documents(records: DataFrame) -> DataFrame:
     """Archive records in their stored form, one JSON document each.
 
-    ``raw_event`` is stored as a nested JSON object when it parses as one, and
-    kept as text otherwise, so an unreadable event is archived verbatim.
+    ``raw_event`` is the text of the event exactly as it was sent, readable or not.
     ``failed_at`` is ISO 8601 UTC text.
     """
-    nested = F.try_parse_json(F.col("raw_event"))
     return records.select(
-        F.when(nested.isNotNull(), nested).alias("raw_event_json"),
-        F.when(nested.isNull(), F.col("raw_event")).alias("raw_event_text"),
-        "error_reason",
+        "raw_event", "error_reason",
         utc_text(F.col("failed_at")).alias("failed_at"),
         "archive_key", *ARCHIVE_PARTITIONS)
 
@@ -55,7 +51,7 @@ def _day_bounds(from_day, to_day):
 def read_archive_folder(spark: SparkSession, root: str, from_day=None, to_day=None) -> DataFrame:
     """Read records written by ``write_archive``, pruning date folders out of range."""
     df = spark.read.schema(
-        "raw_event_json STRING, raw_event_text STRING, error_reason STRING, failed_at STRING, "
+        "raw_event STRING, error_reason STRING, failed_at STRING, "
         "archive_key STRING, year INT, month INT, day INT").json(root)
     lo, hi = _day_bounds(from_day, to_day)
     key = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
@@ -63,8 +59,7 @@ def read_archive_folder(spark: SparkSession, root: str, from_day=None, to_day=No
         df = df.filter(key >= lo.year * 10000 + lo.month * 100 + lo.day)
     if hi is not None:
         df = df.filter(key <= hi.year * 10000 + hi.month * 100 + hi.day)
-    return df.select(F.coalesce("raw_event_json", "raw_event_text").alias("raw_event"),
-                     "error_reason", parse_instant(F.col("failed_at")).alias("failed_at"),
+    return df.select("raw_event", "error_reason", parse_instant(F.col("failed_at")).alias("failed_at"),
                      "archive_key", *ARCHIVE_PARTITIONS)
 
 
@@ -78,8 +73,13 @@ def _with_event(df: DataFrame) -> DataFrame:
     """Parse ``body`` once into ``_b`` and its ``raw_event`` once into ``_ev``."""
     b = (df.withColumn("_b", F.from_json(F.col("body"), _BODY_SCHEMA, _OPTS))
          .withColumn("_body_ok", F.col("_b").isNotNull() & F.col("_b._corrupt").isNull()))
-    ev = with_decoded(b, F.encode(F.when(F.col("_body_ok"), F.col("_b.raw_event")), "UTF-8"), "_ev")
-    return ev.withColumn("_ev_ok", F.col("_body_ok") & F.col("_ev.readable"))
+    # The parsed text no longer shows whether the event was an object or a string holding one.
+    event = F.when(F.col("_body_ok") & F.col("body").rlike(r'"raw_event"\s*:\s*\{'), F.col("_b.raw_event"))
+    ev = with_decoded(b, F.encode(event, "UTF-8"), "_ev")
+    # Unlike on the topic, an amount sent as the text "NaN" is no number here.
+    amount = F.when(~event.rlike(r'"amount"\s*:\s*"'), F.col("_ev.amount"))
+    return (ev.withColumn("_ev", F.col("_ev").withField("amount", amount))
+            .withColumn("_ev_ok", F.col("_body_ok") & F.col("_ev.readable")))
 
 
 def reject_archive_read(objects: DataFrame, from_day=None, to_day=None) -> DataFrame:

@@ -33,6 +33,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+#: Oldest files, before the newest one seen, that streams still read: a century, so
+#: that backfills and copies that keep their file times are never skipped.
+MAX_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                max_files_per_trigger: int = 100, max_file_age: str = MAX_FILE_AGE,
+                **options) -> DataFrame:
+    """New files of a folder as a stream with a declared schema and a cap per micro-batch."""
+    return (spark.readStream.format(fmt).schema(schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", max_file_age).options(**options).load(path))
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

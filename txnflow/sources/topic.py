@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from ..schemas import EVENT_FIELDS, TEXT_EVENT_FIELDS
 
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                 "allowSingleQuotes": "false"}
 
 # Every field read as text: only a body that is not a JSON object is corrupt.
-_TEXT_SCHEMA = ", ".join(
-    [f"`{f}` STRING" for f in EVENT_FIELDS] + [f"`{_CORRUPT}` STRING"])
+_TEXT_SCHEMA = ", ".join(f"`{f}`: STRING" for f in EVENT_FIELDS)
 # The event schema used for decoding: text fields, and the amount as a variant
 # so that its JSON type (number, string, boolean, null) is known after one parse.
 _EVENT_SCHEMA = ", ".join(
-    [f"`{f}` {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS]
-    + [f"`{_CORRUPT}` STRING"])
+    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS)
+_END = "end_of_message"
 # Variant types that hold a JSON number.
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
@@ -45,6 +45,17 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _parsed_object(text: Column, fields: str) -> Column:
+    """The JSON object that is the whole of ``text``, or null.
+
+    The reader stops after the first value it finds.  With the text wrapped in an outer
+    object, anything after the event's own closing brace keeps the end mark from being read.
+    """
+    wrapped = F.concat(F.lit('{"event":'), text, F.lit(f',"{_END}":true}}'))
+    read = F.from_json(wrapped, f"event STRUCT<{fields}>, {_END} BOOLEAN, {_CORRUPT} STRING", _JSON_OPTIONS)
+    return F.when(read[_CORRUPT].isNull() & read[_END], read["event"])
+
+
 def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
     """Add struct ``out``: the eleven event fields plus ``readable`` and ``corrupt``.
 
@@ -54,11 +65,10 @@ def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
     staged = (df.withColumn("_body", value)
               .withColumn("_text", body_text(F.col("_body")))
               .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-              .withColumn("_parsed", F.from_json(F.col("_text"), _EVENT_SCHEMA, _JSON_OPTIONS)))
+              .withColumn("_parsed", _parsed_object(F.col("_text"), _EVENT_SCHEMA)))
     parsed = F.col("_parsed")
     readable = F.coalesce(
-        F.col("_body").isNotNull() & F.col("_utf8") & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull(), F.lit(False))
+        F.col("_body").isNotNull() & F.col("_utf8") & parsed.isNotNull(), F.lit(False))
     staged = (staged.withColumn("_readable", readable)
               .withColumn("_amount", F.when(F.col("_readable"), parsed["amount"])))
     raw_amount = F.col("_amount")
@@ -86,9 +96,8 @@ def body_problem(value: Column) -> Column:
     token ``NaN`` counts as a number).
     """
     text = body_text(value)
-    as_text = F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS)
-    is_object = as_text.isNotNull() & as_text[_CORRUPT].isNull()
-    valid_json = (F.try_parse_json(text).isNotNull()
+    is_object = _parsed_object(text, _TEXT_SCHEMA).isNotNull()
+    valid_json = (F.try_parse_json(text).isNotNull() & ~F.ltrim(text).startswith("{")
                   | F.trim(text).isin(*_NUMBER_TOKENS))
     return (F.when(value.isNull(), F.lit("null_body"))
             .when(~F.is_valid_utf8(text), F.lit("not_utf8"))

@@ -33,7 +33,7 @@ from ..schemas import (ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA,
                        DLQ_SCHEMA, GOLD_SCHEMA, WIRE_SCHEMA)
 from ..session import configure
 from ..sources.archive import ARCHIVE_PARTITIONS, archive_documents
-from ..sources.tables import path_exists, register_table
+from ..sources.tables import file_stream, path_exists, register_table
 
 EVENT_DAY = "event_day"
 BATCH = "batch_id"
@@ -50,9 +50,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     table absorbs them).  ``maxFilesPerTrigger`` caps each micro-batch.
     """
     configure(spark)
-    return (spark.readStream.format(fmt).schema(BRONZE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .options(**options).load(landing_dir))
+    return file_stream(spark, landing_dir, BRONZE_SCHEMA, fmt, max_files_per_trigger, **options)
 
 
 def kafka_as_wire(df: DataFrame) -> DataFrame:
@@ -81,8 +79,7 @@ def topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                .option("startingOffsets", starting)
                .option("maxOffsetsPerTrigger", max_per_trigger).options(**options).load())
         return kafka_as_wire(raw)
-    return (spark.readStream.format(fmt).schema(WIRE_SCHEMA)
-            .option("maxFilesPerTrigger", max_per_trigger or 100).options(**options).load(source))
+    return file_stream(spark, source, WIRE_SCHEMA, fmt, max_per_trigger or 100, **options)
 
 
 # Transformations ---------------------------------------------------------------
@@ -139,10 +136,8 @@ def run_each_batch(df: DataFrame, fn, checkpoint: str, output_mode: str = "appen
 class StreamTables:
     """The streaming Silver and Gold tables stored under ``work_dir``."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, now=None,
-                 broadcast_keys_limit: int = 1_000_000):
+    def __init__(self, spark: SparkSession, work_dir: str, now=None):
         self.spark, self.work_dir, self.now = spark, work_dir, now
-        self.broadcast_keys_limit = broadcast_keys_limit
         self.chain = TableChain(spark, work_dir, now=now, clean_partitions=(BATCH, EVENT_DAY))
         configure(spark)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -218,14 +213,27 @@ class StreamTables:
 
     def clean_table_stream(self) -> DataFrame:
         schema = self.chain.schema_of("transactions_clean")
-        return (self.spark.readStream.schema(schema)
-                .option("maxFilesPerTrigger", 1000).parquet(self.path("transactions_clean")))
+        return file_stream(self.spark, self.path("transactions_clean"), schema, max_files_per_trigger=1000)
 
     def run_alerts(self, threshold: float = alert_ops.THRESHOLD) -> None:
         if not path_exists(self.spark, self.path("transactions_clean")):
             return
-        alerts = alert_ops.fraud_alerts(self.clean_table_stream(), threshold, self.now)
-        run_file_sink(alerts, self.path("fraud_alerts"), self.checkpoint("fraud_alerts"))
+
+        def each(batch: DataFrame, stream_batch: int) -> None:
+            """Write the alerts of every clean increment in new files, replacing earlier ones.
+
+            A clean increment that ran again has new file names; its alerts are not doubled.
+            """
+            stored = self.read("transactions_clean")
+            for (increment,) in batch.select(BATCH).distinct().collect():
+                if increment is None:  # a clean table kept by the state store has no increments
+                    rows, increment = batch, -1 - stream_batch
+                else:
+                    rows = stored.filter(F.col(BATCH) == increment)
+                self.chain._write_batch(alert_ops.fraud_alerts(rows, threshold, self.now)
+                                        .select(*ALERT_SCHEMA.fieldNames()), "fraud_alerts", increment)
+
+        run_each_batch(self.clean_table_stream(), each, self.checkpoint("fraud_alerts"))
 
     def run_silver(self, landing_dir: str, **source) -> None:
         self.run_dlq(landing_dir, **source)
@@ -235,6 +243,11 @@ class StreamTables:
     def clean(self) -> DataFrame:
         return self.read("transactions_clean").select(*CLEAN_COLUMNS)
 
+    def alerts(self) -> DataFrame:
+        if not path_exists(self.spark, self.path("fraud_alerts")):
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
+        return self.read("fraud_alerts").select(*ALERT_SCHEMA.fieldNames())
+
     def dlq(self) -> DataFrame:
         return self.read("dlq_transactions").select(*DLQ_COLUMNS)
 
@@ -321,13 +334,11 @@ class StreamTables:
             if not days:
                 affected.unpersist()
                 return
-            small = region.count() <= self.broadcast_keys_limit
             stored = (self.read("transactions_clean")
                       .filter(F.col(EVENT_DAY).isin([r.d for r in days]))
                       .select("transaction_id", "user_id", "amount", "event_timestamp")
                       .withColumn("_bucket", bucket_of(F.unix_micros("event_timestamp"))))
-            rows = stored.join(F.broadcast(region) if small else region,
-                               [*keys, "_bucket"], "left_semi").drop("_bucket")
+            rows = stored.join(region, [*keys, "_bucket"], "left_semi").drop("_bucket")
             counted = trailing_count(rows, keys, "event_timestamp", horizon_s, "window_count",
                                      bucket_seconds)
             hits = (counted.filter(F.col("window_count") >= limit)
@@ -387,7 +398,7 @@ def ingest_topic(spark: SparkSession, messages: DataFrame, landing_dir: str,
     """
     if landing_table:
         register_table(spark, landing_table, landing_dir, BRONZE_SCHEMA,
-                       "Bronze: every delivered event, as received", "bronze")
+                       "One row per message of the topic, valid or not, in the fields that it came with", "bronze")
     run_file_sink(ingest_ops.landed_rows(messages, now), landing_dir,
                   os.path.join(checkpoint_dir, "landing"))
     out = archive_documents(ingest_ops.reject_records(messages, now))
