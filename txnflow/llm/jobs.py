@@ -11,6 +11,7 @@ from txnflow.llm.benchmarks import with_benchmark_hits
 from txnflow.llm.lines import cleaned_texts
 from txnflow.llm.packing import packed_documents
 from txnflow.llm.quality import learn_quality, quality_verdicts
+from txnflow.llm.repeats import without_repeats
 from txnflow.llm.secrets import learn_from_documents, secret_spans
 from txnflow.llm.simhash import near_duplicates
 from txnflow.llm.tables import read_table
@@ -47,6 +48,11 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
+    return without_repeats(read_table(spark, sf_dir, "documents"))
+
+
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from four fifths of the labels; the others stay held out."""
     docs = read_table(spark, sf_dir, "documents")
