@@ -30,7 +30,9 @@ BLOCK_BYTES = 8 << 20
 #: Text whose anchors are compared in one task.
 BIN_BYTES = 64 << 20
 #: Passages sorted together; those of one anchor always are.
-SORT_PASSAGES = 4_000
+SORT_PASSAGES = 2_000
+#: A byte that UTF-8 never has, between passages.
+STOP = b"\xff"
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
@@ -65,46 +67,49 @@ def passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def first_windows(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
     """Earliest start of an equal window, for every window of distinct passages that begin at ``starts``.
 
-    The windows are listed passage by passage.  A row stands for a suffix: ``owner`` and
-    ``length`` say of which passage and how long, ``common`` how many bytes it shares with
-    the row above (up to 100).  Empty suffixes come first, then suffixes by their first symbol
-    and, for each symbol, in the order of what follows it.
+    The windows are listed passage by passage.  A row stands for a suffix: ``at`` is where it
+    begins in the joined passages, ``common`` how many bytes it shares with the row above (up
+    to 100).  Empty suffixes come first, then suffixes by their first symbol and, for each
+    symbol, in the order of what follows it.
     """
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes)
-    symbols, n = np.frombuffer(b"".join(texts), np.uint8), len(texts)
-    owner, length, common = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), np.zeros(n, np.int32)
-    for column in range(1, int(sizes.max()) + 1):
-        # The transform: each row's preceding symbol.  A whole passage has none.
-        rows = np.flatnonzero(length < sizes[owner]).astype(np.int32)
-        before = symbols[ends[owner[rows]] - length[rows] - 1]
-        order = np.argsort(before, kind="stable")
-        rows, before = rows[order], before[order]
-        new = length[rows] == column - 1
-        shared = np.zeros(n + len(rows), np.int32)
-        shared[n:][~new] = common[n:]
+    sizes, n = np.array([len(t) for t in texts]), len(texts)
+    symbols = np.frombuffer(STOP + STOP.join(texts) + STOP, np.uint8)
+    ends = np.cumsum(sizes + 1)
+    at, new, common = ends.astype(np.int32), np.ones(n, bool), np.zeros(n, np.uint8)
+    for _ in range(int(sizes.max())):
+        # The transform: each row's preceding symbol, in front of which a passage stops.
+        before = symbols[at - 1]
+        rows = np.argsort(before, kind="stable")
+        rows = rows[: len(rows) - np.count_nonzero(before == STOP[0])]
+        new = new[rows]
+        shared = np.zeros(n + len(rows), np.uint8)
+        shared[n + np.flatnonzero(~new)] = common[n:]
         # Only new suffixes and those right below one have another neighbour than before.
-        changed = np.flatnonzero(new | np.r_[False, new[:-1]])
+        fresh = np.flatnonzero(new)
+        changed = np.concatenate([fresh, fresh + 1])
+        changed = changed[(changed > 0) & (changed < len(rows))]
+        above, own = rows[changed - 1], rows[changed]
+        alike = before[above] == before[own]
         shared[n + changed] = 0
-        changed = changed[changed > 0]
-        changed = changed[before[changed] == before[changed - 1]]
-        changed = changed[np.argsort(rows[changed - 1], kind="stable")]
-        if len(changed):
-            spans = np.column_stack([rows[changed - 1] + 1, rows[changed] + 1]).ravel()
-            least = np.minimum.reduceat(np.append(common, 0), spans)[::2]
-            shared[n + changed] = np.minimum(least + 1, WINDOW)
-        owner = np.concatenate([np.arange(n, dtype=np.int32), owner[rows]])
-        length = np.concatenate([np.zeros(n, np.int32), length[rows] + 1])
+        shared[n] = 0
+        above, own, changed = above[alike], own[alike], changed[alike]
+        order = np.argsort(above)
+        if len(order):
+            spans = np.column_stack([above[order] + 1, own[order] + 1]).ravel()
+            least = np.minimum.reduceat(np.append(common, np.uint8(0)), spans)[::2]
+            shared[n + changed[order]] = np.minimum(least, WINDOW - 1) + 1
+        at = np.concatenate([ends.astype(np.int32), at[rows] - 1])
+        new = np.concatenate([np.zeros(n, bool), new])
         common = shared
     # Suffixes that begin with equal windows are neighbours.
-    full = length >= WINDOW
-    group = np.cumsum(common < WINDOW)[full]
-    offset = sizes[owner[full]] - length[full]
-    place = starts[owner[full]] + offset
-    earliest = np.minimum.reduceat(place, np.flatnonzero(np.diff(group, prepend=-1)))
+    owner = np.searchsorted(ends, at)
+    full = ends[owner] - at >= WINDOW
+    owner, group = owner[full], np.cumsum(common < WINDOW)[full]
+    offset = at[full] - (ends - sizes)[owner]
+    earliest = np.minimum.reduceat(starts[owner] + offset, np.flatnonzero(np.diff(group, prepend=-1)))
     n_windows = sizes - WINDOW + 1
     out = np.empty(n_windows.sum(), np.int64)
-    out[(np.cumsum(n_windows) - n_windows)[owner[full]] + offset] = earliest[np.unique(group, return_inverse=True)[1]]
+    out[(np.cumsum(n_windows) - n_windows)[owner] + offset] = earliest[np.cumsum(np.diff(group, prepend=group[0]) > 0)]
     return out
 
 
