@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from txnflow.operators import balances
 from txnflow.plans import jobs
 
 from .conftest import data_dir, plan_text
@@ -32,7 +33,7 @@ def test_no_python_evaluation(spark, name):
 
 
 def test_first_arrival_reduced_before_shuffle(spark):
-    plan = plan_text(jobs.transactions_clean(spark, _root()))
+    plan = plan_text(jobs.clean(spark, _root()))
     assert any(line.startswith("Arguments") and "row_number(), 1, Partial" in line
                for line in plan.splitlines())
     # The partial limit sits below (before) the exchange in the tree.
@@ -43,7 +44,7 @@ def test_first_arrival_reduced_before_shuffle(spark):
 
 
 def test_gold_scan_is_pruned(spark):
-    plan = plan_text(jobs.user_balances(spark, _root()))
+    plan = plan_text(balances.user_balances(jobs.clean(spark, _root())))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     for unused in ("description", "channel", "currency"):
         assert unused not in schema

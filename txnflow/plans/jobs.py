@@ -15,9 +15,10 @@ from ..operators import balances as B
 from ..operators import ingest as I
 from ..operators import quality as Q
 from ..operators import reports as R
-from ..session import configure
+from ..session import configure, new_work_dir
 from ..sources import archive as AR
 from ..sources import topic as T
+from ..sources import tables
 from ..sources.tables import read_table
 
 LANDING = "transactions_raw"
@@ -47,7 +48,7 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
 # Silver tables -------------------------------------------------------------
 
 def dlq_transactions(spark, root):
-    return Q.dlq_transactions(landed(spark, root))
+    return tables.saved(Q.dlq_transactions(landed(spark, root)), "dlq_transactions")
 
 
 def dlq_transactions_strict(spark, root):
@@ -55,7 +56,7 @@ def dlq_transactions_strict(spark, root):
 
 
 def transactions_clean(spark, root):
-    return Q.transactions_clean(landed(spark, root))
+    return tables.saved(Q.transactions_clean(landed(spark, root)), "transactions_clean")
 
 
 def transactions_clean_strict(spark, root):
@@ -73,7 +74,7 @@ def lost_corrections(spark, root):
 # Alerts ----------------------------------------------------------------------
 
 def fraud_alerts(spark, root):
-    return A.fraud_alerts(clean(spark, root))
+    return tables.saved(A.fraud_alerts(clean(spark, root)), "fraud_alerts")
 
 
 def large_amount_alerts(spark, root):
@@ -111,7 +112,7 @@ def alerts_by_reason(spark, root):
 # Gold ------------------------------------------------------------------------
 
 def user_balances(spark, root):
-    return B.user_balances(clean(spark, root))
+    return tables.saved(B.user_balances(clean(spark, root)), "user_balances")
 
 
 def user_balances_by_user(spark, root):
@@ -207,7 +208,11 @@ def wire_decode(spark, root):
 
 
 def wire_publish(spark, root):
-    return T.wire_publish(landed(spark, root))
+    """Publish every landed row as a message of a text topic and list the messages."""
+    topic = new_work_dir(spark, "published")
+    T.publish(landed(spark, root), topic)
+    return spark.read.text(topic)
+
 
 
 def wire_roundtrip(spark, root):

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import new_work_dir
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: a ``name.parquet`` file or folder."""
@@ -33,6 +35,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """The rows stored as a new table under the shared work folder, as read back from it."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 #: Oldest files, before the newest one seen, that streams still read: a century, so
 #: that backfills and copies that keep their file times are never skipped.
 MAX_FILE_AGE = "36500d"
