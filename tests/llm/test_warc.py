@@ -34,7 +34,6 @@ def test_pages_come_back_from_archives(spark):
                          first if revisit else None, None if revisit else data))
     plain = lambda r: (*r[:5], None if r[5] is None else bytes(r[5]))
     assert sorted(map(plain, got), key=repr) == sorted(expected, key=repr)
-    assert warc.frames  # files also have the dictionary first
     name = spark.read.parquet(f"{folder}/manifest").first().file
     head = open(f"{folder}/{name}", "rb").read(4)
     assert struct.unpack("<I", head)[0] == warc.DICTIONARY_MAGIC

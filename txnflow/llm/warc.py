@@ -39,8 +39,9 @@ def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages, chosen by a hash of their id; empty if they are too few."""
     import zstandard
 
-    rows = (pages.select(F.substring("html", 1, SAMPLE_CHARS).alias("html"), F.xxhash64("page_id").alias("rank"))
-            .dropna().orderBy("rank", "html").limit(SAMPLE_PAGES).collect())
+    chosen = pages.select("page_id").dropna().distinct().orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    rows = (pages.select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html")).join(F.broadcast(chosen), "page_id")
+            .dropna().dropDuplicates(["page_id"]).orderBy("page_id").collect())
     samples = [r.html.encode("utf-8", "replace") for r in rows if r.html]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes() if len(samples) >= 20 else b""
