@@ -8,11 +8,12 @@ import pathlib
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnflow.operators import balances, quality
 from txnflow.plans import chain
-from txnflow.schemas import BRONZE_COLUMNS
-from txnflow.streaming.jobs import StreamTables
+from txnflow.schemas import BRONZE_COLUMNS, WIRE_SCHEMA
+from txnflow.streaming.jobs import StreamTables, topic_to_balances
 
 # Steps of (id, event time); every row is a deposit of 10.00 by one user.
 STEPS = [
@@ -227,3 +228,34 @@ def test_late_event_completes_a_burst(spark, base):
     tables.run_clean(landing)
     got = {r.transaction_id: r.window_count for r in tables.run_high_frequency().collect()}
     assert got == {"b4": 6}
+
+
+def test_topic_to_balances_counts_each_event_once(spark, base):
+    """Made-up messages: the first copy of an id counts, however the deliveries are cut."""
+    body = '{"transaction_id": "%s", "user_id": "u", "type": "deposit", "amount": %s}'
+    steps = [[(1, "a", 5), (0, "a", 1), (2, "b", -1)], [(3, "b", 7), (4, "c", 2), (5, "a", 9)]]
+    for i, step in enumerate([*steps, []]):
+        rows = [(k, 0, "t", None, bytearray(body % (name, amount), "utf-8"), dt.datetime(2026, 3, 1, 0, k))
+                for k, name, amount in step]
+        if rows:
+            spark.createDataFrame(rows, WIRE_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(base, "topic"))
+        gold = topic_to_balances(spark, os.path.join(base, "topic"), os.path.join(base, "tables"))
+        assert [(r.balance, r.transaction_count) for r in gold.collect()] == [[(1.0, 1)], [(3.0, 2)], [(3.0, 2)]][i]
+    tables = chain.TableChain(spark, os.path.join(base, "tables"))
+    assert tables.read("dlq_transactions").count() == 1
+    assert spark.read.parquet(os.path.join(base, "tables", "transactions_raw")).count() == 6
+
+
+def test_replay_adds_each_repaired_id_once(spark, base):
+    landed = spark.createDataFrame([
+        ("a", "u", "x1", "deposit", 1.0), ("b", None, "x1", " Deposit ", 2.0), ("c", "u", "x1", "gift", 4.0),
+        ("d", None, "x2", "deposit", 8.0)], "transaction_id string, user_id string, account_number string, type string, amount double")
+    for c in set(BRONZE_COLUMNS) - set(landed.columns):
+        landed = landed.withColumn(c, F.lit(None).cast("string"))
+    tables = chain.TableChain(spark, os.path.join(base, "tables"))
+    tables.process(landed, 0)
+    assert [(r.transaction_id, r.user_id, r.type, r.error_reason) for r in tables.replay(landed).collect()] == [
+        ("b", "u", "deposit", "missing_user_id")]
+    assert tables.replay(landed).count() == 0
+    assert [(r.balance, r.transaction_count) for r in tables.gold().collect()] == [(3.0, 2)]
+    assert {r.transaction_id for r in tables.read("dlq_transactions").collect()} == {"b", "c", "d"}

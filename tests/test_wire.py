@@ -11,6 +11,8 @@ import os
 from pyspark.sql import functions as F
 
 from txnflow.operators import ingest
+from txnflow.schemas import BRONZE_COLUMNS
+from txnflow.session import configure
 from txnflow.sources import topic
 
 from .conftest import data_dir
@@ -227,3 +229,40 @@ def test_malformed_matches_python_on_odd_topic(spark):
     got = {(r.msg_partition, r.msg_offset): r.problem
            for r in topic.malformed_messages(msgs).collect()}
     assert got == want
+
+
+def test_infinite_amounts_survive_the_round_trip(spark):
+    columns = ", ".join(f"{c} {'double' if c == 'amount' else 'string'}" for c in BRONZE_COLUMNS)
+    row = dict.fromkeys(BRONZE_COLUMNS) | {"description": '"amount":"Infinity"'}
+    amounts = [math.inf, -math.inf, 1e300, None]
+    landed = spark.createDataFrame([tuple((row | {"amount": a}).values()) for a in amounts], columns)
+    back = topic.wire_roundtrip(landed).collect()
+    assert [r.amount for r in back] == amounts
+    assert {r.description for r in back} == {row["description"]}
+
+
+def test_schema_profile_counts_keys_by_type(spark):
+    configure(spark)
+    bodies = ['{"amount": 1, "extra": {"k": 1, "k": 2}}', '{"amount": "1", "ex\\u0074ra": [1]}', '{"amount": null, "user_id": "u"}',
+              '{"amount": NaN, "user_id": true}', '{"user_id": 1, "user_id": "u"}', "{}", "[1]", "{oops", None]
+    found = topic.topic_schema_profile(_messages(spark, bodies)).collect()
+    assert {(r.field, r.json_type): (r.messages, r.expected) for r in found if r.field != "user_id"} == {
+        ("amount", "number"): (2, True), ("amount", "string"): (1, False), ("amount", "null"): (1, False),
+        ("extra", "object"): (1, False), ("extra", "array"): (1, False)}
+    assert sum(r.messages for r in found if r.field == "user_id") == 3
+    assert {r.share for r in found if r.json_type == "array"} == {1 / 6}
+
+
+def test_fidelity_audit_puts_each_row_in_one_class(spark):
+    columns = ", ".join(f"{c} {'double' if c == 'amount' else 'string'}" for c in BRONZE_COLUMNS)
+    rows = [({"user_id": "u", "amount": 1.0}, '{"user_id": "u", "amount": 1}'),
+            ({"user_id": "v", "amount": math.nan}, '{"user_id": "u"}'),
+            ({"user_id": "", "amount": 2.0}, "{oops"),
+            ({"amount": math.nan}, '{"user_id": "", "amount": NaN}')]
+    landed = spark.createDataFrame(
+        [tuple((dict.fromkeys(BRONZE_COLUMNS) | values | {"raw_payload": body}).values()) for values, body in rows], columns)
+    found = {r.field: tuple(r)[1:] for r in topic.landing_fidelity_audit(landed).collect()}
+    assert len(found) == 11
+    assert found["user_id"] == (1, 0, 1, 1, 1)
+    assert found["amount"] == (2, 1, 1, 0, 0)
+    assert found["event_timestamp"] == (4, 0, 0, 0, 0)

@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import exact_sum
-from ..functions.times import run_time
+from ..functions.money import amount_parts, combine_parts, exact_sum
+from ..functions.times import MICROS_PER_SECOND, run_time
 from ..schemas import ALERT_COLUMNS
-from .sequence import trailing_count
+from .sequence import joined_runs, trailing_count
 
 THRESHOLD = 100_000.0
 LARGE = "large_withdrawal"
@@ -34,6 +34,7 @@ HIGH_FREQUENCY_LIMIT = 6
 HIGH_FREQUENCY_HORIZON_S = 2.0
 REPEATED_AMOUNT_LIMIT = 3
 REPEATED_AMOUNT_HORIZON_S = 60.0
+INCIDENT_GAP_S = 60.0
 
 
 def coded_reason(threshold: float = THRESHOLD) -> Column:
@@ -111,6 +112,12 @@ def repeated_amount_alerts(clean: DataFrame, limit: int = REPEATED_AMOUNT_LIMIT,
                     F.col("window_count").cast("long")))
 
 
+def with_burst_counts(clean: DataFrame) -> DataFrame:
+    """The columns that the rules read, with both burst counts as ``_hf`` and ``_ra``."""
+    slim = clean.select("transaction_id", "user_id", "amount", "type", "event_timestamp")
+    return with_repeated_amount_count(with_high_frequency_count(slim, out="_hf"), out="_ra")
+
+
 def fraud_rule_hits(clean: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every rule each clean transaction meets, one row per (transaction, rule).
 
@@ -118,9 +125,7 @@ def fraud_rule_hits(clean: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     threshold rules as columns, then the two burst counts as chained windows,
     and the hits are unpivoted with ``explode`` (no joins).
     """
-    slim = clean.select("transaction_id", "user_id", "amount", "type", "event_timestamp")
-    flagged = with_repeated_amount_count(
-        with_high_frequency_count(slim, out="_hf"), out="_ra")
+    flagged = with_burst_counts(clean)
     hits = F.array(
         F.struct(F.lit("coded").alias("rule"), coded_reason(threshold).alias("label")),
         F.struct(F.lit("documented").alias("rule"), documented_reason(threshold).alias("label")),
@@ -137,9 +142,7 @@ def fraud_rule_hits(clean: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
 def suspicious_users(clean: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Customers ranked for review by how many clean transactions each rule flags."""
-    slim = clean.select("transaction_id", "user_id", "amount", "type", "event_timestamp")
-    flagged = with_repeated_amount_count(
-        with_high_frequency_count(slim, out="_hf"), out="_ra")
+    flagged = with_burst_counts(clean)
     c = coded_reason(threshold).isNotNull()
     d = documented_reason(threshold).isNotNull()
     h = F.coalesce(F.col("_hf") >= HIGH_FREQUENCY_LIMIT, F.lit(False))
@@ -166,3 +169,35 @@ def alerts_by_reason(alerts: DataFrame) -> DataFrame:
     """Dashboard breakdown of alerts by category, with their total amount."""
     return alerts.groupBy("fraud_reason").agg(
         F.count(F.lit(1)).alias("rows"), exact_sum(F.col("amount")).alias("amount"))
+
+
+def fraud_incidents(clean: DataFrame, gap_seconds: float = INCIDENT_GAP_S,
+                    threshold: float = THRESHOLD) -> DataFrame:
+    """Bursts of a customer's transactions that a reviewer can open as one case.
+
+    Transactions at most ``gap_seconds`` apart belong together.  A burst is an incident
+    when one of its transactions is over the threshold or meets a burst rule; the coded rule
+    doesn't count, as it flags every withdrawal.  Rows without an event time take no part.
+    """
+    found = {"documented": documented_reason(threshold).isNotNull(),
+             "high_frequency": F.col("_hf") >= HIGH_FREQUENCY_LIMIT,
+             "repeated_amount": F.col("_ra") >= REPEATED_AMOUNT_LIMIT}
+    exact, huge = amount_parts(F.col("amount"))
+    one = F.lit(1).cast("long")
+    rows = (with_burst_counts(clean.where(F.col("event_timestamp").isNotNull()))
+            .select("user_id", F.struct("event_timestamp", "transaction_id").alias("first"),
+                    F.col("event_timestamp").alias("ended_at"), one.alias("transactions"),
+                    exact.alias("exact"), huge.alias("huge"), *[c.alias(rule) for rule, c in found.items()])
+            .withColumn("flagged", F.greatest(*found).cast("long")))
+    gap = int(round(gap_seconds * MICROS_PER_SECOND))
+    bursts = joined_runs(
+        rows, ["user_id"], "ended_at", "first",
+        lambda above: F.unix_micros("first.event_timestamp") - F.unix_micros(above("ended_at")) > gap,
+        {"first": F.min("first"), "ended_at": F.max("ended_at")}
+        | {c: F.sum(c) for c in ("transactions", "flagged", "exact", "huge")} | {rule: F.max(rule) for rule in found},
+        "burst")
+    return bursts.where("flagged > 0").select(
+        F.col("first.transaction_id").alias("first_transaction_id"), "user_id",
+        F.col("first.event_timestamp").alias("started_at"), "ended_at", "transactions", "flagged",
+        combine_parts(F.col("exact"), F.col("huge")).alias("amount"),
+        F.concat_ws(",", *[F.when(F.col(rule), rule) for rule in sorted(found)]).alias("rules"))

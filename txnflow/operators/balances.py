@@ -11,14 +11,16 @@ Spark combines map-side before the shuffle, and turned into doubles at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import amount_parts, combine_parts, exact_sum_parts
+from ..functions.money import amount_parts, combine_parts, exact_sum, exact_sum_parts
 from ..functions.times import utc_day
 from ..schemas import GOLD_KEY
-from .sequence import prefix_total
+from .sequence import joined_runs, prefix_total
 
 DEPOSIT = "deposit"
 DEBITS = ("withdrawal", "transfer")
@@ -147,6 +149,45 @@ def daily_user_movements(clean: DataFrame) -> DataFrame:
                     F.col("transactions").cast("long")))
 
 
+def daily_close_restatements(clean: DataFrame) -> DataFrame:
+    """Customer days whose net movement changed after the day was closed at UTC midnight.
+
+    ``clean`` has the landing instant of each row as ``ingested_at``.  A row is late when it
+    landed after the day of its event.  Rows without either time are left out.
+    """
+    day = utc_day(F.col("event_timestamp"))
+    late = utc_day(F.col("ingested_at")) > day
+    per_day = (clean.dropna(subset=["event_timestamp", "ingested_at"])
+               .groupBy("user_id", day.alias("day"))
+               .agg(exact_sum(F.when(~late, signed_amount())).alias("closed_net"),
+                    exact_sum(signed_amount()).alias("restated_net"),
+                    F.count_if(late).alias("late_rows"),
+                    F.max(F.when(late, F.col("ingested_at"))).alias("last_landed_at")))
+    return per_day.where("late_rows > 0")
+
+
+def customer_profile_history(clean: DataFrame) -> DataFrame:
+    """Each customer's successive names, banks and accounts, and when each was in force.
+
+    ``clean`` has the landing instant of each row as ``ingested_at``; rows follow each other
+    by it (unreadable ones last), then by id.  A profile that returns later is a new version.
+    """
+    profile = GOLD_KEY[1:]
+    arrival = F.struct(F.col("ingested_at").isNull().alias("untimed"), "ingested_at", "transaction_id")
+    rows = clean.select("user_id", *profile, "ingested_at", arrival.alias("arrival"),
+                        F.lit(1).cast("long").alias("transactions"))
+    versions = joined_runs(
+        rows, ["user_id"], "ingested_at", "arrival",
+        lambda above: reduce(or_, [~F.col(c).eqNullSafe(above(c)) for c in profile]),
+        {"arrival": F.min("arrival"), "transactions": F.sum("transactions")} | {c: F.min(c) for c in profile},
+        "version")
+    following = F.lead("arrival").over(Window.partitionBy("user_id").orderBy("version"))
+    return versions.withColumn("following", following).select(
+        "user_id", "version", *profile, F.col("arrival.ingested_at").alias("valid_from"),
+        F.col("following.ingested_at").alias("valid_to"), F.col("following").isNull().alias("is_current"),
+        "transactions")
+
+
 def currency_mix(clean: DataFrame) -> DataFrame:
     """Per customer and currency: clean rows and money in and out.
 

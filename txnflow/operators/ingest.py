@@ -6,6 +6,8 @@ rule only decides which messages are *also* archived as rejects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,15 @@ def ingest_rejects_by_reason(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def landed_rows(messages: DataFrame, now=None) -> DataFrame:
+def landed_rows(messages: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
     """One landing-table row per message, nothing dropped or merged.
 
     ``raw_payload`` is the original body text, so the landing table is an exact
     copy of what was received; ``ingested_at`` is the landing time as ISO 8601
-    UTC text.
+    UTC text.  ``keep`` names message columns to add.
     """
     d = decoded(messages)
-    cols = []
+    cols = list(keep)
     for c in BRONZE_COLUMNS:
         if c == "event_timestamp":
             cols.append(F.col("timestamp").alias(c))

@@ -21,6 +21,8 @@ Strict mode (``strict=True``)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +53,18 @@ def arrival_order() -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS])
 
 
-def first_arrivals(landed: DataFrame, key: str = "transaction_id") -> DataFrame:
+def first_arrivals(landed: DataFrame, key: str = "transaction_id",
+                   order: Sequence[str] = ()) -> DataFrame:
     """The first arrival of each ``key`` group, with ``_arrival`` added.
 
+    ``order`` names the columns that tell which row came first, where landing times don't.
+
     The window is partitioned by a 64-bit hash of the key and the key itself:
     the same groups, but the sort that groups them starts with a well spread
     number instead of ids that share their leading characters.
     """
-    w = Window.partitionBy(F.xxhash64(F.col(key)), key).orderBy(*arrival_order())
+    w = Window.partitionBy(F.xxhash64(F.col(key)), key).orderBy(
+        *(F.col(c).asc_nulls_last() for c in order) if order else arrival_order())
     return (landed.withColumn(ARRIVAL, arrival_instant())
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
@@ -109,6 +115,24 @@ def transactions_clean(landed: DataFrame, now=None, strict: bool = False) -> Dat
     return clean_with_arrival(landed, now, strict).drop("ingested_at")
 
 
+def replayable(landed: DataFrame, clean: DataFrame) -> DataFrame:
+    """Landed rows that can join the clean table now: one per id that it lacks.
+
+    Types lose their surrounding spaces and capitals.  A missing customer is taken from the
+    clean rows of the same account, where these name exactly one.  Of an id's rows that are
+    valid then, the first arrival is taken; ``error_reason`` tells what was wrong with it.
+    """
+    waiting = (landed.where(F.col("transaction_id").isNotNull())
+               .join(clean.select("transaction_id"), "transaction_id", "left_anti")
+               .withColumn("error_reason", rules.dlq_reason()))
+    owners = (clean.where("account_number is not null and user_id <> ''").groupBy("account_number")
+              .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("other"))
+              .where("user_id = other").drop("other"))
+    owned = waiting.where("user_id is null").drop("user_id").join(owners, "account_number")
+    repaired = waiting.where("user_id is not null").unionByName(owned)
+    return first_arrivals(repaired.withColumn("type", F.lower(F.trim("type"))).where(rules.passes_expectations()))
+
+
 def expectation_counts(landed: DataFrame) -> DataFrame:
     """Per named expectation, how many first-arrival rows it drops."""
     firsts = first_arrivals(landed)

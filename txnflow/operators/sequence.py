@@ -14,11 +14,13 @@ fixed time buckets, so that the work of one key spreads over many tasks:
   aggregated first (map-side combined), turned into per-bucket offsets with a
   window over the small bucket table, and added to a running sum inside each
   bucket.
+* ``joined_runs`` joins neighbouring rows into runs, first inside each bucket and
+  then across buckets, so that only a key's runs come together in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,3 +141,24 @@ def ordinal_in_group(df: DataFrame, keys: Sequence[str], time_col: str,
     return (base.join(offsets, on=[*keys, "_bucket"], how="inner")
             .withColumn(out, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
             .drop("_bucket", "_offset"))
+
+
+def joined_runs(df: DataFrame, keys: Sequence[str], time_col: str, order: str,
+                apart: Callable[[Callable[[str], Column]], Column], merged: Mapping[str, Column],
+                out: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Neighbouring rows of the same ``keys`` joined into runs, numbered from 1 in ``out``.
+
+    ``order`` names the column that rows are ordered by; it must not contradict ``time_col``.
+    ``apart`` gets a function that returns a column's value in the row above, and says
+    whether a row begins a new run.  ``merged`` gives the columns of a run from those of its
+    rows; it must fit rows and runs alike, and keep ``order``.
+    """
+    width = int(bucket_seconds * MICROS_PER_SECOND)
+    runs = df.withColumn("_bucket", F.floor(_micros(time_col) / F.lit(width)))
+    for by in ([*keys, "_bucket"], list(keys)):
+        w = Window.partitionBy(*by).orderBy(order)
+        begins = (F.row_number().over(w) == 1) | apart(lambda name, w=w: F.lag(name).over(w))
+        runs = (runs.withColumn("_begins", begins.cast("long"))
+                .withColumn(out, F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy(*by, out).agg(*[column.alias(name) for name, column in merged.items()]))
+    return runs

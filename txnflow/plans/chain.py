@@ -91,6 +91,7 @@ class TableChain:
             "transactions_clean": list(CLEAN_SCHEMA.fields),
             "fraud_alerts": list(ALERT_SCHEMA.fields),
             "seen_ids": [T.StructField("transaction_id", T.StringType(), True)],
+            "replayed": [*CLEAN_SCHEMA.fields, T.StructField("error_reason", T.StringType(), True)],
         }.get(name)
         if fields is None:
             return None
@@ -134,15 +135,24 @@ class TableChain:
         seen = seen.withColumnRenamed("transaction_id", "seen_id")
         return seen.join(ids, F.col("seen_id").eqNullSafe(F.col("transaction_id")), "left_semi").distinct()
 
+    def _write_clean(self, rows: DataFrame, batch_id: int) -> None:
+        if EVENT_DAY in self.clean_partitions:
+            rows = rows.withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
+        self._write_batch(rows, "transactions_clean", batch_id, self.clean_partitions)
+
     def process(self, landed: DataFrame, batch_id: int,
-                outputs=("dlq_transactions", "transactions_clean", "fraud_alerts")) -> DataFrame:
-        """Process one increment of landed rows; returns its new clean rows."""
-        landed = landed.select(*BRONZE_SCHEMA.fieldNames()).persist()
+                outputs=("dlq_transactions", "transactions_clean", "fraud_alerts"),
+                order: tuple = ()) -> DataFrame:
+        """Process one increment of landed rows; returns its new clean rows.
+
+        ``order`` names the columns that tell which row came first, where landing times don't.
+        """
+        landed = landed.select(*BRONZE_SCHEMA.fieldNames(), *order).persist()
         if "dlq_transactions" in outputs:
             self._write_batch(quality.dlq_transactions(landed, self.now), "dlq_transactions",
                               batch_id)
         # Rows without an id count as one id together, so that the metrics show them.
-        firsts = quality.first_arrivals(landed).persist()
+        firsts = quality.first_arrivals(landed, order=order).persist()
         claimed = self._claimed_before(firsts.select("transaction_id"), batch_id)
         fresh = firsts.join(claimed, F.col("transaction_id").eqNullSafe(F.col("seen_id")), "left_anti")
         # Expectation metrics are observed while the claims are written: no extra pass.
@@ -153,10 +163,7 @@ class TableChain:
         self._write_batch(observed.select("transaction_id"), "seen_ids", batch_id)
         self._write_metrics(observation.get, batch_id)
         kept = fresh.filter(rules.passes_expectations())
-        clean = kept.select(*quality.clean_columns(self.now))
-        if EVENT_DAY in self.clean_partitions:
-            clean = clean.withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
-        self._write_batch(clean, "transactions_clean", batch_id, self.clean_partitions)
+        self._write_clean(kept.select(*quality.clean_columns(self.now)), batch_id)
         new_clean = self.read("transactions_clean").filter(F.col(BATCH) == batch_id)
         if "fraud_alerts" in outputs:
             self._write_batch(alert_ops.fraud_alerts(new_clean, self.threshold, self.now)
@@ -165,6 +172,23 @@ class TableChain:
         landed.unpersist()
         return new_clean
 
+    def replay(self, landed: DataFrame) -> DataFrame:
+        """Add dead letters that can be repaired, and later valid copies, to the clean table and Gold.
+
+        ``landed`` holds the rows processed so far.  Returns the rows added, with what was
+        wrong with them.  Ids of the clean table are left alone, so another run adds nothing
+        twice, and one after a stop adds what was missing.  The dead-letter table keeps all its rows.
+        Replays are stored under negative batch numbers.
+        """
+        clean = self.read("transactions_clean")
+        number = min(clean.agg(F.min(BATCH)).first()[0] or 0, 0) - 1
+        rows = quality.replayable(landed, clean).select(*quality.clean_columns(self.now), "error_reason")
+        self._write_batch(rows, "replayed", number)
+        replayed = self.read("replayed").where(F.col(BATCH) == number).drop(BATCH)
+        self._write_clean(replayed.drop("error_reason"), number)
+        self.recompute_gold()
+        return replayed
+
     def _write_metrics(self, metrics: dict, batch_id: int) -> None:
         rows = [(name, int(metrics.get("checked", 0)), int(metrics.get(name, 0)))
                 for name in rules.EXPECTATIONS]
@@ -192,10 +216,11 @@ class TableChain:
         staged = self.path("user_balances_next")
         gold.write.mode("overwrite").parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path("user_balances"))
-        self._latest_clean_batch().write.mode("overwrite").parquet(self.path("gold_covers"))
+        self._clean_batches().write.mode("overwrite").parquet(self.path("gold_covers"))
 
-    def _latest_clean_batch(self) -> DataFrame:
-        return self.read("transactions_clean").agg(F.max(BATCH).alias(BATCH))
+    def _clean_batches(self) -> DataFrame:
+        """The latest increment and the latest replay in the clean table."""
+        return self.read("transactions_clean").agg(F.max(BATCH).alias(BATCH), F.min(BATCH).alias("replay"))
 
     def gold_is_behind(self) -> bool:
         """Whether clean rows were written after the last recomputed Gold table."""
@@ -203,8 +228,8 @@ class TableChain:
             return False
         if not self.exists("gold_covers/_SUCCESS"):
             return True
-        covered = self.spark.read.schema(f"{BATCH} long").parquet(self.path("gold_covers"))
-        return covered.first() != self._latest_clean_batch().first()
+        covered = self.spark.read.schema(f"{BATCH} long, replay long").parquet(self.path("gold_covers"))
+        return covered.first() != self._clean_batches().first()
 
     def _gold_parts_in_use(self) -> int:
         """Gold's hash partition count: the one recorded at the first upsert.
@@ -251,15 +276,13 @@ class TableChain:
         delta.unpersist()
 
 
-def each_increment(spark: SparkSession, landing_dir: str, checkpoint: str, process, fmt: str = "parquet",
-                   **options) -> None:
-    """Call ``process(rows, batch_id)`` for the landing files that it has not seen yet.
+def each_increment(stream: DataFrame, checkpoint: str, process) -> None:
+    """Call ``process(rows, batch_id)`` for what the stream has not given yet.
 
-    The checkpoint records the files of each increment.  One that was stopped midway is
-    given again, with the same files and number.
+    The checkpoint records what each increment holds.  One that was stopped midway is
+    given again, with the same rows and number.
     """
-    (file_stream(spark, landing_dir, BRONZE_SCHEMA, fmt, **options)
-     .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -274,21 +297,28 @@ def balances_refresh(spark: SparkSession, landing_dir: str, work_dir: str,
     new files landed processes only those.  Gold is then recomputed from the
     clean table and replaced, as a full refresh of the Gold layer.
     """
-    chain = TableChain(spark, work_dir, database=database)
+    landing = file_stream(spark, landing_dir, BRONZE_SCHEMA, source_format, max_files_per_trigger, **source_options)
+    return refresh_tables(TableChain(spark, work_dir, database=database), landing)
+
+
+def refresh_tables(chain: TableChain, stream: DataFrame, landed=lambda rows: rows, order: tuple = ()) -> DataFrame:
+    """Process what is new in ``stream``, replace Gold if anything changed, and return it.
+
+    ``landed`` turns an increment into landed rows; ``order`` is as in ``TableChain.process``.
+    """
     ran = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        chain.process(batch, batch_id)
+        chain.process(landed(batch), batch_id, order=order)
         ran.append(batch_id)
 
-    each_increment(spark, landing_dir, chain.path("_progress/landing"), each_batch, source_format,
-                   max_files_per_trigger=max_files_per_trigger, **source_options)
+    each_increment(stream, chain.path("_progress/landing"), each_batch)
     # A run may have stopped after its clean rows were stored and before Gold was.
     if ran or chain.gold_is_behind():
         chain.recompute_gold()
     chain.register()
     if not chain.exists("user_balances"):
-        return spark.createDataFrame([], GOLD_SCHEMA)
+        return chain.spark.createDataFrame([], GOLD_SCHEMA)
     return chain.gold()
 
 
@@ -305,8 +335,8 @@ def balance_upsert_incremental(spark: SparkSession, landing_dir: str, work_dir:
     def merge(batch: DataFrame, batch_id: int) -> None:
         chain.upsert_gold(chain.process(batch, batch_id, outputs=("transactions_clean",)), batch_id)
 
-    each_increment(spark, landing_dir, chain.path("_progress/landing"), merge,
-                   max_files_per_trigger=max_files_per_trigger, **source_options)
+    landing = file_stream(spark, landing_dir, BRONZE_SCHEMA, "parquet", max_files_per_trigger, **source_options)
+    each_increment(landing, chain.path("_progress/landing"), merge)
     if not chain.exists("user_balances"):
         return spark.createDataFrame([], GOLD_SCHEMA)
     return chain.gold()

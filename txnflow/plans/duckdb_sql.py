@@ -369,6 +369,72 @@ per AS (SELECT user_id, currency, count(*) AS transactions,
         FROM clean GROUP BY user_id, currency)
 SELECT *, count(*) OVER (PARTITION BY user_id) AS currencies FROM per"""
 
+_SIGNED = f"CASE WHEN type = 'deposit' THEN {_D} ELSE -{_D} END"
+
+DAILY_CLOSE_RESTATEMENTS_SQL = f"""
+WITH {_CLEAN_CTES},
+dated AS (SELECT *, CAST(ev AT TIME ZONE 'UTC' AS DATE) AS day,
+            CAST(arr AT TIME ZONE 'UTC' AS DATE) > CAST(ev AT TIME ZONE 'UTC' AS DATE) AS late
+          FROM clean WHERE ev IS NOT NULL AND arr IS NOT NULL)
+SELECT user_id, day, CAST(coalesce(sum({_SIGNED}) FILTER (WHERE NOT late), 0) AS DOUBLE) AS closed_net,
+  CAST(sum({_SIGNED}) AS DOUBLE) AS restated_net, count(*) FILTER (WHERE late) AS late_rows,
+  max(arr) FILTER (WHERE late) AT TIME ZONE 'UTC' AS last_landed_at
+FROM dated GROUP BY user_id, day HAVING count(*) FILTER (WHERE late) > 0"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = f"""
+WITH {_CLEAN_CTES},
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND user_name IS NOT DISTINCT FROM lag(user_name) OVER w
+      AND bank IS NOT DISTINCT FROM lag(bank) OVER w
+      AND account_number IS NOT DISTINCT FROM lag(account_number) OVER w THEN 0 ELSE 1 END AS begins
+  FROM clean WINDOW w AS (PARTITION BY user_id ORDER BY arr ASC NULLS LAST, transaction_id)),
+numbered AS (
+  SELECT *, CAST(sum(begins) OVER (PARTITION BY user_id ORDER BY arr ASC NULLS LAST, transaction_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS version
+  FROM marked),
+periods AS (
+  SELECT user_id, version, user_name, bank, account_number, min(arr) AT TIME ZONE 'UTC' AS valid_from,
+         count(*) AS transactions
+  FROM numbered GROUP BY user_id, version, user_name, bank, account_number)
+SELECT user_id, version, user_name, bank, account_number, valid_from,
+  lead(valid_from) OVER w AS valid_to, lead(version) OVER w IS NULL AS is_current, transactions
+FROM periods WINDOW w AS (PARTITION BY user_id ORDER BY version)"""
+
+FRAUD_INCIDENTS_SQL = f"""
+WITH {_CLEAN_CTES}, {_BURSTS}, {_HITS},
+met AS (SELECT transaction_id, list(rule) AS rules FROM hits WHERE rule <> 'coded' GROUP BY 1),
+marked AS (
+  SELECT *, CASE WHEN ev - lag(ev) OVER (PARTITION BY user_id ORDER BY ev, transaction_id)
+      <= INTERVAL 60 SECONDS THEN 0 ELSE 1 END AS begins
+  FROM clean WHERE ev IS NOT NULL),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ev, transaction_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM marked)
+SELECT (array_agg(transaction_id ORDER BY ev, transaction_id))[1] AS first_transaction_id, user_id,
+  min(ev) AT TIME ZONE 'UTC' AS started_at, max(ev) AT TIME ZONE 'UTC' AS ended_at,
+  count(*) AS transactions, count(rules) AS flagged, CAST(sum({_D}) AS DOUBLE) AS amount,
+  array_to_string(list_sort(list_distinct(flatten(list(rules) FILTER (WHERE rules IS NOT NULL)))), ',') AS rules
+FROM numbered LEFT JOIN met USING (transaction_id)
+GROUP BY user_id, burst HAVING count(rules) > 0"""
+
+DLQ_REPLAY_SQL = f"""
+WITH {_CLEAN_CTES},
+waiting AS (SELECT *, {_DLQ_REASON} AS error_reason FROM raw
+            WHERE transaction_id IS NOT NULL AND transaction_id NOT IN (SELECT transaction_id FROM clean)),
+owners AS (SELECT account_number AS account, min(user_id) AS owner FROM clean
+           WHERE account_number IS NOT NULL AND user_id <> ''
+           GROUP BY 1 HAVING count(DISTINCT user_id) = 1),
+repaired AS (SELECT * REPLACE (coalesce(user_id, owner) AS user_id, lower(trim(type, ' ')) AS type)
+             FROM waiting LEFT JOIN owners ON account_number = account),
+fixed AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ARRIVAL_ORDER}) AS rn
+          FROM repaired
+          WHERE user_id IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+            AND type IN ('deposit', 'withdrawal', 'transfer'))
+SELECT transaction_id, user_id, user_name, account_number, bank, type, amount, currency,
+  ev AT TIME ZONE 'UTC' AS event_timestamp, channel, description, error_reason
+FROM fixed WHERE rn = 1"""
+
 # Job name -> statement.
 BY_JOB = {
     "user_balances": USER_BALANCES_SQL,
@@ -401,6 +467,10 @@ BY_JOB = {
     "fraud_rule_hits": FRAUD_RULE_HITS_SQL,
     "suspicious_users": SUSPICIOUS_USERS_SQL,
     "currency_mix": CURRENCY_MIX_SQL,
+    "daily_close_restatements": DAILY_CLOSE_RESTATEMENTS_SQL,
+    "customer_profile_history": CUSTOMER_PROFILE_HISTORY_SQL,
+    "fraud_incidents": FRAUD_INCIDENTS_SQL,
+    "dlq_replay": DLQ_REPLAY_SQL,
 }
 
 # Silver tables without their run-time column (failed_at, processed_at or

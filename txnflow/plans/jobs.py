@@ -20,6 +20,7 @@ from ..sources import archive as AR
 from ..sources import topic as T
 from ..sources import tables
 from ..sources.tables import read_table
+from .chain import TableChain
 
 LANDING = "transactions_raw"
 TOPIC = "wire_messages"
@@ -71,6 +72,14 @@ def lost_corrections(spark, root):
     return Q.lost_corrections(landed(spark, root))
 
 
+def dlq_replay(spark, root):
+    """Build the tables from all landed rows, then replay what was kept out of the clean one."""
+    rows = landed(spark, root)
+    chain = TableChain(spark, new_work_dir(spark, "replay"))
+    chain.process(rows, 0)
+    return chain.replay(rows).drop("processed_at")
+
+
 # Alerts ----------------------------------------------------------------------
 
 def fraud_alerts(spark, root):
@@ -97,6 +106,10 @@ def fraud_rule_hits(spark, root):
     return A.fraud_rule_hits(clean(spark, root))
 
 
+def fraud_incidents(spark, root):
+    return A.fraud_incidents(clean(spark, root))
+
+
 def suspicious_users(spark, root):
     return A.suspicious_users(clean(spark, root))
 
@@ -143,6 +156,14 @@ def daily_user_movements(spark, root):
     return B.daily_user_movements(clean(spark, root))
 
 
+def daily_close_restatements(spark, root):
+    return B.daily_close_restatements(Q.clean_with_arrival(landed(spark, root)))
+
+
+def customer_profile_history(spark, root):
+    return B.customer_profile_history(Q.clean_with_arrival(landed(spark, root)))
+
+
 # Reports ---------------------------------------------------------------------
 
 def duplicate_audit_clean(spark, root):
@@ -214,7 +235,6 @@ def wire_publish(spark, root):
     return spark.read.text(topic)
 
 
-
 def wire_roundtrip(spark, root):
     return T.wire_roundtrip(landed(spark, root))
 
@@ -223,6 +243,14 @@ def malformed_messages(spark, root):
     return T.malformed_messages(messages(spark, root))
 
 
+def topic_schema_profile(spark, root):
+    return T.topic_schema_profile(messages(spark, root))
+
+
+def landing_fidelity_audit(spark, root):
+    return T.landing_fidelity_audit(landed(spark, root))
+
+
 def topic_redeliveries(spark, root):
     return T.topic_redeliveries(messages(spark, root))
 

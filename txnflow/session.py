@@ -18,6 +18,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An object that repeats a key inside a message doesn't make the message unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Dedup state grows with the number of distinct ids; keep it off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -27,11 +27,11 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
                  "allowSingleQuotes": "false"}
 
 # Every field read as text: only a body that is not a JSON object is corrupt.
-_TEXT_SCHEMA = ", ".join(f"`{f}`: STRING" for f in EVENT_FIELDS)
+_TEXT_SCHEMA = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in EVENT_FIELDS) + ">"
 # The event schema used for decoding: text fields, and the amount as a variant
 # so that its JSON type (number, string, boolean, null) is known after one parse.
-_EVENT_SCHEMA = ", ".join(
-    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS)
+_EVENT_SCHEMA = "STRUCT<" + ", ".join(
+    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS) + ">"
 _END = "end_of_message"
 # Variant types that hold a JSON number.
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
@@ -45,14 +45,14 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _parsed_object(text: Column, fields: str) -> Column:
-    """The JSON object that is the whole of ``text``, or null.
+def _parsed_object(text: Column, kind: str) -> Column:
+    """The JSON object that is the whole of ``text``, read as type ``kind``, or null.
 
     The reader stops after the first value it finds.  With the text wrapped in an outer
     object, anything after the event's own closing brace keeps the end mark from being read.
     """
     wrapped = F.concat(F.lit('{"event":'), text, F.lit(f',"{_END}":true}}'))
-    read = F.from_json(wrapped, f"event STRUCT<{fields}>, {_END} BOOLEAN, {_CORRUPT} STRING", _JSON_OPTIONS)
+    read = F.from_json(wrapped, f"event {kind}, {_END} BOOLEAN, {_CORRUPT} STRING", _JSON_OPTIONS)
     return F.when(read[_CORRUPT].isNull() & read[_END], read["event"])
 
 
@@ -120,13 +120,17 @@ def wire_decode(messages: DataFrame) -> DataFrame:
 def encode_event(landed: DataFrame) -> Column:
     """JSON text of one wire event built from landing-table columns.
 
-    A key is present exactly when its column is not null.
+    A key is present exactly when its column is not null.  JSON has no infinite numbers, so
+    these are written as numbers too large for a double, which readers take as infinite.
     """
     parts = []
     for f in EVENT_FIELDS:
         src = "event_timestamp" if f == "timestamp" else f
         parts.append(F.col(src).alias(f))
-    return F.to_json(F.struct(*parts))
+    text = F.to_json(F.struct(*parts))
+    for sign in ("", "-"):
+        text = F.replace(text, F.lit(f'"amount":"{sign}Infinity"'), F.lit(f'"amount":{sign}1e999'))
+    return text
 
 
 def wire_publish(landed: DataFrame) -> DataFrame:
@@ -183,3 +187,52 @@ def topic_redeliveries(messages: DataFrame, bucket_seconds: int = 3600) -> DataF
                     F.col("_first.msg_partition").alias("first_partition"),
                     F.col("_first.msg_offset").alias("first_offset"),
                     "copy_number"))
+
+
+def topic_schema_profile(messages: DataFrame) -> DataFrame:
+    """The keys of readable messages with their JSON types: how often and since when they occur.
+
+    ``share`` is the part of the readable messages; ``expected`` tells whether the decoder
+    reads the key in that type.  Of a key that one object repeats, the last value counts.
+    """
+    text = body_text(F.col("value"))
+    readable = (messages.where(F.is_valid_utf8(text))
+                .select("broker_ts", _parsed_object(text, "MAP<STRING, VARIANT>").alias("event"))
+                .where(F.col("event").isNotNull()))
+    entries = F.transform(F.array_distinct(F.map_keys("event")), lambda key: F.struct(
+        key.alias("field"), F.element_at(F.filter(F.map_entries("event"), lambda e: e.key == key), -1).value.alias("value")))
+    found = readable.select("broker_ts", F.inline(entries))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(F.col("value").isNull() | F.is_variant_null("value"), "null")
+                 .when(kind.rlike(_NUMBER_TYPES), "number")
+                 .otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0))))
+    expected = F.col("field").isin(*EVENT_FIELDS) & (
+        F.col("json_type") == F.when(F.col("field") == "amount", "number").otherwise("string"))
+    total = readable.agg(F.count("*")).scalar()
+    return (found.groupBy("field", json_type.alias("json_type"))
+            .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen"))
+            .select("field", "json_type", "messages", (F.col("messages") / total).alias("share"),
+                    "first_seen", "last_seen", expected.alias("expected")))
+
+
+def landing_fidelity_audit(landed: DataFrame) -> DataFrame:
+    """Per field, how many landed rows hold what their stored payload says, and how others differ.
+
+    An amount that is absent from the payload may have landed as NaN, which is counted apart.
+    An unreadable payload has no fields.
+    """
+    rows = with_decoded(landed, F.col("raw_payload").cast("binary"), "sent")
+
+    def outcome(field: str) -> Column:
+        column, sent = F.col("event_timestamp" if field == "timestamp" else field), F.col(f"sent.{field}")
+        return (F.when(column.eqNullSafe(sent), "same")
+                .when(sent.isNull(), F.when(F.isnan(column), "nan_for_absent").otherwise("added")
+                      if field == "amount" else F.lit("added"))
+                .when(column.isNull(), "lost").otherwise("changed"))
+
+    classes = ("same", "nan_for_absent", "added", "lost", "changed")
+    counts = rows.select(*[outcome(f).alias(f) for f in EVENT_FIELDS]).agg(
+        *[F.struct(*[F.count_if(F.col(f) == c).alias(c) for c in classes]).alias(f) for f in EVENT_FIELDS])
+    named = [F.struct(F.lit("event_timestamp" if f == "timestamp" else f).alias("field"), F.col(f"{f}.*"))
+             for f in EVENT_FIELDS]
+    return counts.select(F.inline(F.array(*named)))

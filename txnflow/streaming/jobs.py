@@ -28,7 +28,7 @@ from ..operators import balances as balance_ops
 from ..operators import ingest as ingest_ops
 from ..operators import quality
 from ..operators.sequence import default_bucket_seconds, trailing_count
-from ..plans.chain import TableChain
+from ..plans.chain import TableChain, refresh_tables
 from ..schemas import (ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA, DLQ_COLUMNS,
                        DLQ_SCHEMA, GOLD_SCHEMA, WIRE_SCHEMA)
 from ..session import configure
@@ -404,3 +404,23 @@ def ingest_topic(spark: SparkSession, messages: DataFrame, landing_dir: str,
     out = archive_documents(ingest_ops.reject_records(messages, now))
     run_file_sink(out, archive_dir, os.path.join(checkpoint_dir, "archive"), fmt="json",
                   partition_by=ARCHIVE_PARTITIONS)
+
+
+#: What orders the messages of a topic.
+MESSAGE_ORDER = ("broker_ts", "msg_partition", "msg_offset")
+
+
+def topic_to_balances(spark: SparkSession, source: str, work_dir: str, fmt: str = "parquet",
+                      database: str | None = None, **options) -> DataFrame:
+    """Take new topic messages through all tables under ``work_dir``; return Gold.
+
+    Every message is landed and rejects are archived; then dead letters, clean rows and
+    alerts are appended and Gold is replaced.  An id counts once, by its first message in
+    the order of the topic.  Each step resumes after a stop, and a run without new messages
+    changes no table.
+    """
+    folder = lambda name: os.path.join(work_dir, name)
+    messages = topic_stream(spark, source, fmt, **options)
+    ingest_topic(spark, messages, folder("transactions_raw"), folder("reject_archive"), folder("_progress/ingest"))
+    return refresh_tables(TableChain(spark, work_dir, database=database), messages,
+                          lambda batch: ingest_ops.landed_rows(batch, keep=MESSAGE_ORDER), MESSAGE_ORDER)
