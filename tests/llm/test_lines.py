@@ -7,13 +7,19 @@ from txnflow.llm.tables import stored
 
 
 def plainly_cleaned(rows, min_sites):
-    sites = defaultdict(set)
-    for text, site in rows:
+    """The texts of ``rows(text, site)``, in order of their ids."""
+    sites, first = defaultdict(set), {}
+    for n, (text, site) in enumerate(rows):
         for line in (text or "").split("\n"):
             if len(line) >= 12:
                 sites[line.strip(" \t\r")].add(site)
-    return [text if text is None else "\n".join(
-        x for x in text.split("\n") if len(x) < 12 or len(sites[x.strip(" \t\r")]) < min_sites) for text, _ in rows]
+                first.setdefault(line.strip(" \t\r"), n)
+
+    def stays(n, line):
+        return len(line) < 12 or len(sites[line.strip(" \t\r")]) < min_sites or first[line.strip(" \t\r")] == n
+
+    return [text if text is None else "\n".join(x for x in text.split("\n") if stays(n, x))
+            for n, (text, _) in enumerate(rows)]
 
 
 def test_lines_on_many_sites_go(spark):
@@ -25,15 +31,25 @@ def test_lines_on_many_sites_go(spark):
     rows += [(shared[2], "site0")] * 30 + [(shared[12], None), (shared[40], "a")]
     texts, sites = zip(*rows)
     docs = documents(spark, list(texts), sources=list(sites))
-    docs = stored(with_clashing_columns(docs, "line", "site", "common", "found", "found_id", "doc"), "documents")
+    docs = stored(with_clashing_columns(docs, "line", "site", "common", "found", "found_id", "doc", "version", "first"), "documents")
     cleaned = lines.without_boilerplate(docs)
     assert cleaned.columns == docs.columns
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == plainly_cleaned(rows, lines.MIN_SITES)
     assert "Python" not in plan_text(cleaned) and "Arrow" not in plan_text(cleaned)
 
 
+def test_a_text_copied_to_many_sites_stays_whole_once(spark):
+    text = "\n".join(prose(n, 8) for n in range(20))
+    docs = documents(spark, [text] * 15, list(range(15, 0, -1)), [f"s{i}" for i in range(15)])
+    cleaned = {r.doc_id: r.text for r in lines.without_boilerplate(docs).collect()}
+    assert cleaned == {1: text} | {n: "" for n in range(2, 16)}
+
+
 def test_repeated_missing_ids_and_empty_table(spark):
     common = "the same line everywhere"
-    docs = documents(spark, [common + "\nown"] * 12, [None, None, *[5] * 10], [f"s{i}" for i in range(12)])
-    assert [r.text for r in lines.without_boilerplate(docs).collect()] == ["own"] * 12
+    for ids in ([None, None, *[5] * 10], [None] * 12):
+        docs = documents(spark, [common + "\nown"] * 12, ids, [f"s{i}" for i in range(12)])
+        rows = lines.without_boilerplate(docs).collect()
+        assert sorted(r.text for r in rows) == ["own"] * 11 + [common + "\nown"]
+        assert [r.doc_id for r in rows if r.text != "own"] == [ids[-1]]
     assert lines.cleaned_texts(documents(spark, [])).count() == 0

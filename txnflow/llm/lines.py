@@ -48,23 +48,32 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
                         min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without the lines that stand on ``min_sites`` or more sites.
 
-    Lines of fewer than ``min_chars`` characters are never boilerplate.  Documents without a
-    site count as one site together.  Documents whose lines all go keep an empty text; null
-    texts stay null.  Rows that share a ``doc_id``, or lack one, are cleaned alike, and all
-    columns and rows are kept.
+    The first document that holds such a line keeps it, so a text copied to many sites stays
+    whole once.  First means the smallest ``doc_id``; rows without an id come last, and a hash
+    of text and site decides between rows that share one.  Lines of fewer than ``min_chars``
+    characters are never boilerplate.  Documents without a site count as one site together.
+    Documents whose lines all go keep an empty text; null texts stay null.  All columns and
+    rows are kept.
     """
     long_lines = F.filter(lines_of(F.col("text")), lambda x: F.length(x) >= min_chars)
     lines = stored(docs.select(
-        "doc_id", F.xxhash64(site).alias("site"), F.explode(F.transform(long_lines, line_hash)).alias("line")), "lines")
+        "doc_id", F.xxhash64("text", site).alias("version"), F.xxhash64(site).alias("site"),
+        F.explode(F.transform(long_lines, line_hash)).alias("line")), "lines")
     common = boilerplate(lines.select("line", "site"), min_sites)
-    found = (lines.join(common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("common"))
-             .select(F.col("doc_id").alias("found_id"), F.struct("common").alias("found")))
+    holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")
+    first = stored(lines.join(common, "line").groupBy("line").agg(F.min(holder).alias("first")), "first-holders")
+    found = (lines.join(first, "line").where(holder != F.col("first"))
+             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("common"))
+             .select(F.col("doc_id").alias("found_id"), F.col("version").alias("found_version"),
+                     F.struct("common").alias("found")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
     kept = F.filter(lines_of(text), lambda x: (F.length(x) < min_chars)
                     | ~F.array_contains(F.col("found.common"), line_hash(x)))
     cleaned = F.when(F.col("found").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return (rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("found_id")), "left")
+    same = (F.col("doc.doc_id").eqNullSafe(F.col("found_id"))
+            & (F.xxhash64(text, F.col(f"doc.`{site}`")) == F.col("found_version")))
+    return (rows.join(found, same, "left")
             .select(*((cleaned if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns)))
 
 
