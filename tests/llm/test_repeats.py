@@ -36,6 +36,21 @@ def test_first_windows_equal_a_lookup():
     assert repeats.first_windows(texts, starts).tolist() == [first[w] for w, _ in places]
 
 
+def test_passages_that_repeat_a_window_are_found():
+    pick = random.Random(4)
+    n_found = 0
+    for _ in range(300):
+        unit = bytes(pick.choices(range(97, 123), k=pick.randint(1, 90)))
+        around = [bytes(pick.choices(range(97, 123), k=pick.choice([0, 3, 40, 200]))) for _ in range(2)]
+        text = around[0] + (unit * 200)[: pick.randint(100, 260)] + around[1]
+        _, *found = repeats.passages(np.frombuffer(text, np.uint8), with_recurring=True)
+        for start, size, recurs in zip(*(f.tolist() for f in found)):
+            repeated = len({text[i : i + 100] for i in range(start, start + size)}) < size
+            assert recurs or not repeated
+            n_found += repeated
+    assert n_found > 100
+
+
 def test_repeats_equal_a_lookup_of_every_window(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 5_000)
     pick = random.Random(3)
@@ -44,6 +59,7 @@ def test_repeats_equal_a_lookup_of_every_window(spark, monkeypatch):
     for i in range(60):
         at = pick.randint(0, len(base) - 400)
         texts.append(prose(i, pick.randint(0, 60)) + base[at : at + pick.choice([80, 99, 100, 101, 130, 400])] + prose(-i, 20))
+    texts += ["q" * 150, prose(7, 40)[:50] * 3, *[prose(8, 40)[:31] * 5] * 3, prose(9, 40) + prose(10, 40)[:40] * 5 + prose(11, 40)]
     pick.shuffle(texts)
     docs = with_clashing_columns(documents(spark, texts), "file", "start", "kept", "anchors").repartition(5)
     rows = repeats.without_repeats(docs, with_text=True).orderBy("doc_id").collect()

@@ -26,6 +26,8 @@ from txnflow.session import new_work_dir
 
 WINDOW = 100
 GRAM = 32
+#: Strings of that length in a window.
+WINDOW_GRAMS = WINDOW - GRAM + 1
 BLOCK_BYTES = 8 << 20
 #: Text whose anchors are compared in one task.
 BIN_BYTES = 64 << 20
@@ -35,33 +37,60 @@ SORT_PASSAGES = 2_000
 STOP = b"\xff"
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """The anchor of each window of a text of at least :data:`WINDOW` bytes."""
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest (``pick``) of every ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values, size = pick(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return pick(values[:-rest], values[rest:]) if rest else values
+
+
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of each :data:`GRAM`-byte string of a text."""
     grams, base, size = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
     while size < GRAM:
         grams = grams[:-size] * base + grams[size:]
         base, size = np.uint64(int(base) ** 2 % 2**64), 2 * size
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
-    n_grams, size = WINDOW - GRAM + 1, 1
-    while 2 * size <= n_grams:
-        grams, size = np.minimum(grams[:-size], grams[size:]), 2 * size
-    rest = n_grams - size
-    return np.minimum(grams[:-rest], grams[rest:]) if rest else grams
+    return grams ^ grams >> np.uint64(32)
+
 
+def passages(data: np.ndarray, with_recurring: bool = False) -> tuple[np.ndarray, ...]:
+    """Anchor, first window and number of windows of each run of up to 100 windows with one anchor.
 
-def passages(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window and number of windows of each run of up to 100 windows with one anchor."""
+    ``with_recurring`` adds which of them hold their anchor twice; only those can repeat a
+    window of their own.
+    """
     if len(data) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found = anchors(data)
+        return (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))[: 3 + with_recurring]
+    grams = gram_hashes(data)
+    found = sliding(np.minimum, grams, WINDOW_GRAMS)
     starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
     sizes = np.diff(starts, append=len(found))
     if sizes.max() > WINDOW:
         starts = np.concatenate([np.arange(s, s + n, WINDOW) for s, n in zip(starts.tolist(), sizes.tolist())])
         sizes = np.diff(starts, append=len(found))
-    return found[starts].view(np.int64), starts, sizes
+    plain = found[starts].view(np.int64), starts, sizes
+    return (*plain, recurring(grams, found, starts, sizes)) if with_recurring else plain
+
+
+def recurring(grams: np.ndarray, found: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which passages hold their anchor twice.
+
+    Between two places of a passage's anchor no other string is the least of any window, so
+    the two are neighbours among the strings that are.
+    """
+    edge = np.zeros(WINDOW_GRAMS - 1, np.uint64)
+    least = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, found, edge]), WINDOW_GRAMS) == grams)
+    values = grams[least]
+    pairs = np.flatnonzero(values[1:] == values[:-1])
+    if not len(pairs):
+        return np.zeros(len(starts), bool)
+    # The first pair that begins in the passage ends soonest.
+    ends = np.append(least[pairs + 1], len(grams) + GRAM)
+    return ends[np.searchsorted(least[pairs], starts)] < starts + sizes + WINDOW_GRAMS - 1
 
 
 def first_windows(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
@@ -161,11 +190,18 @@ def read_block(folder: str, name: str) -> Iterator[tuple[int | None, int, bytes]
 
 
 def repeated_anchors(blocks: DataFrame, folder: str, n_bins: int) -> DataFrame:
-    """``(file, anchors)``: the anchors of each block that occur more than once in the corpus."""
+    """``(file, anchors)``: the anchors of each block that occur more than once in the corpus.
+
+    Those that occur twice within one passage count too.
+    """
+
+    def own_anchors(data: np.ndarray) -> np.ndarray:
+        found, _, _, recurs = passages(data, with_recurring=True)
+        return np.concatenate([found, found[recurs]])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (n for b in batches for n in b.column("file").to_pylist()):
-            found = [passages(np.frombuffer(d, np.uint8))[0] for _, _, d in read_block(folder, name)]
+            found = [own_anchors(np.frombuffer(d, np.uint8)) for _, _, d in read_block(folder, name)]
             values, times = np.unique(np.concatenate(found), return_counts=True)
             values = np.repeat(values, np.minimum(times, 2))  # twice tells that the block alone repeats it
             bins = (values.view(np.uint64) % np.uint64(n_bins)).astype(np.int32)
@@ -203,15 +239,16 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
     """
 
     def cut(table: pa.Table) -> pa.Table:
-        often, rows = joined(table.column("anchors").to_pylist()), ([], [], [])
+        often, rows = joined(table.column("anchors").to_pylist()), ([], [], [], [])
         for _, place, data in read_block(folder, table.column("file")[0].as_py()):
-            found, starts, sizes = passages(np.frombuffer(data, np.uint8))
+            found, starts, sizes, recurs = passages(np.frombuffer(data, np.uint8), with_recurring=True)
             some = np.flatnonzero(within(found, often))
             rows[0].append(found[some])
             rows[1].extend(data[s : s + n + WINDOW - 1] for s, n in zip(starts[some].tolist(), sizes[some].tolist()))
             rows[2].append(place + starts[some])
+            rows[3].append(recurs[some])
         return pa.table({"anchor": np.concatenate(rows[0]), "passage": pa.array(rows[1], pa.binary()),
-                         "start": np.concatenate(rows[2])})
+                         "start": np.concatenate(rows[2]), "recurs": np.concatenate(rows[3])})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -219,9 +256,9 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
             anchor, start = table.column("anchor").to_numpy(), table.column("start").to_numpy()
             texts = table.column("passage").to_pylist()
             repeats = [bytes(len(t) - WINDOW + 1) for t in texts]
-            # An anchor's only passage can still repeat windows of its own, if it is longer than a run of text gives.
+            # An anchor's only passage can still repeat windows of its own.
             alone = np.r_[True, anchor[1:] != anchor[:-1]] & np.r_[anchor[1:] != anchor[:-1], True]
-            chosen = np.flatnonzero(~alone | (np.array([len(t) for t in texts]) > 2 * WINDOW - GRAM))
+            chosen = np.flatnonzero(~alone | table.column("recurs").to_numpy())
             if len(chosen):
                 firsts = first_windows([texts[i] for i in chosen], start[chosen])
                 sizes = np.array([len(repeats[i]) for i in chosen])
@@ -254,8 +291,8 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
         if held:
             yield judged(held)
 
-    found = repeated.groupBy("file").applyInArrow(cut, "anchor bigint, passage binary, start bigint")
-    distinct = found.groupBy("anchor", "passage").agg(F.min("start").alias("start"))
+    found = repeated.groupBy("file").applyInArrow(cut, "anchor bigint, passage binary, start bigint, recurs boolean")
+    distinct = found.groupBy("anchor", "passage").agg(F.min("start").alias("start"), F.max("recurs").alias("recurs"))
     ordered = distinct.repartition("anchor").sortWithinPartitions("anchor", "start")
     return stored(ordered.mapInArrow(compare, "start bigint, repeats binary"), "compared-passages")
 
