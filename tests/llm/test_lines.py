@@ -11,12 +11,12 @@ def plainly_cleaned(rows, min_sites):
     sites, first = defaultdict(set), {}
     for n, (text, site) in enumerate(rows):
         for line in (text or "").split("\n"):
-            if len(line) >= 12:
-                sites[line.strip(" \t\r")].add(site)
-                first.setdefault(line.strip(" \t\r"), n)
+            sites[line.strip(" \t\r")].add(site)
+            first.setdefault(line.strip(" \t\r"), n)
 
     def stays(n, line):
-        return len(line) < 12 or len(sites[line.strip(" \t\r")]) < min_sites or first[line.strip(" \t\r")] == n
+        line = line.strip(" \t\r")
+        return not line or len(sites[line]) < min_sites or first[line] == n
 
     return [text if text is None else "\n".join(x for x in text.split("\n") if stays(n, x))
             for n, (text, _) in enumerate(rows)]
@@ -26,7 +26,7 @@ def test_lines_on_many_sites_go(spark):
     shared = {k: f"shared by {k} sites of all" for k in (2, 8, 9, 10, 11, 12, 40)}
     rows = [(None, "a"), ("", "a"), ("\n\n", None), (prose(1, 5000), "b")]
     for n in range(40):
-        own = [prose(100 + n, 8), "short one", ""]
+        own = [prose(100 + n, 8), "Sign in", "", " \t"]
         rows.append(("\n".join([*own, *(f"{s}{' ' * (n % 3)}" for k, s in shared.items() if n < k)]), f"site{n}"))
     rows += [(shared[2], "site0")] * 30 + [(shared[12], None), (shared[40], "a")]
     texts, sites = zip(*rows)
@@ -48,8 +48,8 @@ def test_a_text_copied_to_many_sites_stays_whole_once(spark):
 def test_repeated_missing_ids_and_empty_table(spark):
     common = "the same line everywhere"
     for ids in ([None, None, *[5] * 10], [None] * 12):
-        docs = documents(spark, [common + "\nown"] * 12, ids, [f"s{i}" for i in range(12)])
+        docs = documents(spark, [common + "\nshort"] * 12, ids, [f"s{i}" for i in range(12)])
         rows = lines.without_boilerplate(docs).collect()
-        assert sorted(r.text for r in rows) == ["own"] * 11 + [common + "\nown"]
-        assert [r.doc_id for r in rows if r.text != "own"] == [ids[-1]]
+        assert sorted(r.text for r in rows) == [""] * 11 + [common + "\nshort"]
+        assert [r.doc_id for r in rows if r.text] == [ids[-1]]
     assert lines.cleaned_texts(documents(spark, [])).count() == 0

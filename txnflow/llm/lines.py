@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from txnflow.llm.tables import stored
 
 MIN_SITES = 10
-MIN_CHARS = 12
 #: Sketches this precise miss by less than a tenth in practice; lines nearer to the limit are counted exactly.
 SKETCH_PRECISION = 12
 NEAR = 0.1
@@ -20,9 +19,13 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def line_hash(line: Column) -> Column:
+def bare(line: Column) -> Column:
     """What identifies a line: its text without white space at the ends."""
-    return F.xxhash64(F.trim(line, F.lit(" \t\r")))
+    return F.trim(line, F.lit(" \t\r"))
+
+
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(bare(line))
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -44,21 +47,19 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(F.col("sites") > (1 + NEAR) * min_sites).select("line").unionByName(counted)
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """The documents without the lines that stand on ``min_sites`` or more sites.
 
     The first document that holds such a line keeps it, so a text copied to many sites stays
     whole once.  First means the smallest ``doc_id``; rows without an id come last, and a hash
-    of text and site decides between rows that share one.  Lines of fewer than ``min_chars``
-    characters are never boilerplate.  Documents without a site count as one site together.
-    Documents whose lines all go keep an empty text; null texts stay null.  All columns and
-    rows are kept.
+    of text and site decides between rows that share one.  Blank lines always stay.  Documents
+    without a site count as one site together.  Documents whose lines all go keep an empty
+    text; null texts stay null.  All columns and rows are kept.
     """
-    long_lines = F.filter(lines_of(F.col("text")), lambda x: F.length(x) >= min_chars)
+    written = F.filter(lines_of(F.col("text")), lambda x: bare(x) != "")
     lines = stored(docs.select(
         "doc_id", F.xxhash64("text", site).alias("version"), F.xxhash64(site).alias("site"),
-        F.explode(F.transform(long_lines, line_hash)).alias("line")), "lines")
+        F.explode(F.transform(written, line_hash)).alias("line")), "lines")
     common = boilerplate(lines.select("line", "site"), min_sites)
     holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")
     first = stored(lines.join(common, "line").groupBy("line").agg(F.min(holder).alias("first")), "first-holders")
@@ -68,8 +69,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
                      F.struct("common").alias("found")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
-    kept = F.filter(lines_of(text), lambda x: (F.length(x) < min_chars)
-                    | ~F.array_contains(F.col("found.common"), line_hash(x)))
+    kept = F.filter(lines_of(text), lambda x: ~F.array_contains(F.col("found.common"), line_hash(x)))
     cleaned = F.when(F.col("found").isNull(), text).otherwise(F.array_join(kept, "\n"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("found_id"))
             & (F.xxhash64(text, F.col(f"doc.`{site}`")) == F.col("found_version")))
