@@ -18,7 +18,9 @@ from txnflow.llm.tables import read_table
 from txnflow.llm.token_files import token_file_index
 from txnflow.llm.tokens import tokenizer_path
 from txnflow.llm.toxicity import learn_toxicity, toxicity_scores
+from txnflow.llm.vector_search import best_matches
 from txnflow.llm.warc import archived_pages
+from txnflow.llm.whitening import whitened_components
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,3 +87,13 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def white_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 32 leading components, uncorrelated and of variance one."""
+    return whitened_components(read_table(spark, sf_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, exactly."""
+    return best_matches(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
