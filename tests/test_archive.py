@@ -131,3 +131,14 @@ def test_strings_are_not_read_as_objects_or_numbers(spark):
                                     "object_key string, body string")
     rows = archive.reject_archive_read(objects).orderBy("object_key").collect()
     assert [(r.transaction_id, r.amount) for r in rows] == [("a", None), (None, None), ("a", 2.5)]
+
+
+def test_only_the_events_own_amount_counts(spark):
+    def objects(*events):
+        return spark.createDataFrame([(f"k{i}", '{"raw_event": %s}' % e, dt.datetime(2026, 3, 4), 1) for i, e in enumerate(events)],
+                                     "object_key string, body string, last_modified timestamp, size_bytes long")
+    read = archive.reject_archive_read(objects(
+        '{"meta":{"amount":"x"},"amount":-5}', '{"amount":"NaN","user_id":"NaN"}', '{"note":"NaN","amount":NaN}', '{"amount":"7"}',
+        '"{\\"amount\\":1}"', '{"raw_event":{},"amount":2}')).orderBy("object_key").collect()
+    assert [str(r.amount) for r in read] == ["-5.0", "None", "nan", "None", "None", "2.0"]
+    assert read[1].user_id == "NaN"

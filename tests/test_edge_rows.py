@@ -132,3 +132,14 @@ def test_lost_corrections(landed):
     got = [(r.transaction_id, r.copies, r.valid_copies)
            for r in quality.lost_corrections(landed).collect()]
     assert got == [("t8", 2, 1)]
+
+
+@pytest.mark.parametrize("column", ["currency", "channel", "description", "user_name"])
+def test_copies_that_tie_differ_in_one_column(spark, column):
+    """Of copies landed at one instant, however it is written, the smaller value wins and null comes last."""
+    row = dict.fromkeys(COLUMNS, "x") | {"type": "deposit", "amount": 1.0, "ingested_at": "2026-03-01T10:00:00+00:00"}
+    copies = [row | {column: None, "ingested_at": "2026-03-01T10:00:00Z"}, row | {column: "b", "ingested_at": "2026-03-01T11:00:00+01:00"},
+              row | {column: "c"}]
+    schema = ", ".join(f"{c} {'double' if c == 'amount' else 'string'}" for c in COLUMNS)
+    kept = quality.transactions_clean(spark.createDataFrame([tuple(c.values()) for c in copies], schema)).collect()
+    assert [r[column] for r in kept] == ["b"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnflow.operators import balances, quality
 from txnflow.plans import chain
-from txnflow.schemas import BRONZE_COLUMNS, WIRE_SCHEMA
+from txnflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, WIRE_SCHEMA
 from txnflow.streaming.jobs import StreamTables, topic_to_balances
 
 # Steps of (id, event time); every row is a deposit of 10.00 by one user.
@@ -259,3 +259,14 @@ def test_replay_adds_each_repaired_id_once(spark, base):
     assert tables.replay(landed).count() == 0
     assert [(r.balance, r.transaction_count) for r in tables.gold().collect()] == [(3.0, 2)]
     assert {r.transaction_id for r in tables.read("dlq_transactions").collect()} == {"b", "c", "d"}
+
+
+def test_replay_ranks_rows_as_landed_and_raises_their_alerts(spark, base):
+    row = dict.fromkeys(BRONZE_COLUMNS) | {"transaction_id": "a", "user_id": "u", "amount": 5.0, "ingested_at": "2026-03-01T10:00:00Z"}
+    # As landed "WITHDRAWAL" comes before "deposit "; once repaired it would come after.
+    copies = [row | {"type": t} for t in ("deposit ", "WITHDRAWAL")]
+    landed = spark.createDataFrame([tuple(c.values()) for c in copies], BRONZE_SCHEMA)
+    tables = chain.TableChain(spark, os.path.join(base, "tables"))
+    tables.process(landed, 0)
+    assert [r.type for r in tables.replay(landed).collect()] == ["withdrawal"]
+    assert [r.transaction_id for r in tables.read("fraud_alerts").collect()] == ["a"]

@@ -266,3 +266,26 @@ def test_fidelity_audit_puts_each_row_in_one_class(spark):
     assert found["user_id"] == (1, 0, 1, 1, 1)
     assert found["amount"] == (2, 1, 1, 0, 0)
     assert found["event_timestamp"] == (4, 0, 0, 0, 0)
+
+
+def test_a_body_must_be_one_whole_object(spark):
+    """Bodies that would go on after the event, and numbers that must stay as they were sent."""
+    broken = ['{"transaction_id":"a"},"b":2', '{"transaction_id":"a"},"event":{"transaction_id":"z"}',
+              '{"transaction_id":"a"},{"b":2}', '{"transaction_id":"a"}],[{}', '{"transaction_id":"a"}],[]],"x":[[{}',
+              '{"transaction_id":"a"}]', '{"transaction_id":"a"} x', '{"transaction_id":"a"},']
+    out = topic.wire_decode(_messages(spark, broken)).collect()
+    assert all(r.corrupt and r.transaction_id is None for r in out)
+    assert {r.problem for r in topic.malformed_messages(_messages(spark, broken)).collect()} == {"not_json"}
+    sent = ['{"user_id": 1.50, "bank": 1e3, "type": -0, "amount": 2.50}', '{"user_id": {"a": 1.50}, "bank": [1.0, "2.50"], "amount": 1e1}',
+            '{"user_id": "1.50", "bank": "x\\": 1.50", "type": "12:30", "amount": -1}', '{"us\\u0065r_id":2.0}']
+    out = topic.wire_decode(_messages(spark, sent)).orderBy("msg_offset").collect()
+    assert [(r.user_id, r.bank, r.type, r.amount, r.corrupt) for r in out] == [
+        ("1.50", "1e3", "-0", 2.5, False), ('{"a":1.50}', '[1.0,"2.50"]', None, 10.0, False),
+        ("1.50", 'x": 1.50', "12:30", -1.0, False), ("2.0", None, None, None, False)]
+
+
+def test_archive_key_tells_a_null_id_from_none(spark):
+    bodies = ['{"transaction_id": null}', '{"user_id": "u"}', "{oops", '{"transaction_id": "", "user_id": null}', None]
+    rows = ingest.reject_records(_messages(spark, bodies), now="2026-03-01 10:20:30").collect()
+    assert sorted(r.archive_key.split("/")[-1] for r in rows) == sorted(
+        f"{name}_102030.json" for name in ("None", "unknown", "unknown", "", "unknown"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.times import run_time, utc_text
 from ..schemas import BRONZE_COLUMNS, EVENT_FIELDS
-from ..sources.topic import body_text, with_decoded
+from ..sources.topic import body_text, with_decoded, with_null_named
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -58,13 +58,14 @@ def landed_rows(messages: DataFrame, now=None, keep: Sequence[str] = ()) -> Data
     return d.select(*cols)
 
 
-def archive_key(failed_at: Column, transaction_id: Column) -> Column:
+def archive_key(failed_at: Column, transaction_id: Column, id_is_null: Column) -> Column:
     """``dlq/YYYY/MM/DD/<id>_<HHMMSS>.json`` from the UTC failure time.
 
-    The id part is ``unknown`` when the event has no id.
+    Without an id its part is ``None`` where the event holds a null (``id_is_null``), and
+    ``unknown`` where it doesn't name one.
     """
     return F.concat(F.lit("dlq/"), F.date_format(failed_at, "yyyy/MM/dd"), F.lit("/"),
-                    F.coalesce(transaction_id, F.lit("unknown")), F.lit("_"),
+                    F.coalesce(transaction_id, F.when(id_is_null, "None").otherwise("unknown")), F.lit("_"),
                     F.date_format(failed_at, "HHmmss"), F.lit(".json"))
 
 
@@ -77,10 +78,10 @@ def reject_records(messages: DataFrame, now=None) -> DataFrame:
     d = decoded(messages).withColumn("error_reason", rules.ingest_reason()) \
         .filter(F.col("error_reason").isNotNull())
     failed_at = run_time(now)
-    return d.select(
+    return with_null_named(d, "value", "transaction_id", "_id_is_null").select(
         body_text(F.col("value")).alias("raw_event"),
         "error_reason",
         failed_at.alias("failed_at"),
         F.year(failed_at).alias("year"), F.month(failed_at).alias("month"),
         F.dayofmonth(failed_at).alias("day"),
-        archive_key(failed_at, F.col("transaction_id")).alias("archive_key"))
+        archive_key(failed_at, F.col("transaction_id"), F.col("_id_is_null")).alias("archive_key"))

@@ -3,7 +3,8 @@
 First arrival
     Landed rows are grouped by exact ``transaction_id`` (all null ids form one
     group).  The first arrival is the row with the earliest ``ingested_at``
-    read as an instant; ties go to the smaller ``raw_payload`` in binary order.
+    read as an instant; ties go to the smaller ``raw_payload`` in binary order, then
+    to the smaller values of the other columns.
     It is computed with ``row_number() == 1`` over that order, which Spark plans
     as a *window group limit*: every map task keeps only its own first row per
     id before the shuffle, so a hot id costs one row per task, not all its rows.
@@ -38,17 +39,13 @@ def arrival_instant() -> Column:
     return parse_instant(F.col("ingested_at"))
 
 
-# Columns that settle exact ties in arrival: every column that balances and
-# alerts depend on, so those never depend on how rows were split into tasks.
-# Currency, channel and description are left out on purpose: ordering by them
-# would make every job read and shuffle them (descriptions can be long) only to
-# choose between copies that agree on everything that is counted.
-_TIE_COLUMNS = ("ingested_at", "user_id", "user_name", "account_number", "bank", "type",
-                "amount", "event_timestamp")
+# What settles ties between copies that landed at the same instant with the same payload.
+_TIE_COLUMNS = ("user_id", "user_name", "account_number", "bank", "type", "amount", "currency",
+                "event_timestamp", "channel", "description")
 
 
 def arrival_order() -> list[Column]:
-    """Order of arrival within one transaction id, settled by the counted columns."""
+    """Order of arrival within one transaction id; nulls come last."""
     return ([F.col(ARRIVAL).asc_nulls_last(), F.col("raw_payload").asc_nulls_last()]
             + [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS])
 
@@ -120,17 +117,21 @@ def replayable(landed: DataFrame, clean: DataFrame) -> DataFrame:
 
     Types lose their surrounding spaces and capitals.  A missing customer is taken from the
     clean rows of the same account, where these name exactly one.  Of an id's rows that are
-    valid then, the first arrival is taken; ``error_reason`` tells what was wrong with it.
+    valid then, the first arrival is taken, in the order of the rows as they landed;
+    ``error_reason`` tells what was wrong with it.
     """
     waiting = (landed.where(F.col("transaction_id").isNotNull())
                .join(clean.select("transaction_id"), "transaction_id", "left_anti")
-               .withColumn("error_reason", rules.dlq_reason()))
+               .withColumn("error_reason", rules.dlq_reason())
+               .withColumns({"landed_user_id": F.col("user_id"), "landed_type": F.col("type")}))
+    as_landed = [ARRIVAL, "raw_payload", *(f"landed_{c}" if c in ("user_id", "type") else c for c in _TIE_COLUMNS)]
     owners = (clean.where("account_number is not null and user_id <> ''").groupBy("account_number")
               .agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("other"))
               .where("user_id = other").drop("other"))
     owned = waiting.where("user_id is null").drop("user_id").join(owners, "account_number")
     repaired = waiting.where("user_id is not null").unionByName(owned)
-    return first_arrivals(repaired.withColumn("type", F.lower(F.trim("type"))).where(rules.passes_expectations()))
+    fixed = repaired.withColumn("type", F.lower(F.trim("type"))).where(rules.passes_expectations())
+    return first_arrivals(fixed, order=as_landed).drop("landed_user_id", "landed_type")
 
 
 def expectation_counts(landed: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import rules
+from ..functions.money import exact_sum
 from ..functions.times import utc_day
 from ..operators import alerts as alert_ops
 from ..operators import balances as balance_ops
@@ -38,9 +39,10 @@ from ..operators import quality
 from ..schemas import (ALERT_COLUMNS, ALERT_SCHEMA, BRONZE_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA,
                        DLQ_SCHEMA, GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA)
 from ..session import configure
+from ..sources.gathered import BATCH, TARGET_BYTES, GatheredTable
 from ..sources.tables import file_stream, path_exists, register_table
 
-BATCH = "batch_id"
+CLAIM_PART = "id_part"
 EVENT_DAY = "event_day"
 GOLD_PART = "gold_part"
 PARTIAL_COLUMNS = ("_b", "_bi", "_d", "_di", "_w", "_wi", "transaction_count", "last_updated")
@@ -63,12 +65,14 @@ class TableChain:
     work_dir: str
     threshold: float = alert_ops.THRESHOLD
     gold_parts: int = 64
+    claim_parts: int = 64
     now: object = None
     database: str | None = None
     clean_partitions: tuple = (BATCH,)
 
     def __post_init__(self):
         self._schemas = {}
+        self._made = set()
         configure(self.spark)
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -90,7 +94,7 @@ class TableChain:
             "dlq_transactions": list(DLQ_SCHEMA.fields),
             "transactions_clean": list(CLEAN_SCHEMA.fields),
             "fraud_alerts": list(ALERT_SCHEMA.fields),
-            "seen_ids": [T.StructField("transaction_id", T.StringType(), True)],
+            "seen_ids": [T.StructField("transaction_id", T.StringType(), True), T.StructField(CLAIM_PART, T.LongType(), True)],
             "replayed": [*CLEAN_SCHEMA.fields, T.StructField("error_reason", T.StringType(), True)],
         }.get(name)
         if fields is None:
@@ -99,7 +103,15 @@ class TableChain:
             fields.append(T.StructField(EVENT_DAY, T.DateType(), True))
         return T.StructType(fields + [T.StructField(BATCH, T.LongType(), True)])
 
+    def gathered(self, name: str) -> GatheredTable | None:
+        """The clean table by event day, or the claimed ids by part; other tables aren't gathered."""
+        by = {"seen_ids": CLAIM_PART, "transactions_clean": EVENT_DAY if EVENT_DAY in self.clean_partitions else None}.get(name)
+        return by and GatheredTable(self.spark, self.path(name), self.schema_of(name), by, self._made)
+
     def read(self, name: str) -> DataFrame:
+        table = self.gathered(name)
+        if table:
+            return table.read()
         schema = self.schema_of(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
@@ -126,12 +138,17 @@ class TableChain:
                      partitions: tuple = (BATCH,)) -> None:
         (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
            .write.mode("overwrite").partitionBy(*partitions).parquet(self.path(name)))
+        self._made.add(f"{self.path(name)}/{BATCH}={batch_id}")
 
     def _claimed_before(self, ids: DataFrame, batch_id: int) -> DataFrame:
-        """Ids of ``ids`` already claimed by an increment before ``batch_id``."""
+        """Ids of ``ids`` already claimed by an increment before ``batch_id``.
+
+        Claims are stored by a hash of the id; only the parts that the increment's ids fall in are read.
+        """
         if not self.exists("seen_ids"):
             return ids.select(F.col("transaction_id").alias("seen_id")).limit(0)
-        seen = self.read("seen_ids").filter(F.col(BATCH) < batch_id).select("transaction_id")
+        parts = {str(r[0]) for r in ids.select(CLAIM_PART).distinct().collect()}
+        seen = self.gathered("seen_ids").read(parts).filter(F.col(BATCH) < batch_id).select("transaction_id")
         seen = seen.withColumnRenamed("transaction_id", "seen_id")
         return seen.join(ids, F.col("seen_id").eqNullSafe(F.col("transaction_id")), "left_semi").distinct()
 
@@ -140,6 +157,10 @@ class TableChain:
             rows = rows.withColumn(EVENT_DAY, utc_day(F.col("event_timestamp")))
         self._write_batch(rows, "transactions_clean", batch_id, self.clean_partitions)
 
+    def _write_alerts(self, clean: DataFrame, batch_id: int) -> None:
+        self._write_batch(alert_ops.fraud_alerts(clean, self.threshold, self.now).select(*ALERT_COLUMNS),
+                          "fraud_alerts", batch_id)
+
     def process(self, landed: DataFrame, batch_id: int,
                 outputs=("dlq_transactions", "transactions_clean", "fraud_alerts"),
                 order: tuple = ()) -> DataFrame:
@@ -152,28 +173,28 @@ class TableChain:
             self._write_batch(quality.dlq_transactions(landed, self.now), "dlq_transactions",
                               batch_id)
         # Rows without an id count as one id together, so that the metrics show them.
-        firsts = quality.first_arrivals(landed, order=order).persist()
-        claimed = self._claimed_before(firsts.select("transaction_id"), batch_id)
+        part = F.pmod(F.xxhash64("transaction_id"), F.lit(self._recorded("claim_parts", self.claim_parts)))
+        firsts = quality.first_arrivals(landed, order=order).withColumn(CLAIM_PART, part).persist()
+        claimed = self._claimed_before(firsts.select("transaction_id", CLAIM_PART), batch_id)
         fresh = firsts.join(claimed, F.col("transaction_id").eqNullSafe(F.col("seen_id")), "left_anti")
         # Expectation metrics are observed while the claims are written: no extra pass.
         observation = Observation(f"expectations_{batch_id}")
-        observed = fresh.observe(
-            observation, F.count(F.lit(1)).alias("checked"),
-            *[F.count_if(~rules.expectation(n)).alias(n) for n in rules.EXPECTATIONS])
-        self._write_batch(observed.select("transaction_id"), "seen_ids", batch_id)
+        failed = [(~rules.expectation(n)).alias(n) for n in rules.EXPECTATIONS]
+        claims = fresh.select("transaction_id", CLAIM_PART, *failed).repartition(CLAIM_PART).observe(
+            observation, F.count(F.lit(1)).alias("checked"), *[F.count_if(n).alias(n) for n in rules.EXPECTATIONS])
+        self._write_batch(claims.select("transaction_id", CLAIM_PART), "seen_ids", batch_id, (BATCH, CLAIM_PART))
         self._write_metrics(observation.get, batch_id)
         kept = fresh.filter(rules.passes_expectations())
         self._write_clean(kept.select(*quality.clean_columns(self.now)), batch_id)
         new_clean = self.read("transactions_clean").filter(F.col(BATCH) == batch_id)
         if "fraud_alerts" in outputs:
-            self._write_batch(alert_ops.fraud_alerts(new_clean, self.threshold, self.now)
-                              .select(*ALERT_COLUMNS), "fraud_alerts", batch_id)
+            self._write_alerts(new_clean, batch_id)
         firsts.unpersist()
         landed.unpersist()
         return new_clean
 
     def replay(self, landed: DataFrame) -> DataFrame:
-        """Add dead letters that can be repaired, and later valid copies, to the clean table and Gold.
+        """Add dead letters that can be repaired, and later valid copies, to the clean table, alerts and Gold.
 
         ``landed`` holds the rows processed so far.  Returns the rows added, with what was
         wrong with them.  Ids of the clean table are left alone, so another run adds nothing
@@ -186,9 +207,35 @@ class TableChain:
         self._write_batch(rows, "replayed", number)
         replayed = self.read("replayed").where(F.col(BATCH) == number).drop(BATCH)
         self._write_clean(replayed.drop("error_reason"), number)
+        self._write_alerts(replayed, number)
         self.recompute_gold()
         return replayed
 
+    def compact_clean(self, last: int, target_bytes: int = TARGET_BYTES) -> DataFrame:
+        """Gather each event day's clean rows, of increments up to ``last``, into few files.
+
+        Returns per day the rows and their exact amount, read afterwards, and the number of
+        files before and after.  Claimed ids are gathered too.  Streams that follow the clean
+        table may run meanwhile; the folders that were replaced are kept for them, until
+        ``remove_replaced``.
+        """
+        table, claims = self.gathered("transactions_clean"), self.gathered("seen_ids")
+        before = {r[EVENT_DAY]: r.files for r in table.files().collect()}
+        self.replaced = table.gather(last, target_bytes) + claims.gather(last, target_bytes)
+        counts = self.spark.createDataFrame(list(before.items()), "day date, files_before long")
+        rows = table.read().groupBy(EVENT_DAY).agg(
+            F.count("*").alias("transactions"), exact_sum(F.col("amount")).alias("amount"))
+        after = table.files().select(F.col(EVENT_DAY).alias("at"), F.col("files").alias("files_after"))
+        return (rows.join(counts, F.col(EVENT_DAY).eqNullSafe(F.col("day"))).join(after, F.col(EVENT_DAY).eqNullSafe(F.col("at")))
+                .select(EVENT_DAY, "transactions", "amount", "files_before", "files_after"))
+
+    def remove_replaced(self) -> list[str]:
+        """Delete what ``compact_clean`` replaced, once nobody reads it, as far as this run made it.
+
+        Returns the other replaced folders, which their owner may delete.
+        """
+        return self.gathered("transactions_clean").remove_replaced(self.replaced)
+
     def _write_metrics(self, metrics: dict, batch_id: int) -> None:
         rows = [(name, int(metrics.get("checked", 0)), int(metrics.get(name, 0)))
                 for name in rules.EXPECTATIONS]
@@ -231,20 +278,18 @@ class TableChain:
         covered = self.spark.read.schema(f"{BATCH} long, replay long").parquet(self.path("gold_covers"))
         return covered.first() != self._clean_batches().first()
 
-    def _gold_parts_in_use(self) -> int:
-        """Gold's hash partition count: the one recorded at the first upsert.
+    def _recorded(self, name: str, value: int) -> int:
+        """A number of hash parts: the one recorded at the table's first use.
 
-        Changing it later would put a customer's new rows in another partition
-        than their stored row, so the recorded count always wins.
+        With another number a key's new rows would go to another part than its stored ones,
+        so the recorded one always wins.
         """
-        layout = self.path("gold_layout")
-        if not self.exists("gold_layout/_SUCCESS"):
-            (self.spark.createDataFrame([(self.gold_parts,)], "gold_parts int")
-             .write.mode("overwrite").parquet(layout))
-        return self.spark.read.schema("gold_parts int").parquet(layout).first().gold_parts
+        if not self.exists(f"{name}/_SUCCESS"):
+            (self.spark.createDataFrame([(value,)], "parts int").write.mode("overwrite").parquet(self.path(name)))
+        return self.spark.read.schema("parts int").parquet(self.path(name)).first().parts
 
     def _gold_part(self):
-        return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_KEY]), F.lit(self._gold_parts_in_use()))
+        return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_KEY]), F.lit(self._recorded("gold_layout", self.gold_parts)))
 
     def upsert_gold(self, new_clean: DataFrame, batch_id: int) -> None:
         """Merge the increment's balances into Gold, rewriting only touched partitions.

@@ -10,11 +10,11 @@ not fixed, so jobs that return them have no statement here.
 _ISO = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
         r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
 
-# Arrival order within one id: landing instant, payload, then the counted columns.
-_ARRIVAL_ORDER = ("arr ASC NULLS LAST, raw_payload ASC NULLS LAST, ingested_at ASC NULLS LAST, "
-                  "user_id ASC NULLS LAST, user_name ASC NULLS LAST, account_number ASC NULLS LAST, "
-                  "bank ASC NULLS LAST, type ASC NULLS LAST, amount ASC NULLS LAST, "
-                  "event_timestamp ASC NULLS LAST")
+# Arrival order within one id: landing instant, payload, then the other columns.
+_ARRIVAL_ORDER = ("arr ASC NULLS LAST, raw_payload ASC NULLS LAST, user_id ASC NULLS LAST, "
+                  "user_name ASC NULLS LAST, account_number ASC NULLS LAST, bank ASC NULLS LAST, "
+                  "type ASC NULLS LAST, amount ASC NULLS LAST, currency ASC NULLS LAST, "
+                  "event_timestamp ASC NULLS LAST, channel ASC NULLS LAST, description ASC NULLS LAST")
 
 # Landed rows with arrival and event instants, first arrivals and clean rows.
 _CLEAN_CTES = f"""
@@ -425,13 +425,13 @@ waiting AS (SELECT *, {_DLQ_REASON} AS error_reason FROM raw
 owners AS (SELECT account_number AS account, min(user_id) AS owner FROM clean
            WHERE account_number IS NOT NULL AND user_id <> ''
            GROUP BY 1 HAVING count(DISTINCT user_id) = 1),
-repaired AS (SELECT * REPLACE (coalesce(user_id, owner) AS user_id, lower(trim(type, ' ')) AS type)
+repaired AS (SELECT *, coalesce(user_id, owner) AS customer, lower(trim(type, ' ')) AS kind
              FROM waiting LEFT JOIN owners ON account_number = account),
 fixed AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ARRIVAL_ORDER}) AS rn
           FROM repaired
-          WHERE user_id IS NOT NULL AND amount > 0 AND NOT isnan(amount)
-            AND type IN ('deposit', 'withdrawal', 'transfer'))
-SELECT transaction_id, user_id, user_name, account_number, bank, type, amount, currency,
+          WHERE customer IS NOT NULL AND amount > 0 AND NOT isnan(amount)
+            AND kind IN ('deposit', 'withdrawal', 'transfer'))
+SELECT transaction_id, customer AS user_id, user_name, account_number, bank, kind AS type, amount, currency,
   ev AT TIME ZONE 'UTC' AS event_timestamp, channel, description, error_reason
 FROM fixed WHERE rn = 1"""
 

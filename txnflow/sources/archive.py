@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.times import parse_instant, utc_text
-from ..sources.topic import with_decoded
+from ..sources.topic import MARKED_NAN, with_decoded, with_marked_nan
 
 ARCHIVE_PARTITIONS = ("year", "month", "day")
 _BODY_SCHEMA = "raw_event STRING, error_reason STRING, failed_at STRING, _corrupt STRING"
@@ -71,14 +71,14 @@ def key_day(object_key: Column) -> Column:
 
 def _with_event(df: DataFrame) -> DataFrame:
     """Parse ``body`` once into ``_b`` and its ``raw_event`` once into ``_ev``."""
-    b = (df.withColumn("_b", F.from_json(F.col("body"), _BODY_SCHEMA, _OPTS))
-         .withColumn("_body_ok", F.col("_b").isNotNull() & F.col("_b._corrupt").isNull()))
-    # The parsed text no longer shows whether the event was an object or a string holding one.
-    event = F.when(F.col("_body_ok") & F.col("body").rlike(r'"raw_event"\s*:\s*\{'), F.col("_b.raw_event"))
-    ev = with_decoded(b, F.encode(event, "UTF-8"), "_ev")
+    b = (df.withColumn("_marked_body", with_marked_nan(F.col("body")))
+         .withColumn("_b", F.from_json(F.col("_marked_body"), _BODY_SCHEMA, _OPTS))
+         .withColumn("_body_ok", F.col("_b").isNotNull() & F.col("_b._corrupt").isNull())
+         # The parsed text no longer shows whether the event was an object or a string holding one.
+         .withColumn("_kind", F.schema_of_variant(F.from_json(F.col("_marked_body"), "raw_event VARIANT")["raw_event"])))
+    event = F.when(F.col("_body_ok") & F.col("_kind").startswith("OBJECT"), F.col("_b.raw_event"))
     # Unlike on the topic, an amount sent as the text "NaN" is no number here.
-    amount = F.when(~event.rlike(r'"amount"\s*:\s*"'), F.col("_ev.amount"))
-    return (ev.withColumn("_ev", F.col("_ev").withField("amount", amount))
+    return (with_decoded(b, F.encode(event, "UTF-8"), "_ev", nan=MARKED_NAN)
             .withColumn("_ev_ok", F.col("_body_ok") & F.col("_ev.readable")))
 
 

@@ -1,8 +1,8 @@
 """Decoding and encoding event-topic messages.
 
 A message body is UTF-8 JSON text of one event object.  Decoding uses Spark's
-JSON reader (``from_json``) against a declared schema, in permissive mode with a
-corrupt-record column, so that one bad message never fails a job:
+JSON reader (``from_json``) against a declared schema, in permissive mode, so that one
+bad message never fails a job:
 
 * a body that is null, not valid UTF-8, not JSON or not an object is
   *unreadable*: every field is null and ``corrupt`` is true;
@@ -22,50 +22,99 @@ from pyspark.sql import functions as F
 
 from ..schemas import EVENT_FIELDS, TEXT_EVENT_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
-                 "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_END = "end_of_message"
 
 # Every field read as text: only a body that is not a JSON object is corrupt.
-_TEXT_SCHEMA = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in EVENT_FIELDS) + ">"
+_TEXT_SCHEMA = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in (*EVENT_FIELDS, _END)) + ">"
 # The event schema used for decoding: text fields, and the amount as a variant
 # so that its JSON type (number, string, boolean, null) is known after one parse.
 _EVENT_SCHEMA = "STRUCT<" + ", ".join(
-    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in EVENT_FIELDS) + ">"
-_END = "end_of_message"
+    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in (*EVENT_FIELDS, _END)) + ">"
 # Variant types that hold a JSON number.
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
 # Bare JSON number tokens that Spark's reader accepts but strict JSON does not.
 _NUMBER_TOKENS = ("NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity")
 
+# Stands before bare tokens that were put in quotes; a private-use character, which no JSON syntax has.
+_MARK = "\ue000"
+_NUMBER = "-?[0-9][0-9.eE+-]*+"
+MARKED_NAN = f"{_MARK}NaN"
+
 
 def body_text(value: Column) -> Column:
     """Message bytes as text; invalid UTF-8 is kept as is, so check it apart."""
     return value.cast("string")
 
 
-def _parsed_object(text: Column, kind: str) -> Column:
-    """The JSON object that is the whole of ``text``, read as type ``kind``, or null.
+def _once(value: Column) -> Column:
+    """The value as a step of its own, so that a filter on it doesn't repeat the parsing it stands on."""
+    return F.explode(F.array(value))
+
+
+def _with_object(df: DataFrame, text: str, kind: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON object that is the whole of column ``text``, as type ``kind``, or null.
+
+    Spark's reader stops after the first value that it finds.  So the text is read as the only
+    entry of an array, and an entry that holds the text's own hash must follow: whatever else
+    the text holds breaks the arrays, adds an entry or hides the hash.
+    """
+    end = F.col("_end_mark")
+    wrapped = F.concat(F.lit("[["), F.col(text), F.lit(f'],[{{"{_END}":"'), end, F.lit('"}]]'))
+    event, closing = F.get("_found", F.lit(0)), F.get(F.get("_found", F.lit(1)), F.lit(0))
+    return (df.withColumn("_end_mark", F.xxhash64(text).cast("string"))
+            .withColumn("_found", F.from_json(wrapped, f"ARRAY<ARRAY<{kind}>>", _JSON_OPTIONS))
+            .withColumn(out, F.when((F.size(event) == 1) & (closing[_END].cast("string") == end), F.get(event, F.lit(0))))
+            .drop("_end_mark", "_found"))
+
+
+def _quoted(text: Column, token: str) -> Column:
+    """JSON text with the bare tokens that match ``token`` put in quotes, after a mark; strings stay."""
+    start = "N" if token == "NaN" else "0-9-"
+    return F.regexp_replace(text, rf'\G((?:[^"{start}]|"(?:[^"\\]|\\.)*+")*+)({token})', rf'$1"{_MARK}$2"')
 
-    The reader stops after the first value it finds.  With the text wrapped in an outer
-    object, anything after the event's own closing brace keeps the end mark from being read.
+
+def with_marked_nan(text: Column) -> Column:
+    """JSON text in which the bare token ``NaN`` has become the string :data:`MARKED_NAN`."""
+    return F.when(text.contains("NaN") & ~text.contains(_MARK), _quoted(text, "NaN")).otherwise(text)
+
+
+def _with_numbers_as_sent(text: Column) -> Column:
+    """JSON text whose numbers are marked strings, where a text field may hold one; else null.
+
+    The reader would rewrite numbers, as ``1.50`` to ``1.5``.
     """
-    wrapped = F.concat(F.lit('{"event":'), text, F.lit(f',"{_END}":true}}'))
-    read = F.from_json(wrapped, f"event {kind}, {_END} BOOLEAN, {_CORRUPT} STRING", _JSON_OPTIONS)
-    return F.when(read[_CORRUPT].isNull() & read[_END], read["event"])
+    elsewhere = text.rlike(r'"(?<!"amount")\s*:\s*[\[-]*[0-9]')
+    return F.when(elsewhere & ~text.contains(_MARK), _quoted(text, _NUMBER))
+
 
+def _unmarked(value: Column) -> Column:
+    """A value read from marked text, as it was sent."""
+    return F.replace(F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1"), F.lit(_MARK), F.lit(""))
 
-def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
+
+def with_null_named(df: DataFrame, value: str, field: str, out: str) -> DataFrame:
+    """Add ``out``: whether a readable body holds ``field`` with a JSON null, rather than not at all."""
+    text = df.withColumn("_text", F.when(F.is_valid_utf8(body_text(F.col(value))), body_text(F.col(value))))
+    return (_with_object(text, "_text", f"STRUCT<`{field}`: VARIANT, {_END}: STRING>", "_named")
+            .withColumn(out, F.coalesce(F.is_variant_null(F.col("_named")[field]), F.lit(False))).drop("_text", "_named"))
+
+
+def with_decoded(df: DataFrame, value: Column, out: str = "_e", nan: str = "NaN") -> DataFrame:
     """Add struct ``out``: the eleven event fields plus ``readable`` and ``corrupt``.
 
     ``value`` is the binary message body.  The body is parsed once, in its own
-    projected column, however many fields are read from it.
+    projected column, however many fields are read from it; one with a number where text
+    belongs is parsed again, to give the number as it was sent.  ``nan`` is the string that
+    counts as an amount that is no number, as the bare token always does.
     """
+    text = F.col("_text")
     staged = (df.withColumn("_body", value)
               .withColumn("_text", body_text(F.col("_body")))
-              .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-              .withColumn("_parsed", _parsed_object(F.col("_text"), _EVENT_SCHEMA)))
+              .withColumn("_utf8", F.is_valid_utf8(text)))
+    staged = _with_object(staged, "_text", _EVENT_SCHEMA, "_parsed").withColumn("_marked", _with_numbers_as_sent(text))
+    staged = _with_object(staged, "_marked", _TEXT_SCHEMA, "_sent")
     parsed = F.col("_parsed")
     readable = F.coalesce(
         F.col("_body").isNotNull() & F.col("_utf8") & parsed.isNotNull(), F.lit(False))
@@ -75,35 +124,37 @@ def with_decoded(df: DataFrame, value: Column, out: str = "_e") -> DataFrame:
     kind = F.schema_of_variant(raw_amount)
     amount = (F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(raw_amount, "$", "double"))
               .when((kind == F.lit("STRING"))
-                    & (F.try_variant_get(raw_amount, "$", "string") == F.lit("NaN")),
+                    & (F.try_variant_get(raw_amount, "$", "string") == F.lit(nan)),
                     F.lit(float("nan"))))
     present = raw_amount.isNotNull() & ~F.is_variant_null(raw_amount)
     staged = staged.withColumn("_amount_value", amount)
     bad_amount = present & F.col("_amount_value").isNull()
-    fields = [F.when(F.col("_readable"), parsed[f]).alias(f) for f in TEXT_EVENT_FIELDS]
+    as_sent = lambda f: F.coalesce(_unmarked(F.col("_sent")[f]), parsed[f] if nan == "NaN" else _unmarked(parsed[f]))
+    fields = [F.when(F.col("_readable"), as_sent(f)).alias(f) for f in TEXT_EVENT_FIELDS]
     decoded = F.struct(*fields, F.col("_amount_value").alias("amount"),
                        F.col("_readable").alias("readable"),
                        (~F.col("_readable") | bad_amount).alias("corrupt"))
-    return staged.withColumn(out, decoded).drop(
-        "_body", "_text", "_utf8", "_parsed", "_readable", "_amount", "_amount_value")
+    return staged.withColumn(out, _once(decoded)).drop(
+        "_body", "_text", "_utf8", "_parsed", "_marked", "_sent", "_readable", "_amount", "_amount_value")
 
 
-def body_problem(value: Column) -> Column:
-    """Why a body cannot be read as a JSON object, or null when it can.
+def with_body_problem(messages: DataFrame) -> DataFrame:
+    """Add ``problem``: why a body cannot be read as a JSON object, or null when it can.
 
     ``null_body``, ``not_utf8``, ``not_json`` (empty text included) or
     ``not_object`` (valid JSON such as an array, ``null`` or a number; the bare
     token ``NaN`` counts as a number).
     """
-    text = body_text(value)
-    is_object = _parsed_object(text, _TEXT_SCHEMA).isNotNull()
+    text = F.col("_text")
     valid_json = (F.try_parse_json(text).isNotNull() & ~F.ltrim(text).startswith("{")
                   | F.trim(text).isin(*_NUMBER_TOKENS))
-    return (F.when(value.isNull(), F.lit("null_body"))
-            .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-            .when(is_object, F.lit(None).cast("string"))
-            .when(valid_json, F.lit("not_object"))
-            .otherwise(F.lit("not_json")))
+    problem = (F.when(F.col("value").isNull(), F.lit("null_body"))
+               .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+               .when(F.col("_event").isNotNull(), F.lit(None).cast("string"))
+               .when(valid_json, F.lit("not_object"))
+               .otherwise(F.lit("not_json")))
+    return (_with_object(messages.withColumn("_text", body_text(F.col("value"))), "_text", _TEXT_SCHEMA, "_event")
+            .withColumn("problem", _once(problem)).drop("_text", "_event"))
 
 
 def wire_decode(messages: DataFrame) -> DataFrame:
@@ -158,9 +209,8 @@ def wire_roundtrip(landed: DataFrame) -> DataFrame:
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose body is not a readable JSON object, with the kind of fault."""
-    return (messages
-            .select("msg_partition", "msg_offset",
-                    body_problem(F.col("value")).alias("problem"), "value")
+    return (with_body_problem(messages.select("msg_partition", "msg_offset", "value"))
+            .select("msg_partition", "msg_offset", "problem", "value")
             .filter(F.col("problem").isNotNull()))
 
 
@@ -195,10 +245,8 @@ def topic_schema_profile(messages: DataFrame) -> DataFrame:
     ``share`` is the part of the readable messages; ``expected`` tells whether the decoder
     reads the key in that type.  Of a key that one object repeats, the last value counts.
     """
-    text = body_text(F.col("value"))
-    readable = (messages.where(F.is_valid_utf8(text))
-                .select("broker_ts", _parsed_object(text, "MAP<STRING, VARIANT>").alias("event"))
-                .where(F.col("event").isNotNull()))
+    texts = messages.select("broker_ts", body_text(F.col("value")).alias("text")).where(F.is_valid_utf8("text"))
+    readable = _with_object(texts, "text", "MAP<STRING, VARIANT>", "event").drop("text").where(F.col("event").isNotNull())
     entries = F.transform(F.array_distinct(F.map_keys("event")), lambda key: F.struct(
         key.alias("field"), F.element_at(F.filter(F.map_entries("event"), lambda e: e.key == key), -1).value.alias("value")))
     found = readable.select("broker_ts", F.inline(entries))
