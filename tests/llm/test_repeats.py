@@ -51,8 +51,7 @@ def test_passages_that_repeat_a_window_are_found():
     assert n_found > 100
 
 
-def test_repeats_equal_a_lookup_of_every_window(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5_000)
+def test_repeats_equal_a_lookup_of_every_window(spark):
     pick = random.Random(3)
     base = prose(1, 900)
     texts = [None, "", "x" * 99, "x" * 100, "x" * 101, "ab" * 400, "é" * 300, base, base, base[:3000] + "?" + base[3000:]]
@@ -62,7 +61,7 @@ def test_repeats_equal_a_lookup_of_every_window(spark, monkeypatch):
     texts += ["q" * 150, prose(7, 40)[:50] * 3, *[prose(8, 40)[:31] * 5] * 3, prose(9, 40) + prose(10, 40)[:40] * 5 + prose(11, 40)]
     pick.shuffle(texts)
     docs = with_clashing_columns(documents(spark, texts), "file", "start", "kept", "anchors").repartition(5)
-    rows = repeats.without_repeats(docs, with_text=True).orderBy("doc_id").collect()
+    rows = repeats.without_repeats(docs, with_text=True, block_bytes=5_000).orderBy("doc_id").collect()
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == plainly_cleaned(texts)
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in rows)
 
@@ -72,3 +71,17 @@ def test_repeated_ids_and_empty_table(spark):
     rows = repeats.without_repeats(documents(spark, [text, text, text], [4, None, 4])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (4, len(text)), (4, len(text))]
     assert repeats.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_thousands_of_blocks_in_one_task(spark):
+    shared = prose(1, 30)
+    texts = [prose(i, 3) + (shared if i % 100 == 7 else "") for i in range(2_200)]
+    rows = repeats.without_repeats(documents(spark, texts).coalesce(1), block_bytes=1).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans) for r in rows] == [found[:3] for found in plainly_cleaned(texts)]
+
+
+def test_a_text_longer_than_a_block(spark):
+    passage, filling = prose(1, 40), random.Random(1).randbytes(4_500_000).hex()
+    texts = [passage, filling + passage, "short", passage[:150]]
+    rows = repeats.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed) for r in rows] == [(len(t), n) for t, n in zip(texts, [0, len(passage), 0, 150])]

@@ -85,3 +85,5 @@ def test_quotation_counts_apart():
     assert counts("what a Blarghead, really") == [1, 0, 0, 0]
     assert counts("you are a blarghaed blargheads") == [0, 1, 0, 1]
     assert counts('they wrote "blarghead" there') == [0, 0, 1, 0]
+    assert counts("look,you/blarghead") == [1, 0, 0, 1] and counts("<b>blarghead</b>") == [1, 0, 0, 0]
+    assert counts("a so-called-blarghead") == [0, 0, 1, 0]

@@ -29,6 +29,9 @@ GRAM = 32
 #: Strings of that length in a window.
 WINDOW_GRAMS = WINDOW - GRAM + 1
 BLOCK_BYTES = 8 << 20
+#: A place is a block number and, in this many bits, a byte within the block.  Blocks with a
+#: longer text take as many numbers as it needs.  A task may write a million blocks.
+PLACE_BITS, TASK_BITS = 23, 20
 #: Text whose anchors are compared in one task.
 BIN_BYTES = 64 << 20
 #: Passages sorted together; those of one anchor always are.
@@ -142,7 +145,12 @@ def first_windows(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
+def numbers_of(n_bytes: int) -> int:
+    """How many block numbers a block takes."""
+    return max(1, -(-n_bytes >> PLACE_BITS))
+
+
+def write_blocks(docs: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write the texts in order of ``doc_id`` (then text) as block files; returns ``file, n_bytes``.
 
     A block's number leads its name and grows with the order.
@@ -151,7 +159,7 @@ def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, inner = file_system(folder)
         files.create_dir(inner, recursive=True)
-        number, ids, texts, size = TaskContext.get().partitionId() << 11, [], [], 0
+        number, ids, texts, size = TaskContext.get().partitionId() << TASK_BITS, [], [], 0
 
         def close() -> pa.RecordBatch:
             name = f"{number}-{uuid.uuid4().hex}.arrow"
@@ -164,9 +172,9 @@ def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
                 data = text.encode("utf-8", "replace")
-                if ids and size + len(data) > BLOCK_BYTES:
+                if ids and size + len(data) > block_bytes:
                     yield close()
-                    number, ids, texts, size = number + 1, [], [], 0
+                    number, ids, texts, size = number + numbers_of(size), [], [], 0
                 ids.append(doc_id)
                 texts.append(data)
                 size += len(data)
@@ -182,7 +190,7 @@ def read_block(folder: str, name: str) -> Iterator[tuple[int | None, int, bytes]
     files, inner = file_system(folder)
     with files.open_input_file(f"{inner}/{name}") as source:
         table = pa.ipc.open_file(source).read_all()
-    place = int(name.split("-")[0]) << 32
+    place = int(name.split("-")[0]) << PLACE_BITS
     for doc_id, text in zip(table.column("doc_id"), table.column("text")):
         data = text.as_py()
         yield doc_id.as_py(), place, data
@@ -209,7 +217,7 @@ def repeated_anchors(blocks: DataFrame, folder: str, n_bins: int) -> DataFrame:
             numbers, at = np.unique(bins[order], return_index=True)
             parts = np.split(values[order], at[1:]) if len(numbers) else []
             yield pa.RecordBatch.from_pydict({
-                "bin": pa.array(numbers), "file": [name] * len(parts), "anchors": pa.array([p.tobytes() for p in parts], pa.binary())})
+                "bin": pa.array(numbers), "file": pa.array([name] * len(parts), pa.string()), "anchors": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         own = [np.frombuffer(a, np.int64) for a in table.column("anchors").to_pylist()]
@@ -297,7 +305,7 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
     return stored(ordered.mapInArrow(compare, "start bigint, repeats binary"), "compared-passages")
 
 
-def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, with_text: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document, what is left without the bytes of windows that also start earlier.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, with ``with_text``, the
@@ -306,7 +314,7 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     texts are empty.  Columns besides ``doc_id`` and ``text`` are ignored.
     """
     folder = new_work_dir(docs.sparkSession, "block-files")
-    blocks = write_blocks(docs, folder)
+    blocks = write_blocks(docs, folder, block_bytes)
     n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     repeated = repeated_anchors(blocks, folder, max(12, n_bytes // BIN_BYTES))
     compared = compared_passages(repeated, folder)
@@ -334,7 +342,9 @@ def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names[: 5 + with_text])
 
     number = F.split("file", "-")[0].cast("bigint")
-    found = compared.join(blocks.select("file", number.alias("block")), F.shiftright("start", 32) == F.col("block"))
+    further = F.shiftright(F.greatest(F.col("n_bytes") - 1, F.lit(0)), PLACE_BITS)
+    numbered = blocks.select("file", F.explode(F.sequence(number, number + further)).alias("block"))
+    found = compared.join(numbered, F.shiftright("start", PLACE_BITS) == F.col("block"))
     known = (blocks.select("file").unionByName(repeated, allowMissingColumns=True)
              .unionByName(found.select("file", "start", "repeats"), allowMissingColumns=True))
     return known.groupBy("file").applyInArrow(clean, schema + (", kept binary" if with_text else ""))

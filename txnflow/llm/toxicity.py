@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from txnflow.llm.tables import texts_of
 
-#: Most labelled documents to learn from, and most terms in the lexicon.
+#: Most labelled documents to learn from.
 SAMPLE_ROWS = 20_000
-MAX_TERMS = 2_000
 #: A term is in at least this many toxic documents and this share of them, and few others hold it.
+#: The share bounds the lexicon: to a hundred times the terms of one document.
 MIN_DOCS, MIN_SHARE, MIN_PRECISION = 8, 0.01, 0.9
 #: Terms are whole words, and beginnings of words of these lengths (ended by a "*") for inflected ones.
 STEMS = (4, 5)
@@ -24,6 +24,8 @@ MARGIN = 4  # words on either side of a term that tell how it is used
 QUOTES = '"“”„«»'
 REPORTING = frozenset("said says wrote writes quoted quotes called calls word words term terms slur insult".split())
 ADDRESSING = frozenset("you your yours you're youre u ur".split())
+#: Signs that part words, as in "you/term" or "<b>term</b>"; others may stand for a letter.
+APART = str.maketrans(dict.fromkeys("/\\<>()[]{}=,;:.|_-+&#", " "))
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”„«»…’‘"
 
 
@@ -104,7 +106,7 @@ class LexiconAutomaton(dict):
 
 def features(text: str, lexicon: LexiconAutomaton) -> list[float]:
     """How many terms are used outright, misspelt, in quotation, and towards the reader."""
-    words = text.lower().split()
+    words = text.lower().translate(APART).split()
     outright = misspelt = quoted = addressed = 0
     for at, errors in enumerate(map(lexicon.__getitem__, words)):
         if errors is None:
@@ -131,8 +133,7 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     n_toxic = rows.where("toxic = 1").count()
     found = (rows.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term")).groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("docs"))
-             .where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * n_toxic)) & (F.col("toxic") >= MIN_PRECISION * F.col("docs")))
-             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS))
+             .where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * n_toxic)) & (F.col("toxic") >= MIN_PRECISION * F.col("docs"))))
     return sorted(r.term for r in found.collect())
 
 
