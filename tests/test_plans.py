@@ -21,7 +21,7 @@ def _root():
 
 
 def _jobs():
-    skip = {"landed", "messages", "archive_objects", "clean"}
+    skip = {"landed", "messages", "archive_objects", "clean", "counted"}
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                   if f.__module__ == jobs.__name__ and n not in skip)
 
@@ -44,9 +44,10 @@ def test_first_arrival_reduced_before_shuffle(spark):
 
 
 def test_gold_scan_is_pruned(spark):
-    plan = plan_text(balances.user_balances(jobs.clean(spark, _root())))
+    plan = plan_text(balances.user_balances(jobs.counted(spark, _root())))
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
-    for unused in ("description", "channel", "currency"):
+    # The currency decides between copies that differ in event time, so it is read.
+    for unused in ("description", "channel"):
         assert unused not in schema
     assert "IsNotNull(transaction_id)" in plan
 

@@ -9,8 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from txnflow.operators import alerts
 from txnflow.operators.sequence import ordinal_in_group, prefix_total, trailing_count
 
+from .conftest import plan_text
+
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
@@ -78,3 +81,8 @@ def test_ordinal_in_group(spark):
         first = ordered[0]
         for k, r in enumerate(ordered, start=1):
             assert got[(r[0], r[1])] == (k, first[0], first[1])
+
+
+def test_both_burst_rules_share_one_exchange(spark):
+    clean = spark.range(1).selectExpr("'t' transaction_id", "'u' user_id", "1.0D amount", "'deposit' type", "now() event_timestamp")
+    assert plan_text(alerts.fraud_rule_hits(clean), "simple").count("Exchange hashpartitioning") == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnflow.operators import balances, quality
 from txnflow.plans import chain
 from txnflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, WIRE_SCHEMA
+from txnflow.sources.tables import file_stream
 from txnflow.streaming.jobs import StreamTables, topic_to_balances
 
 # Steps of (id, event time); every row is a deposit of 10.00 by one user.
@@ -66,6 +67,24 @@ def test_watermark_loses_late_new_event(spark, base):
     assert {r.transaction_id for r in got.collect()} == {"a", "b"}
 
 
+def test_an_event_dated_ahead_makes_no_others_late(spark, base):
+    landing = os.path.join(base, "landing")
+    for i, rows in enumerate([[("ahead", "23:59")], [("b", "12:40")], [("old", "09:00"), ("c", "13:30")]]):
+        _write_step(spark, landing, i, rows, dt.datetime(2026, 3, 1, 13 + i, tzinfo=dt.timezone.utc))
+        got = StreamTables(spark, os.path.join(base, "tables")).run_watermarked_clean(landing, "1 hour")
+    assert {r.transaction_id for r in got.collect()} == {"ahead", "b", "c"}
+
+
+def test_a_large_delivery_is_cut_by_size(spark, base):
+    landing, sizes = os.path.join(base, "landing"), []
+    for i in range(6):
+        _write_step(spark, landing, i, [(f"t{i}", "10:00")], dt.datetime(2026, 3, 1, 13, tzinfo=dt.timezone.utc))
+    largest = max(f.stat().st_size for f in pathlib.Path(landing).iterdir())
+    stream = file_stream(spark, landing, BRONZE_SCHEMA, max_bytes_per_trigger=2 * largest + 10)
+    chain.each_increment(stream, os.path.join(base, "progress"), lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [2, 2, 2]
+
+
 def test_redelivery_repeats_dead_letters_only(spark, base):
     landing = os.path.join(base, "landing")
     rows = [("x", "10:00"), ("y", "10:01")]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.money import amount_parts, combine_parts, exact_sum
 from ..functions.times import MICROS_PER_SECOND, run_time
 from ..schemas import ALERT_COLUMNS
-from .sequence import joined_runs, trailing_count
+from .sequence import joined_runs, trailing_count, trailing_counts
 
 THRESHOLD = 100_000.0
 LARGE = "large_withdrawal"
@@ -115,14 +115,15 @@ def repeated_amount_alerts(clean: DataFrame, limit: int = REPEATED_AMOUNT_LIMIT,
 def with_burst_counts(clean: DataFrame) -> DataFrame:
     """The columns that the rules read, with both burst counts as ``_hf`` and ``_ra``."""
     slim = clean.select("transaction_id", "user_id", "amount", "type", "event_timestamp")
-    return with_repeated_amount_count(with_high_frequency_count(slim, out="_hf"), out="_ra")
+    return trailing_counts(slim, ["user_id"], "event_timestamp", {
+        "_hf": ((), HIGH_FREQUENCY_HORIZON_S), "_ra": (("amount",), REPEATED_AMOUNT_HORIZON_S)})
 
 
 def fraud_rule_hits(clean: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every rule each clean transaction meets, one row per (transaction, rule).
 
     The four rules are evaluated in one pass over the clean rows: the two
-    threshold rules as columns, then the two burst counts as chained windows,
+    threshold rules as columns, then the two burst counts as windows over one exchange,
     and the hits are unpivoted with ``explode`` (no joins).
     """
     flagged = with_burst_counts(clean)

@@ -112,6 +112,16 @@ def transactions_clean(landed: DataFrame, now=None, strict: bool = False) -> Dat
     return clean_with_arrival(landed, now, strict).drop("ingested_at")
 
 
+def counted_rows(landed: DataFrame, strict: bool = False) -> DataFrame:
+    """The clean rows for jobs that need neither channel nor description, which are null.
+
+    These two come last in the order of arrival, so copies that they would tell apart agree in
+    every other column.  Without them, the long descriptions are neither read nor shuffled.
+    """
+    unread = {c: F.lit(None).cast("string") for c in ("channel", "description")}
+    return transactions_clean(landed.withColumns(unread), strict=strict)
+
+
 def replayable(landed: DataFrame, clean: DataFrame) -> DataFrame:
     """Landed rows that can join the clean table now: one per id that it lacks.
 

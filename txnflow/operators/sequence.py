@@ -49,10 +49,22 @@ def trailing_count(df: DataFrame, keys: Sequence[str], time_col: str,
     Rows with a null time take no part and get a null count.  Rows with equal
     time count each other.  Bounds are inclusive.
     """
-    bucket_seconds = bucket_seconds or default_bucket_seconds(horizon_seconds)
-    if horizon_seconds > bucket_seconds:
+    return trailing_counts(df, keys, time_col, {out: ((), horizon_seconds)}, bucket_seconds)
+
+
+def trailing_counts(df: DataFrame, keys: Sequence[str], time_col: str,
+                    counts: Mapping[str, tuple[Sequence[str], float]],
+                    bucket_seconds: int | None = None) -> DataFrame:
+    """Add several trailing counts that share one exchange.
+
+    ``counts`` gives, for each new column, the further keys that rows must share and the horizon
+    in seconds; each is as in ``trailing_count``.
+    """
+    longest = max(horizon for _, horizon in counts.values())
+    bucket_seconds = bucket_seconds or default_bucket_seconds(longest)
+    if longest > bucket_seconds:
         raise ValueError("horizon must not exceed the bucket width")
-    horizon = int(round(horizon_seconds * MICROS_PER_SECOND))
+    reach = int(round(longest * MICROS_PER_SECOND))
     width = int(bucket_seconds * MICROS_PER_SECOND)
     us = _micros(time_col)
     # Null-time rows are spread over many dummy buckets so that they never
@@ -62,15 +74,17 @@ def trailing_count(df: DataFrame, keys: Sequence[str], time_col: str,
     # One pass: a row near the end of its bucket is emitted twice, the second
     # time as a look-back-only ghost in the next bucket.
     near_end = F.col("_us").isNotNull() & (
-        F.col("_us") + F.lit(horizon) >= (F.floor(F.col("_us") / F.lit(width)) + 1) * F.lit(width))
+        F.col("_us") + F.lit(reach) >= (F.floor(F.col("_us") / F.lit(width)) + 1) * F.lit(width))
     copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     rows = (df.withColumn("_us", us)
               .withColumn("_ghost", F.explode(copies))
               .withColumn("_bucket", bucket + F.col("_ghost").cast("long")))
-    w = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
-         .rangeBetween(-horizon, 0))
-    counted = rows.withColumn(out, F.when(F.col("_us").isNotNull(), F.count(F.lit(1)).over(w)))
-    return counted.filter(~F.col("_ghost")).drop("_us", "_bucket", "_ghost")
+    # Rows dealt by the common keys and the bucket lie right for every further key as well.
+    for out, (more, horizon) in sorted(counts.items(), key=lambda c: len(c[1][0])):
+        w = (Window.partitionBy(*keys, "_bucket", *more).orderBy("_us")
+             .rangeBetween(-int(round(horizon * MICROS_PER_SECOND)), 0))
+        rows = rows.withColumn(out, F.when(F.col("_us").isNotNull(), F.count(F.lit(1)).over(w)))
+    return rows.filter(~F.col("_ghost")).drop("_us", "_bucket", "_ghost")
 
 
 def prefix_total(df: DataFrame, keys: Sequence[str], time_col: str,

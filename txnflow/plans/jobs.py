@@ -46,6 +46,10 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     return Q.transactions_clean(landed(spark, root))
 
 
+def counted(spark: SparkSession, root: str) -> DataFrame:
+    return Q.counted_rows(landed(spark, root))
+
+
 # Silver tables -------------------------------------------------------------
 
 def dlq_transactions(spark, root):
@@ -125,35 +129,35 @@ def alerts_by_reason(spark, root):
 # Gold ------------------------------------------------------------------------
 
 def user_balances(spark, root):
-    return tables.saved(B.user_balances(clean(spark, root)), "user_balances")
+    return tables.saved(B.user_balances(counted(spark, root)), "user_balances")
 
 
 def user_balances_by_user(spark, root):
-    return B.user_balances_by_user(clean(spark, root))
+    return B.user_balances_by_user(counted(spark, root))
 
 
 def user_balances_strict(spark, root):
-    return B.user_balances(Q.transactions_clean(landed(spark, root), strict=True))
+    return B.user_balances(Q.counted_rows(landed(spark, root), strict=True))
 
 
 def currency_mix(spark, root):
-    return B.currency_mix(clean(spark, root))
+    return B.currency_mix(counted(spark, root))
 
 
 def top_balances(spark, root):
-    return B.top_balances(B.user_balances(clean(spark, root)))
+    return B.top_balances(B.user_balances(counted(spark, root)))
 
 
 def split_customer_profiles(spark, root):
-    return B.split_customer_profiles(clean(spark, root))
+    return B.split_customer_profiles(counted(spark, root))
 
 
 def running_balance_series(spark, root):
-    return B.running_balance_series(clean(spark, root))
+    return B.running_balance_series(counted(spark, root))
 
 
 def daily_user_movements(spark, root):
-    return B.daily_user_movements(clean(spark, root))
+    return B.daily_user_movements(counted(spark, root))
 
 
 def daily_close_restatements(spark, root):

@@ -55,10 +55,16 @@ MAX_FILE_AGE = "36500d"
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int = 100, max_file_age: str = MAX_FILE_AGE,
-                **options) -> DataFrame:
-    """New files of a folder as a stream with a declared schema and a cap per micro-batch."""
-    return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+                max_bytes_per_trigger: int | str | None = None, **options) -> DataFrame:
+    """New files of a folder as a stream with a declared schema and a cap per micro-batch.
+
+    The cap is a number of files or, with ``max_bytes_per_trigger``, their size (such as
+    ``"10g"``), which keeps batches alike where file sizes differ.  A micro-batch takes at least
+    one file.
+    """
+    cap = {"maxFilesPerTrigger": max_files_per_trigger} if max_bytes_per_trigger is None \
+        else {"maxBytesPerTrigger": max_bytes_per_trigger}
+    return (spark.readStream.format(fmt).schema(schema).options(**cap)
             .option("maxFileAge", max_file_age).options(**options).load(path))
 
 

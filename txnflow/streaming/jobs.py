@@ -47,7 +47,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
 
     A rewritten upstream file appears under a new name and is read as new rows;
     nothing fails (the dead-letter table then repeats those rows, the clean
-    table absorbs them).  ``maxFilesPerTrigger`` caps each micro-batch.
+    table absorbs them).  ``max_files_per_trigger`` caps each micro-batch, or
+    ``max_bytes_per_trigger`` among the options, as in ``file_stream``.
     """
     configure(spark)
     return file_stream(spark, landing_dir, BRONZE_SCHEMA, fmt, max_files_per_trigger, **options)
@@ -103,11 +104,14 @@ def watermarked_clean_stream(landed: DataFrame, delay: str = "1 hour", now=None)
     watermark; state older than that is dropped.  The price: an event whose
     time is already older than the watermark when it arrives is discarded, even
     if it is new.  Rows with unreadable event time cannot be placed against the
-    watermark and are left out.
+    watermark and are left out.  An event can't be later than its landing, so one that is
+    dated ahead moves the watermark only that far and makes no others late.
     """
-    timed = (landed.withColumn("_event_time", parse_instant(F.col("event_timestamp")))
+    event_time = parse_instant(F.col("event_timestamp"))
+    timed = (landed.withColumn("_event_time", event_time)
              .filter(F.col("_event_time").isNotNull())
-             .withWatermark("_event_time", delay))
+             .withColumn("_known_by", F.least("_event_time", quality.arrival_instant()))
+             .withWatermark("_known_by", delay))
     deduped = timed.dropDuplicatesWithinWatermark(["transaction_id"])
     kept = deduped.filter(rules.passes_expectations())
     return kept.select(*quality.clean_columns(now, event_time=F.col("_event_time")))
