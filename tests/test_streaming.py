@@ -14,7 +14,7 @@ from txnflow.operators import balances, quality
 from txnflow.plans import chain
 from txnflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, WIRE_SCHEMA
 from txnflow.sources.tables import file_stream
-from txnflow.streaming.jobs import StreamTables, topic_to_balances
+from txnflow.streaming.jobs import StreamTables, topic_stream, topic_to_balances, watch_feed
 
 # Steps of (id, event time); every row is a deposit of 10.00 by one user.
 STEPS = [
@@ -289,3 +289,22 @@ def test_replay_ranks_rows_as_landed_and_raises_their_alerts(spark, base):
     tables.process(landed, 0)
     assert [r.type for r in tables.replay(landed).collect()] == ["withdrawal"]
     assert [r.transaction_id for r in tables.read("fraud_alerts").collect()] == ["a"]
+
+
+def test_feed_health_is_updated_and_survives_restarts(spark, base):
+    """Made-up messages: 100 per hour and delivery with delays of 1 to 100 seconds, some broken."""
+    topic = os.path.join(base, "topic")
+    for part in range(2):
+        rows = []
+        for hour in (9, 10):
+            for i in range(1, 101):
+                at = dt.datetime(2026, 3, 1, hour, 0, 0)
+                sent = (at - dt.timedelta(seconds=i + 100 * part)).isoformat() + "Z"
+                rows.append((200 * part + i, hour, "t", None, bytearray('{"transaction_id":"a","user_id":"u","type":"%s","amount":1,"timestamp":"%s"}'
+                                                                        % ("deposit" if i > 10 else "gift", sent), "utf-8"), at))
+        rows += [(900 + part, 1, "t", None, None, dt.datetime(2026, 3, 1, 11)), (910 + part, 1, "t", None, bytearray(b"{oops"), dt.datetime(2026, 3, 1, 11))]
+        spark.createDataFrame(rows, WIRE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        hours = watch_feed(topic_stream(spark, topic), os.path.join(base, "hours"), os.path.join(base, "progress"))
+    found = [tuple(r)[1:] for r in hours.orderBy("hour").collect()]
+    assert [f[0] for f in found] == [200, 200, 4] and [f[2:4] for f in found] == [(0, 20), (0, 20), (4, 4)]
+    assert all(abs(f[4] - 100) <= 2 and abs(f[5] - 198) <= 2 for f in found[:2]) and found[2] == (4, 10, 4, 4, None, None)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.times import run_time, utc_text
+from ..functions.times import MICROS_PER_SECOND, parse_instant, run_time, utc_text
 from ..schemas import BRONZE_COLUMNS, EVENT_FIELDS
 from ..sources.topic import body_text, with_decoded, with_null_named
 
@@ -37,6 +37,24 @@ def ingest_rejects_by_reason(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: volume, unreadable and rejected messages, and delays in seconds.
+
+    A message's delay is its arrival minus its event time; those without a readable one have
+    none.  The median and the 99th percentile are approximate, to a ten-thousandth in rank.
+    """
+    event = lambda field: F.col(f"_e.{field}")
+    delay = (F.unix_micros("broker_ts") - F.unix_micros(parse_instant(event("timestamp")))) / MICROS_PER_SECOND
+    rows = with_decoded(messages.select("broker_ts", "value"), F.col("value"), "_e").select(
+        F.date_trunc("hour", "broker_ts").alias("hour"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"),
+        event("readable").alias("readable"), delay.alias("delay"), *[event(f).alias(f) for f in ("transaction_id", "user_id", "amount", "type")])
+    return (rows.withColumn("reason", rules.ingest_reason()).groupBy("hour").agg(
+                F.count("*").alias("messages"), F.sum("size").cast("bigint").alias("bytes"), F.count_if(~F.col("readable")).alias("unreadable"),
+                F.count("reason").alias("rejected"), F.percentile_approx("delay", [0.5, 0.99], 10_000).alias("delays"))
+            .select("hour", "messages", "bytes", "unreadable", "rejected",
+                    F.get("delays", F.lit(0)).alias("median_delay"), F.get("delays", F.lit(1)).alias("p99_delay")))
+
+
 def landed_rows(messages: DataFrame, now=None, keep: Sequence[str] = ()) -> DataFrame:
     """One landing-table row per message, nothing dropped or merged.
 

@@ -388,6 +388,16 @@ class StreamTables:
 
 # Topic consumer --------------------------------------------------------------------
 
+def watch_feed(messages: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Keep ``table`` at the hourly health of a topic stream; returns it.
+
+    The figures are kept in streaming state, so a restart counts no message again, and the
+    table is replaced after each micro-batch for monitoring to read.
+    """
+    run_each_batch(ingest_ops.feed_health(messages), lambda hours, _: hours.write.mode("overwrite").parquet(table), checkpoint, "complete")
+    return messages.sparkSession.read.parquet(table)
+
+
 def ingest_topic(spark: SparkSession, messages: DataFrame, landing_dir: str,
                  archive_dir: str, checkpoint_dir: str, now=None,
                  landing_table: str | None = None) -> None:
