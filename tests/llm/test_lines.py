@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 
 from tests.conftest import plan_text
@@ -53,3 +54,15 @@ def test_repeated_missing_ids_and_empty_table(spark):
         assert sorted(r.text for r in rows) == [""] * 11 + [common + "\nshort"]
         assert [r.doc_id for r in rows if r.text] == [ids[-1]]
     assert lines.cleaned_texts(documents(spark, [])).count() == 0
+
+
+def test_time_grows_with_the_lines_of_a_text(spark):
+    def seconds(n_lines):
+        text = "\n".join(f"line {n} of a long text" for n in range(n_lines))
+        docs = stored(documents(spark, [text] * 12, sources=[f"s{i}" for i in range(12)]), "documents")
+        began = time.monotonic()
+        assert [r.text for r in lines.without_boilerplate(docs).orderBy("doc_id").collect()] == [text] + [""] * 11
+        return time.monotonic() - began
+
+    seconds(100)
+    assert seconds(40_000) < 8 * seconds(10_000)

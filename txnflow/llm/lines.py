@@ -29,22 +29,22 @@ def line_hash(line: Column) -> Column:
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The hashes in ``lines(line, site)`` that occur on at least ``min_sites`` distinct sites.
+    """The lines in ``lines(line, site, holder)`` that occur on at least ``min_sites`` distinct
+    sites, each with the least of its holders as ``first``.
 
-    Lines of a single site, which most are, drop out first by their least and greatest site.
-    The others get a HyperLogLog sketch of their sites, merged from one sketch per task, so a
-    line that stands everywhere costs no more than others.  Where the estimate is within a
-    tenth of the limit, the distinct sites are counted.
+    One aggregation finds both: every task merges its rows of a line into one HyperLogLog sketch
+    of sites and one holder before the shuffle, so a line that stands everywhere costs no more
+    than others.  Where the estimate is within a tenth of the limit, the distinct sites are
+    counted.
     """
-    several = (lines.groupBy("line").agg(F.min("site").alias("least"), F.max("site").alias("most"))
-               .where("least <> most").select("line"))
-    shared = stored(lines.join(several, "line", "left_semi"), "shared-lines")
-    spread = stored(shared.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_PRECISION)).alias("sites")), "line-spread")
-    near = spread.where(F.col("sites").between((1 - NEAR) * min_sites, (1 + NEAR) * min_sites)).select("line")
-    counted = (shared.join(near, "line", "left_semi").distinct().groupBy("line").count()
-               .where(F.col("count") >= min_sites).select("line"))
-    return spread.where(F.col("sites") > (1 + NEAR) * min_sites).select("line").unionByName(counted)
+    spread = stored(lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_PRECISION)).alias("sites"),
+        F.min("holder").alias("first")).where(F.col("sites") >= (1 - NEAR) * min_sites), "line-spread")
+    clear = F.col("sites") > (1 + NEAR) * min_sites
+    counted = (lines.join(spread.where(~clear), "line", "left_semi").select("line", "site").distinct()
+               .groupBy("line").count().where(F.col("count") >= min_sites))
+    return (spread.where(clear).unionByName(spread.where(~clear).join(counted, "line", "left_semi"))
+            .select("line", "first"))
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -56,25 +56,28 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
     without a site count as one site together.  Documents whose lines all go keep an empty
     text; null texts stay null.  All columns and rows are kept.
     """
-    written = F.filter(lines_of(F.col("text")), lambda x: bare(x) != "")
-    lines = stored(docs.select(
-        "doc_id", F.xxhash64("text", site).alias("version"), F.xxhash64(site).alias("site"),
-        F.explode(F.transform(written, line_hash)).alias("line")), "lines")
-    common = boilerplate(lines.select("line", "site"), min_sites)
-    holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")
-    first = stored(lines.join(common, "line").groupBy("line").agg(F.min(holder).alias("first")), "first-holders")
-    found = (lines.join(first, "line").where(holder != F.col("first"))
-             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("common"))
-             .select(F.col("doc_id").alias("found_id"), F.col("version").alias("found_version"),
-                     F.struct("common").alias("found")))
+    hashes = F.transform(lines_of(F.col("text")), lambda x: F.when(bare(x) != "", line_hash(x)))
+    holder = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text", site).alias("version"))
+    # What is the same for all lines of a text comes before they part, so that it is found once.
+    hashed = docs.select(holder.alias("holder"), F.xxhash64(site).alias("site"), hashes.alias("hashes"))
+    lines = stored(hashed.select("holder", "site", F.posexplode("hashes").alias("place", "line"))
+                   .where("line is not null"), "lines")
+    first = stored(boilerplate(lines, min_sites), "first-holders")
+    found = (lines.join(first, "line").where("holder <> first")
+             .groupBy("holder").agg(F.collect_set("place").alias("places"))
+             .select(F.col("holder.doc_id").alias("found_id"), F.col("holder.version").alias("found_version"),
+                     F.struct("places").alias("found")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
-    kept = F.filter(lines_of(text), lambda x: ~F.array_contains(F.col("found.common"), line_hash(x)))
-    cleaned = F.when(F.col("found").isNull(), text).otherwise(F.array_join(kept, "\n"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("found_id"))
             & (F.xxhash64(text, F.col(f"doc.`{site}`")) == F.col("found_version")))
-    return (rows.join(found, same, "left")
-            .select(*((cleaned if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns)))
+    # The exploded array of one makes splitting a step of its own; inside ``transform`` it would be repeated per line.
+    split = rows.join(found, same, "left").select(
+        "doc", "found", F.explode(F.array(F.when(F.col("found").isNotNull(), lines_of(text)))).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("found.places"))
+    cleaned = F.when(F.col("found").isNull(), text).otherwise(
+        F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n"))
+    return split.select(*((cleaned if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def cleaned_texts(docs: DataFrame) -> DataFrame:
