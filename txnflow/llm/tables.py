@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -29,5 +31,8 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and inner path of a URI or absolute path (local, HDFS, S3, GCS)."""
-    return fs.FileSystem.from_uri(path)
+    """The Arrow file system and inner path of a URI or absolute path (local, HDFS, S3, GCS).
+
+    Spark's names for S3, ``s3a`` and ``s3n``, are taken as well.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
