@@ -35,7 +35,7 @@ def signed_amount() -> Column:
     return F.when(_is_deposit(), F.col("amount")).otherwise(-F.col("amount"))
 
 
-def _partial_aggs() -> list[Column]:
+def partial_sums() -> list[Column]:
     """Decimal partial totals; re-aggregating them gives exact roll-ups."""
     dep = F.when(_is_deposit(), F.col("amount"))
     wd = F.when(F.col("type").isin(*DEBITS), F.col("amount"))
@@ -48,6 +48,12 @@ def _partial_aggs() -> list[Column]:
             F.max("event_timestamp").alias("last_updated")]
 
 
+def rolled_up() -> list[Column]:
+    """Aggregates that join partial totals of several groups into one."""
+    return [*[F.sum(c).alias(c) for c in ("_b", "_bi", "_d", "_di", "_w", "_wi", "transaction_count")],
+            F.max("last_updated").alias("last_updated")]
+
+
 def finish_partials(df: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Turn decimal partial totals (from ``balance_partials``) into Gold columns."""
     return df.select(
@@ -61,7 +67,7 @@ def finish_partials(df: DataFrame, keys: Sequence[str], extra: Sequence[str] = (
 
 def balance_partials(clean: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
     """Per-key decimal totals, before conversion to doubles."""
-    return clean.groupBy(*keys).agg(*_partial_aggs())
+    return clean.groupBy(*keys).agg(*partial_sums())
 
 
 def user_balances(clean: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
@@ -76,13 +82,7 @@ def user_balances_by_user(clean: DataFrame) -> DataFrame:
     once and the roll-up only touches one row per profile.
     """
     parts = balance_partials(clean, GOLD_KEY)
-    rolled = parts.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("profiles"),
-        F.sum("_b").alias("_b"), F.sum("_bi").alias("_bi"),
-        F.sum("_d").alias("_d"), F.sum("_di").alias("_di"),
-        F.sum("_w").alias("_w"), F.sum("_wi").alias("_wi"),
-        F.sum("transaction_count").alias("transaction_count"),
-        F.max("last_updated").alias("last_updated"))
+    rolled = parts.groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles"), *rolled_up())
     return finish_partials(rolled, ["user_id"], [F.col("profiles").cast("long")])
 
 

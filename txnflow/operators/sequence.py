@@ -176,3 +176,54 @@ def joined_runs(df: DataFrame, keys: Sequence[str], time_col: str, order: str,
                 .withColumn(out, F.sum("_begins").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                 .groupBy(*by, out).agg(*[column.alias(name) for name, column in merged.items()]))
     return runs
+
+
+def sums_before(df: DataFrame, keys: Sequence[str], row_id: str, time_col: str,
+                reaches: Mapping[str, int], values: Mapping[str, Column],
+                bucket_seconds: int = 3600) -> DataFrame:
+    """Per row of ``df``, sums over the rows of the same ``keys`` that came before it.
+
+    Returns ``row_id``, ``previous`` (the latest earlier time) and, for each value and reach,
+    ``<value>_<reach>``: the sum over times in ``[t - reach, t)``, null if there are none.  Ids
+    are unique; ids, keys and times aren't null.  Reaches are whole numbers of buckets.
+
+    However long the reach, no task sees more than a bucket of one key's rows: a row's sum is
+    made of the rows before it in its own bucket, the totals of the whole buckets between, and
+    the end of the bucket in which its reach begins.  A marker placed there collects that end.
+    """
+    if any(reach % bucket_seconds for reach in reaches.values()):
+        raise ValueError("reaches must be whole numbers of buckets")
+    width = bucket_seconds * MICROS_PER_SECOND
+    own = F.col("_back") == 0
+    rows = df.select(F.col(row_id).alias("_id"), *keys, _micros(time_col).alias("_us"),
+                     *[value.alias(f"_{name}") for name, value in values.items()])
+    by_bucket = rows.groupBy(*keys, F.floor(F.col("_us") / width).alias("_bucket")).agg(
+        F.max("_us").alias("_latest"), *[F.sum(f"_{name}").alias(f"_{name}") for name in values])
+    buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    between = by_bucket.select(
+        *keys, "_bucket", F.max("_latest").over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_latest"),
+        *[F.sum(f"_{name}").over(buckets.rangeBetween(1 - reach // bucket_seconds, -1)).alias(f"_{name}_{out}")
+          for name in values for out, reach in reaches.items() if reach > bucket_seconds])
+    backs = F.array(*[F.lit(back).cast("long") for back in (0, *reaches.values())])
+    placed = (rows.withColumn("_back", F.explode(backs))
+              .withColumn("_at", F.col("_us") - F.col("_back") * MICROS_PER_SECOND)
+              .withColumn("_bucket", F.floor(F.col("_at") / width)))
+    inside = Window.partitionBy(*keys, "_bucket")
+    before = inside.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    after = inside.orderBy(F.negative("_at")).rangeBetween(Window.unboundedPreceding, 0)
+    part = {name: F.when(own, F.sum(F.when(own, F.col(f"_{name}"))).over(before))
+            .otherwise(F.sum(F.when(own, F.col(f"_{name}"))).over(after)).alias(f"_part_{name}") for name in values}
+    parts = placed.select("_id", *keys, "_bucket", "_back", *part.values(),
+                          F.max(F.when(own, F.col("_us"))).over(before).alias("_before"))
+    joined = parts.join(between, [*keys, "_bucket"], "left")
+    sums = []
+    for out, reach in reaches.items():
+        for name in values:
+            total = F.sum(F.when(F.col("_back").isin(0, reach), F.col(f"_part_{name}")))
+            if reach > bucket_seconds:
+                whole = F.sum(F.when(own, F.col(f"_{name}_{out}")))
+                total = F.coalesce(total + whole, total, whole)
+            sums.append(total.alias(f"{name}_{out}"))
+    previous = F.max(F.when(own, F.coalesce("_before", "_latest")))
+    return (joined.groupBy("_id").agg(F.timestamp_micros(previous).alias("previous"), *sums)
+            .withColumnRenamed("_id", row_id))

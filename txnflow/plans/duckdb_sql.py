@@ -435,8 +435,29 @@ SELECT transaction_id, customer AS user_id, user_name, account_number, bank, kin
   ev AT TIME ZONE 'UTC' AS event_timestamp, channel, description, error_reason
 FROM fixed WHERE rn = 1"""
 
+# What was known of the customer before each clean transaction; rows of equal time are left out.
+FRAUD_MODEL_FEATURES_SQL = f"""
+WITH {_CLEAN_CTES}
+SELECT transaction_id, user_id, ev AT TIME ZONE 'UTC' AS event_timestamp, amount,
+  count(*) OVER hour AS count_1h, count(*) OVER week AS count_7d,
+  coalesce(sum(amount) OVER week, 0) AS amount_7d, amount / avg(amount) OVER week AS amount_ratio,
+  count(*) OVER same AS same_amount_7d,
+  (epoch_us(ev) - epoch_us(max(ev) OVER history)) / 1e6 AS seconds_since_previous,
+  ev = min(ev) OVER (PARTITION BY user_id, channel) AS new_channel
+FROM clean WHERE ev IS NOT NULL
+WINDOW
+  hour AS (PARTITION BY user_id ORDER BY ev
+    RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+  week AS (PARTITION BY user_id ORDER BY ev
+    RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+  same AS (PARTITION BY user_id, amount ORDER BY ev
+    RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+  history AS (PARTITION BY user_id ORDER BY ev
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)"""
+
 # Job name -> statement.
 BY_JOB = {
+    "fraud_model_features": FRAUD_MODEL_FEATURES_SQL,
     "user_balances": USER_BALANCES_SQL,
     "user_balances_by_user": USER_BALANCES_BY_USER_SQL,
     "user_balances_strict": USER_BALANCES_STRICT_SQL,

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import alerts as A
 from ..operators import balances as B
+from ..operators import customers as C
+from ..operators import features as FE
 from ..operators import ingest as I
 from ..operators import quality as Q
 from ..operators import reports as R
 from ..session import configure, new_work_dir
 from ..sources import archive as AR
+from ..sources import contract as CT
 from ..sources import topic as T
 from ..sources import tables
 from ..sources.tables import read_table
@@ -168,6 +171,14 @@ def customer_profile_history(spark, root):
     return B.customer_profile_history(Q.clean_with_arrival(landed(spark, root)))
 
 
+def consolidated_balances(spark, root):
+    return C.consolidated_balances(counted(spark, root))
+
+
+def fraud_model_features(spark, root):
+    return FE.fraud_model_features(tables.saved(clean(spark, root), "transactions_clean"))
+
+
 # Reports ---------------------------------------------------------------------
 
 def duplicate_audit_clean(spark, root):
@@ -251,6 +262,12 @@ def topic_schema_profile(spark, root):
     return T.topic_schema_profile(messages(spark, root))
 
 
+def message_contract_enforcement(spark, root):
+    """Sort all messages by the event contract and list what the quarantined ones break."""
+    quarantined = CT.enforce_contract(messages(spark, root), new_work_dir(spark, "contract"))
+    return CT.contract_breaches(quarantined)
+
+
 def landing_fidelity_audit(spark, root):
     return T.landing_fidelity_audit(landed(spark, root))
 

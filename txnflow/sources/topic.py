@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from ..schemas import EVENT_FIELDS, TEXT_EVENT_FIELDS
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-_END = "end_of_message"
+END_FIELD = "end_of_message"
 
 # Every field read as text: only a body that is not a JSON object is corrupt.
-_TEXT_SCHEMA = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in (*EVENT_FIELDS, _END)) + ">"
+_TEXT_SCHEMA = "STRUCT<" + ", ".join(f"`{f}`: STRING" for f in (*EVENT_FIELDS, END_FIELD)) + ">"
 # The event schema used for decoding: text fields, and the amount as a variant
 # so that its JSON type (number, string, boolean, null) is known after one parse.
 _EVENT_SCHEMA = "STRUCT<" + ", ".join(
-    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in (*EVENT_FIELDS, _END)) + ">"
+    f"`{f}`: {'VARIANT' if f == 'amount' else 'STRING'}" for f in (*EVENT_FIELDS, END_FIELD)) + ">"
 # Variant types that hold a JSON number.
-_NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
+NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 
 # Bare JSON number tokens that Spark's reader accepts but strict JSON does not.
 _NUMBER_TOKENS = ("NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity")
@@ -53,7 +53,7 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with_object(df: DataFrame, text: str, kind: str, out: str) -> DataFrame:
+def with_object(df: DataFrame, text: str, kind: str, out: str) -> DataFrame:
     """Add ``out``: the JSON object that is the whole of column ``text``, as type ``kind``, or null.
 
     Spark's reader stops after the first value that it finds.  So the text is read as the only
@@ -61,11 +61,11 @@ def _with_object(df: DataFrame, text: str, kind: str, out: str) -> DataFrame:
     the text holds breaks the arrays, adds an entry or hides the hash.
     """
     end = F.col("_end_mark")
-    wrapped = F.concat(F.lit("[["), F.col(text), F.lit(f'],[{{"{_END}":"'), end, F.lit('"}]]'))
+    wrapped = F.concat(F.lit("[["), F.col(text), F.lit(f'],[{{"{END_FIELD}":"'), end, F.lit('"}]]'))
     event, closing = F.get("_found", F.lit(0)), F.get(F.get("_found", F.lit(1)), F.lit(0))
     return (df.withColumn("_end_mark", F.xxhash64(text).cast("string"))
             .withColumn("_found", F.from_json(wrapped, f"ARRAY<ARRAY<{kind}>>", _JSON_OPTIONS))
-            .withColumn(out, F.when((F.size(event) == 1) & (closing[_END].cast("string") == end), F.get(event, F.lit(0))))
+            .withColumn(out, F.when((F.size(event) == 1) & (closing[END_FIELD].cast("string") == end), F.get(event, F.lit(0))))
             .drop("_end_mark", "_found"))
 
 
@@ -97,7 +97,7 @@ def _unmarked(value: Column) -> Column:
 def with_null_named(df: DataFrame, value: str, field: str, out: str) -> DataFrame:
     """Add ``out``: whether a readable body holds ``field`` with a JSON null, rather than not at all."""
     text = df.withColumn("_text", F.when(F.is_valid_utf8(body_text(F.col(value))), body_text(F.col(value))))
-    return (_with_object(text, "_text", f"STRUCT<`{field}`: VARIANT, {_END}: STRING>", "_named")
+    return (with_object(text, "_text", f"STRUCT<`{field}`: VARIANT, {END_FIELD}: STRING>", "_named")
             .withColumn(out, F.coalesce(F.is_variant_null(F.col("_named")[field]), F.lit(False))).drop("_text", "_named"))
 
 
@@ -113,8 +113,8 @@ def with_decoded(df: DataFrame, value: Column, out: str = "_e", nan: str = "NaN"
     staged = (df.withColumn("_body", value)
               .withColumn("_text", body_text(F.col("_body")))
               .withColumn("_utf8", F.is_valid_utf8(text)))
-    staged = _with_object(staged, "_text", _EVENT_SCHEMA, "_parsed").withColumn("_marked", _with_numbers_as_sent(text))
-    staged = _with_object(staged, "_marked", _TEXT_SCHEMA, "_sent")
+    staged = with_object(staged, "_text", _EVENT_SCHEMA, "_parsed").withColumn("_marked", _with_numbers_as_sent(text))
+    staged = with_object(staged, "_marked", _TEXT_SCHEMA, "_sent")
     parsed = F.col("_parsed")
     readable = F.coalesce(
         F.col("_body").isNotNull() & F.col("_utf8") & parsed.isNotNull(), F.lit(False))
@@ -122,7 +122,7 @@ def with_decoded(df: DataFrame, value: Column, out: str = "_e", nan: str = "NaN"
               .withColumn("_amount", F.when(F.col("_readable"), parsed["amount"])))
     raw_amount = F.col("_amount")
     kind = F.schema_of_variant(raw_amount)
-    amount = (F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(raw_amount, "$", "double"))
+    amount = (F.when(kind.rlike(NUMBER_TYPES), F.try_variant_get(raw_amount, "$", "double"))
               .when((kind == F.lit("STRING"))
                     & (F.try_variant_get(raw_amount, "$", "string") == F.lit(nan)),
                     F.lit(float("nan"))))
@@ -153,7 +153,7 @@ def with_body_problem(messages: DataFrame) -> DataFrame:
                .when(F.col("_event").isNotNull(), F.lit(None).cast("string"))
                .when(valid_json, F.lit("not_object"))
                .otherwise(F.lit("not_json")))
-    return (_with_object(messages.withColumn("_text", body_text(F.col("value"))), "_text", _TEXT_SCHEMA, "_event")
+    return (with_object(messages.withColumn("_text", body_text(F.col("value"))), "_text", _TEXT_SCHEMA, "_event")
             .withColumn("problem", _once(problem)).drop("_text", "_event"))
 
 
@@ -246,13 +246,13 @@ def topic_schema_profile(messages: DataFrame) -> DataFrame:
     reads the key in that type.  Of a key that one object repeats, the last value counts.
     """
     texts = messages.select("broker_ts", body_text(F.col("value")).alias("text")).where(F.is_valid_utf8("text"))
-    readable = _with_object(texts, "text", "MAP<STRING, VARIANT>", "event").drop("text").where(F.col("event").isNotNull())
+    readable = with_object(texts, "text", "MAP<STRING, VARIANT>", "event").drop("text").where(F.col("event").isNotNull())
     entries = F.transform(F.array_distinct(F.map_keys("event")), lambda key: F.struct(
         key.alias("field"), F.element_at(F.filter(F.map_entries("event"), lambda e: e.key == key), -1).value.alias("value")))
     found = readable.select("broker_ts", F.inline(entries))
     kind = F.schema_of_variant("value")
     json_type = (F.when(F.col("value").isNull() | F.is_variant_null("value"), "null")
-                 .when(kind.rlike(_NUMBER_TYPES), "number")
+                 .when(kind.rlike(NUMBER_TYPES), "number")
                  .otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0))))
     expected = F.col("field").isin(*EVENT_FIELDS) & (
         F.col("json_type") == F.when(F.col("field") == "amount", "number").otherwise("string"))
