@@ -55,6 +55,15 @@ def test_contaminated_texts_lose_their_hits_or_go(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 3}
 
 
+def test_long_passages_leave_texts_under_the_coverage_limit(spark):
+    long, short = prose(50, 13), prose(51, 6)
+    texts = [f"{prose(2, 900)} {long.upper()}. Then {short}", f"{long} {prose(3, 20)}", prose(4, 20), None, ""]
+    docs = documents(spark, texts)
+    bench = spark.createDataFrame([(1, long), (2, short)], "item_id int, text string")
+    kept = benchmarks.without_benchmark_text(docs, bench)
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: f"{prose(2, 900)} . Then {short}", 2: texts[2], 3: None, 4: ""}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert benchmarks.with_benchmark_hits(documents(spark, []), none).count() == 0

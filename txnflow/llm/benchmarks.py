@@ -212,14 +212,31 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return with_benchmark_hits(docs, benchmark).where("not hits.contaminated").drop("hits")
 
 
-def cut_hits(docs_with_hits: DataFrame) -> DataFrame:
-    """The documents with the hits of contaminated ones cut from their texts, instead of leaving them out."""
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, longest: int = WINDOW - 1) -> DataFrame:
+    """The documents without those that are contaminated, and without long benchmark passages.
+
+    Documents over the coverage limit are left out whole.  In the others, hits of more than
+    ``longest`` words are cut from the text; shorter ones, which only items of few words have,
+    stay.  Documents without such hits are unchanged.
+    """
+    return cut_hits(with_benchmark_hits(docs, benchmark).where("not hits.contaminated"), longest)
+
+
+def cut_hits(docs_with_hits: DataFrame, longest: int | None = None) -> DataFrame:
+    """The documents with the hits of contaminated ones cut from their texts, instead of leaving them out.
+
+    With ``longest``, hits of more words than that are cut from all other documents, too.
+    """
     names = [c for c in docs_with_hits.columns if c != "hits"]
 
+    def cleaned(text: str | None, hits: dict) -> str | None:
+        spans = [[s["start"], s["stop"]] for s in hits["spans"]
+                 if hits["contaminated"] or longest is not None and s["stop"] - s["start"] > longest]
+        return cut_words(text, spans) if spans else text
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cut_words(text, [[s["start"], s["stop"]] for s in hits["spans"]]) if hits["contaminated"] else text
-                     for text, hits in zip(*(batch.column(c).to_pylist() for c in ("text", "hits")))]
+            texts = [cleaned(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "hits")))]
             columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_pydict(columns)
 
