@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from txnflow.llm.benchmarks import without_contaminated
+from txnflow.llm.benchmarks import without_benchmark_text
 from txnflow.llm.lines import without_boilerplate
 from txnflow.llm.packing import packed_documents
 from txnflow.llm.quality import good_documents, learn_quality
@@ -34,8 +34,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents of which a twentieth or more is benchmark text."""
-    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Leave out documents of which a twentieth or more is benchmark text; cut its passages from the others."""
+    return without_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
