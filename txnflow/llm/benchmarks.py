@@ -26,7 +26,7 @@ TO_WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 HITS = ("struct<n_words:bigint,n_hit:bigint,contaminated:boolean,"
-        "spans:array<struct<start:int,stop:int>>,items:array<string>>")
+        "spans:array<struct<start:int,stop:int>>,items:array<string>,cut:string>")
 
 
 def words_of(text: str) -> list[bytes]:
@@ -171,12 +171,13 @@ def cut_words(text: str, spans: list[list[int]]) -> str:
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                        block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The documents with a column ``hits``: ``n_words, n_hit, contaminated, spans, items``.
+                        block_words: int = BLOCK_WORDS, longest: int | None = None) -> DataFrame:
+    """The documents with a column ``hits``: ``n_words, n_hit, contaminated, spans, items, cut``.
 
     ``spans`` are places in words (end exclusive), ``items`` the sorted ids of the items found.
     A document is contaminated when its hits cover at least a twentieth of its words.  Null
-    texts have no words; items without an id or text are skipped.  Other columns stay as they
+    texts have no words; items without an id or text are skipped.  With ``longest``, ``cut`` is
+    the text without hits of more words than that, where there are any.  Other columns stay as they
     are, but for one named ``hits``, which is replaced; repeated rows are kept.
     """
     base = docs.drop("hits")
@@ -197,9 +198,11 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WIN
                         spans = merged(spans + [[s["start"], s["stop"]] for s in old["spans"]])
                         found = found.union(old["items"])
                     n_hit = sum(stop - start for start, stop in spans)
+                    long = [] if longest is None else [s for s in spans if s[1] - s[0] > longest]
                     out.append({"n_words": len(words), "n_hit": n_hit,
                                 "contaminated": n_hit > 0 and 20 * n_hit >= len(words),
-                                "spans": [{"start": a, "stop": b} for a, b in spans], "items": sorted(found)})
+                                "spans": [{"start": a, "stop": b} for a, b in spans], "items": sorted(found),
+                                "cut": cut_words(text, long) if long else None})
                 hits = pa.array(out, batch.schema.field("hits").type)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), hits], [*names, "hits"])
 
@@ -219,24 +222,18 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, longest: int =
     ``longest`` words are cut from the text; shorter ones, which only items of few words have,
     stay.  Documents without such hits are unchanged.
     """
-    return cut_hits(with_benchmark_hits(docs, benchmark).where("not hits.contaminated"), longest)
+    rest = with_benchmark_hits(docs, benchmark, longest=longest).where("not hits.contaminated")
+    return rest.withColumn("text", F.coalesce("hits.cut", "text")).drop("hits")
 
 
-def cut_hits(docs_with_hits: DataFrame, longest: int | None = None) -> DataFrame:
-    """The documents with the hits of contaminated ones cut from their texts, instead of leaving them out.
-
-    With ``longest``, hits of more words than that are cut from all other documents, too.
-    """
+def cut_hits(docs_with_hits: DataFrame) -> DataFrame:
+    """The documents with the hits of contaminated ones cut from their texts, instead of leaving them out."""
     names = [c for c in docs_with_hits.columns if c != "hits"]
 
-    def cleaned(text: str | None, hits: dict) -> str | None:
-        spans = [[s["start"], s["stop"]] for s in hits["spans"]
-                 if hits["contaminated"] or longest is not None and s["stop"] - s["start"] > longest]
-        return cut_words(text, spans) if spans else text
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cleaned(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "hits")))]
+            texts = [cut_words(text, [[s["start"], s["stop"]] for s in hits["spans"]]) if hits["contaminated"] else text
+                     for text, hits in zip(*(batch.column(c).to_pylist() for c in ("text", "hits")))]
             columns = {c: batch.column(c) for c in names} | {"text": pa.array(texts, pa.string())}
             yield pa.RecordBatch.from_pydict(columns)
 
