@@ -29,6 +29,13 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("max_words", [1, 2, 3, 4])
+def test_words_with_signs_when_the_dictionary_is_full(max_words):
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"), max_words=max_words)
+    text = "one, two, three; four, five, six; seven, eight, one,"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = TextEncoder(path).tokenizer

@@ -64,9 +64,9 @@ class TextEncoder(dict):
         if not plain:
             ids = array("I", self._full(" " + word)).tobytes()
         elif signs := plain[2]:
-            if signs not in self.signs:
-                self.signs[signs] = array("I", self._full("a" + signs)[1:]).tobytes()
-            ids = self[plain[1]] + self.signs[signs]
+            after = self.signs.get(signs) or array("I", self._full("a" + signs)[1:]).tobytes()
+            self.signs[signs] = after
+            ids = self[plain[1]] + after  # looking up the letters may empty both dictionaries
         else:
             ids = array("I", [t.id for t in self.model.tokenize(self.form(word))]).tobytes()
         if len(self) >= self.max_words:
