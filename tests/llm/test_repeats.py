@@ -36,6 +36,47 @@ def test_first_windows_equal_a_lookup():
     assert repeats.first_windows(texts, starts).tolist() == [first[w] for w, _ in places]
 
 
+def passages_of_shared_anchors():
+    """Passages, starts, anchor places and anchors of made-up texts that differ here and there from a few others."""
+    pick, texts = random.Random(6), []
+    bases = [bytes(pick.choices(b"abcd", k=400)) for _ in range(5)]
+    for _ in range(150):
+        text = bytearray(pick.choice(bases)[pick.randint(0, 90) :])
+        for at in pick.sample(range(len(text)), pick.randint(0, 4)):
+            text[at] = pick.choice(b"abcd")
+        texts.append(bytes(text[: pick.randint(0, 400)]))
+    data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    anchors, starts, sizes, recurs, places = repeats.passages(np.frombuffer(data, np.uint8), True, True, ends)
+    distinct = {}
+    for anchor, start, size, place in zip(*(c[~recurs].tolist() for c in (anchors, starts, sizes, places))):
+        distinct.setdefault((anchor, data[start : start + size + 99]), (start, place))
+    rows = sorted((anchor, start, text, place) for (anchor, text), (start, place) in distinct.items())
+    anchors, starts, texts, places = zip(*rows)
+    return list(texts), np.array(starts), np.array(places), np.array(anchors)
+
+
+def test_windows_aligned_at_their_anchor_equal_a_lookup():
+    texts, starts, places, anchors = passages_of_shared_anchors()
+    assert len(set(anchors.tolist())) < len(anchors) / 2
+    first = {}
+    windows = [(t[i : i + 100], s + i) for t, s in zip(texts, starts.tolist()) for i in range(len(t) - 99)]
+    for window, place in windows:
+        first[window] = min(place, first.get(window, place))
+    found = repeats.aligned_first_windows(texts, starts, places, anchors)
+    assert found.tolist() == [first[w] for w, _ in windows]
+
+
+def test_texts_hashed_together_give_the_passages_of_each():
+    pick = random.Random(8)
+    texts = [bytes(pick.choices(b"ab", k=pick.choice([0, 1, 99, 100, 101, 300]))) for _ in range(60)] + [b"x" * 450, b"x" * 450]
+    ends = np.cumsum([len(t) for t in texts])
+    together = repeats.passages(np.frombuffer(b"".join(texts), np.uint8), True, True, ends)
+    apart = [repeats.passages(np.frombuffer(t, np.uint8), True, True) for t in texts]
+    for i, column in enumerate(together):
+        shift = ends - [len(t) for t in texts] if i == 1 else np.zeros(len(texts), int)
+        assert column.tolist() == [v for found, s in zip(apart, shift.tolist()) for v in (found[i] + s if s else found[i]).tolist()]
+
+
 def test_passages_that_repeat_a_window_are_found():
     pick = random.Random(4)
     n_found = 0

@@ -4,7 +4,9 @@ Every 100-byte window has an anchor: the least hash of the 32-byte strings in it
 windows have equal anchors, so only passages that share an anchor need comparing.  They are
 sorted by building their collection's Burrows-Wheeler transform column by column: each round
 puts one more symbol of every passage before its suffixes and updates the common prefixes of
-neighbours.  Windows next to each other with 100 common bytes are equal.
+neighbours.  Windows next to each other with 100 common bytes are equal.  Where passages hold
+their anchor once, equal windows have it at the same place; such passages are laid side by
+side at their anchor, and a round then sorts one suffix of each instead of all so far.
 
 The corpus is first written in document order as block files in the shared work folder.
 Later steps pass on block names and read the text in sequence, so it is shuffled only once.
@@ -35,7 +37,9 @@ PLACE_BITS, TASK_BITS = 23, 20
 #: Text whose anchors are compared in one task.
 BIN_BYTES = 64 << 20
 #: Passages sorted together; those of one anchor always are.
-SORT_PASSAGES = 2_000
+SORT_PASSAGES = 8_000
+#: Texts hashed together, so that short ones don't cost a call each and the hashes stay in cache.
+HASH_BYTES = 32 << 10
 #: A byte that UTF-8 never has, between passages.
 STOP = b"\xff"
 
@@ -60,40 +64,99 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return grams ^ grams >> np.uint64(32)
 
 
-def passages(data: np.ndarray, with_recurring: bool = False) -> tuple[np.ndarray, ...]:
+def passages(data: np.ndarray, with_recurring: bool = False, with_places: bool = False,
+             ends: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Anchor, first window and number of windows of each run of up to 100 windows with one anchor.
 
     ``with_recurring`` adds which of them hold their anchor twice; only those can repeat a
-    window of their own.
+    window of their own.  ``with_places`` adds where in the passage its first anchor stands.
+    ``data`` may be several texts in a row that end at ``ends``; no window crosses an end.
     """
+    n_columns = 3 + with_recurring + with_places
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, np.int64)
     if len(data) < WINDOW:
-        return (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))[: 3 + with_recurring]
+        return none[:n_columns]
     grams = gram_hashes(data)
     found = sliding(np.minimum, grams, WINDOW_GRAMS)
-    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-    sizes = np.diff(starts, append=len(found))
+    whole = np.ones(len(found) + 1, bool)
+    whole[-1] = False
+    if ends is not None and len(ends) > 1:
+        crossing = np.zeros(len(data) + 1, np.int32)
+        np.add.at(crossing, np.maximum(ends[:-1] - WINDOW + 1, 0), 1)
+        np.add.at(crossing, ends[:-1], -1)
+        whole[:-1] = np.cumsum(crossing)[: len(found)] == 0
+        found[~whole[:-1]] = 0
+    heads = np.r_[True, (found[1:] != found[:-1]) | (whole[1:-1] != whole[:-2])]
+    edges = np.append(np.flatnonzero(heads), len(found))
+    inside = whole[edges[:-1]]
+    starts, sizes = edges[:-1][inside], np.diff(edges)[inside]
+    if not len(starts):
+        return none[:n_columns]
+    runs = np.arange(len(starts))
     if sizes.max() > WINDOW:
-        starts = np.concatenate([np.arange(s, s + n, WINDOW) for s, n in zip(starts.tolist(), sizes.tolist())])
-        sizes = np.diff(starts, append=len(found))
+        parts = -(-sizes // WINDOW)
+        runs = np.repeat(runs, parts)
+        skipped = WINDOW * (np.arange(len(runs)) - np.repeat(np.cumsum(parts) - parts, parts))
+        starts, sizes = starts[runs] + skipped, np.minimum(sizes[runs] - skipped, WINDOW)
     plain = found[starts].view(np.int64), starts, sizes
-    return (*plain, recurring(grams, found, starts, sizes)) if with_recurring else plain
+    return (*plain, *anchor_places(grams, found, starts, sizes))[:n_columns] if n_columns > 3 else plain
 
 
-def recurring(grams: np.ndarray, found: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which passages hold their anchor twice.
+def anchor_places(grams: np.ndarray, found: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which passages hold their anchor twice, and where in each its first anchor stands.
 
     Between two places of a passage's anchor no other string is the least of any window, so
     the two are neighbours among the strings that are.
     """
     edge = np.zeros(WINDOW_GRAMS - 1, np.uint64)
     least = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, found, edge]), WINDOW_GRAMS) == grams)
-    values = grams[least]
-    pairs = np.flatnonzero(values[1:] == values[:-1])
-    if not len(pairs):
-        return np.zeros(len(starts), bool)
-    # The first pair that begins in the passage ends soonest.
-    ends = np.append(least[pairs + 1], len(grams) + GRAM)
-    return ends[np.searchsorted(least[pairs], starts)] < starts + sizes + WINDOW_GRAMS - 1
+    anchors = found[starts]
+    at = np.searchsorted(least, starts)
+    while len(wrong := np.flatnonzero(grams[least[at]] != anchors)):
+        at[wrong] += 1
+    following = np.append(least, len(grams))[at + 1]
+    again = np.append(grams, np.uint64(0))[following] == anchors
+    return again & (following < starts + sizes + WINDOW_GRAMS - 1), least[at] - starts
+
+
+def aligned_first_windows(texts: list[bytes], starts: np.ndarray, places: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """As :func:`first_windows`, for passages in order of their anchors that hold them once, at ``places``.
+
+    A round puts one more column before the suffixes that begin right of it.  Equal windows
+    begin in one column, so each round keeps one suffix per passage: ``order`` lists them
+    anchor by anchor, ``common`` has how many bytes each shares with the one above.
+    """
+    left, n = WINDOW_GRAMS - 1, len(texts)
+    padded = b"".join([(STOP * (left - p) + t).ljust(left + WINDOW, STOP) for t, p in zip(texts, places.tolist())])
+    columns = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(n, left + WINDOW).T)
+    n_windows = np.array([len(t) for t in texts]) - WINDOW + 1
+    anchored, begin = starts + places, np.cumsum(n_windows) - n_windows + places
+    family = np.cumsum(np.r_[False, anchors[1:] != anchors[:-1]]).astype(np.int32) << 8
+    out = np.empty(n_windows.sum(), np.int64)
+    order, common = np.arange(n), np.zeros(n + 1, np.uint8)
+    common[1:n][family[1:] == family[:-1]] = WINDOW
+    for column in range(left + WINDOW - 1, -1, -1):
+        before = family + columns[column][order]  # families keep their rows
+        rows = np.argsort(before, kind="stable")
+        before, order = before[rows], order[rows]
+        shared = common[rows]
+        moved = np.flatnonzero(rows[1:] != rows[:-1] + 1) + 1
+        moved = moved[before[moved] == before[moved - 1]]
+        if len(moved):
+            spans = np.column_stack([rows[moved - 1] + 1, rows[moved] + 1]).ravel()
+            shared[moved] = np.minimum.reduceat(common, spans)[::2]
+        shared = np.minimum(shared, WINDOW - 1) + np.uint8(1)
+        shared[0] = 0
+        shared[1:][before[1:] != before[:-1]] = 0
+        common[:n] = shared
+        if column <= left:
+            heads = shared < WINDOW
+            earliest = np.minimum.reduceat(anchored[order], np.flatnonzero(heads))[np.cumsum(heads) - 1]
+            back = left - column
+            offset = places[order] - back
+            full = (offset >= 0) & (offset < n_windows[order])
+            out[begin[order[full]] - back] = earliest[full] - back
+    return out
 
 
 def first_windows(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
@@ -185,16 +248,24 @@ def write_blocks(docs: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -
     return stored(ordered.mapInArrow(write, "file string, n_bytes bigint"), "text-blocks")
 
 
-def read_block(folder: str, name: str) -> Iterator[tuple[int | None, int, bytes]]:
-    """``(doc_id, place, text)`` of a block's documents; places order all bytes of the corpus."""
+def read_block(folder: str, name: str) -> tuple[int, list[int | None], list[bytes]]:
+    """The place of a block's first byte, and its documents' ids and texts; places order all bytes of the corpus."""
     files, inner = file_system(folder)
     with files.open_input_file(f"{inner}/{name}") as source:
         table = pa.ipc.open_file(source).read_all()
-    place = int(name.split("-")[0]) << PLACE_BITS
-    for doc_id, text in zip(table.column("doc_id"), table.column("text")):
-        data = text.as_py()
-        yield doc_id.as_py(), place, data
-        place += len(data)
+    return int(name.split("-")[0]) << PLACE_BITS, table.column("doc_id").to_pylist(), table.column("text").to_pylist()
+
+
+def block_passages(texts: list[bytes], **wanted: bool) -> Iterator[tuple[int, bytes, tuple[np.ndarray, ...]]]:
+    """A block's texts in joined parts: where each part begins, its bytes and its :func:`passages`."""
+    begin, held, size = 0, [], 0
+    for i, text in enumerate(texts):
+        held.append(text)
+        size += len(text)
+        if size >= HASH_BYTES or i == len(texts) - 1:
+            data = b"".join(held)
+            yield begin, data, passages(np.frombuffer(data, np.uint8), ends=np.cumsum([len(t) for t in held]), **wanted)
+            begin, held, size = begin + size, [], 0
 
 
 def repeated_anchors(blocks: DataFrame, folder: str, n_bins: int) -> DataFrame:
@@ -203,13 +274,10 @@ def repeated_anchors(blocks: DataFrame, folder: str, n_bins: int) -> DataFrame:
     Those that occur twice within one passage count too.
     """
 
-    def own_anchors(data: np.ndarray) -> np.ndarray:
-        found, _, _, recurs = passages(data, with_recurring=True)
-        return np.concatenate([found, found[recurs]])
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (n for b in batches for n in b.column("file").to_pylist()):
-            found = [own_anchors(np.frombuffer(d, np.uint8)) for _, _, d in read_block(folder, name)]
+            found = [part for _, _, (anchors, _, _, recurs) in block_passages(read_block(folder, name)[2], with_recurring=True)
+                     for part in (anchors, anchors[recurs])]
             values, times = np.unique(np.concatenate(found), return_counts=True)
             values = np.repeat(values, np.minimum(times, 2))  # twice tells that the block alone repeats it
             bins = (values.view(np.uint64) % np.uint64(n_bins)).astype(np.int32)
@@ -221,9 +289,13 @@ def repeated_anchors(blocks: DataFrame, folder: str, n_bins: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         own = [np.frombuffer(a, np.int64) for a in table.column("anchors").to_pylist()]
-        values, times = np.unique(np.concatenate(own), return_counts=True)
-        often = values[times > 1]
-        kept = [np.unique(a[np.isin(a, often)]).tobytes() for a in own]
+        values = np.concatenate(own)
+        order = np.argsort(values)
+        alike = np.diff(values[order]) == 0
+        often = np.empty(len(values), bool)
+        often[order] = np.r_[alike, False] | np.r_[False, alike]
+        parts = np.split(often, np.cumsum([len(a) for a in own])[:-1])
+        kept = [np.unique(a[repeated]).tobytes() for a, repeated in zip(own, parts)]
         return pa.table({"file": table.column("file"), "anchors": pa.array(kept, pa.binary())})
 
     gathered = blocks.select("file").mapInArrow(gather, "bin int, file string, anchors binary")
@@ -248,15 +320,16 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
 
     def cut(table: pa.Table) -> pa.Table:
         often, rows = joined(table.column("anchors").to_pylist()), ([], [], [], [])
-        for _, place, data in read_block(folder, table.column("file")[0].as_py()):
-            found, starts, sizes, recurs = passages(np.frombuffer(data, np.uint8), with_recurring=True)
+        place, _, texts = read_block(folder, table.column("file")[0].as_py())
+        for begin, data, (found, starts, sizes, recurs, at) in block_passages(texts, with_recurring=True, with_places=True):
             some = np.flatnonzero(within(found, often))
             rows[0].append(found[some])
-            rows[1].extend(data[s : s + n + WINDOW - 1] for s, n in zip(starts[some].tolist(), sizes[some].tolist()))
-            rows[2].append(place + starts[some])
-            rows[3].append(recurs[some])
+            rows[1].extend([data[s : s + n + WINDOW - 1] for s, n in zip(starts[some].tolist(), sizes[some].tolist())])
+            rows[2].append(place + begin + starts[some])
+            # Where the anchor stands, unless it does so twice.
+            rows[3].append(np.where(recurs, -1, at)[some].astype(np.int32))
         return pa.table({"anchor": np.concatenate(rows[0]), "passage": pa.array(rows[1], pa.binary()),
-                         "start": np.concatenate(rows[2]), "recurs": np.concatenate(rows[3])})
+                         "start": np.concatenate(rows[2]), "anchor_at": np.concatenate(rows[3])})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -264,17 +337,24 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
             anchor, start = table.column("anchor").to_numpy(), table.column("start").to_numpy()
             texts = table.column("passage").to_pylist()
             repeats = [bytes(len(t) - WINDOW + 1) for t in texts]
+            at = table.column("anchor_at").to_numpy()
+            heads = np.r_[True, anchor[1:] != anchor[:-1]]
+            family = np.cumsum(heads) - 1
             # An anchor's only passage can still repeat windows of its own.
-            alone = np.r_[True, anchor[1:] != anchor[:-1]] & np.r_[anchor[1:] != anchor[:-1], True]
-            chosen = np.flatnonzero(~alone | table.column("recurs").to_numpy())
-            if len(chosen):
-                firsts = first_windows([texts[i] for i in chosen], start[chosen])
+            alone = np.bincount(family)[family] == 1
+            recurs = np.minimum.reduceat(at, np.flatnonzero(heads))[family] < 0
+            for chosen in (np.flatnonzero(recurs), np.flatnonzero(~recurs & ~alone)):
+                if not len(chosen):
+                    continue
+                some = [texts[i] for i in chosen]
+                firsts = (first_windows(some, start[chosen]) if recurs[chosen[0]]
+                          else aligned_first_windows(some, start[chosen], at[chosen], anchor[chosen]))
                 sizes = np.array([len(repeats[i]) for i in chosen])
                 places = np.repeat(start[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(firsts))
-                flags, at = (firsts < places).astype(np.uint8).tobytes(), 0
+                flags, used = (firsts < places).astype(np.uint8).tobytes(), 0
                 for i, size in zip(chosen.tolist(), sizes.tolist()):
-                    repeats[i] = flags[at : at + size]
-                    at += size
+                    repeats[i] = flags[used : used + size]
+                    used += size
             return pa.RecordBatch.from_pydict({"start": start, "repeats": pa.array(repeats, pa.binary())})
 
         held, n_held = [], 0
@@ -299,8 +379,8 @@ def compared_passages(repeated: DataFrame, folder: str) -> DataFrame:
         if held:
             yield judged(held)
 
-    found = repeated.groupBy("file").applyInArrow(cut, "anchor bigint, passage binary, start bigint, recurs boolean")
-    distinct = found.groupBy("anchor", "passage").agg(F.min("start").alias("start"), F.max("recurs").alias("recurs"))
+    found = repeated.groupBy("file").applyInArrow(cut, "anchor bigint, passage binary, start bigint, anchor_at int")
+    distinct = found.groupBy("anchor", "passage").agg(F.min("start").alias("start"), F.min("anchor_at").alias("anchor_at"))
     ordered = distinct.repartition("anchor").sortWithinPartitions("anchor", "start")
     return stored(ordered.mapInArrow(compare, "start bigint, repeats binary"), "compared-passages")
 
@@ -322,21 +402,34 @@ def without_repeats(docs: DataFrame, with_text: bool = False, block_bytes: int =
 
     def clean(table: pa.Table) -> pa.Table:
         often = joined(table.column("anchors").to_pylist())
-        firsts = {s: r for s, r in zip(table.column("start").to_pylist(), table.column("repeats").to_pylist()) if r}
-        rows = []
-        for doc_id, place, data in read_block(folder, table.column("file")[0].as_py()):
-            found, starts, sizes = passages(np.frombuffer(data, np.uint8))
-            windows = np.zeros(len(data) + 1, bool)
-            for i in np.flatnonzero(within(found, often)).tolist():
-                start, size = int(starts[i]), int(sizes[i])
-                repeats = firsts.get(place + start)
-                windows[start : start + size] = True if repeats is None else np.frombuffer(repeats, bool)
-            edges = np.diff(windows.astype(np.int8), prepend=0)
-            begins, stops = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + WINDOW - 1
-            apart = np.flatnonzero(begins[1:] > stops[:-1])  # touching spans are one
-            begins, stops = begins[np.r_[0, apart + 1]] if len(begins) else begins, stops[np.r_[apart, -1]] if len(stops) else stops
-            kept = b"".join(data[a:b] for a, b in zip([0, *stops.tolist()], [*begins.tolist(), len(data)]))
-            rows.append((doc_id, len(data), len(data) - len(kept), len(begins), hashlib.sha256(kept).hexdigest(), kept)[: 5 + with_text])
+        known = table.filter(table.column("start").is_valid()).sort_by("start")
+        first_places, repeats = known.column("start").to_numpy(), known.column("repeats").to_pylist()
+        place, ids, texts = read_block(folder, table.column("file")[0].as_py())
+        windows = np.zeros(sum(map(len, texts)) + 1, bool)
+        for begin, _, (found, starts, sizes) in block_passages(texts):
+            some = within(found, often)
+            starts, sizes = starts[some] + begin, sizes[some]
+            windows[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = True
+        # All windows of a passage repeat earlier ones, but for the first of equal passages.
+        sizes = np.array([len(r) for r in repeats], np.int64)
+        windows[np.repeat(first_places - place - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = np.frombuffer(b"".join(repeats), bool)
+        # The last 99 places of a text begin no window, so runs of windows end with their text.
+        edges = np.flatnonzero(windows[1:] != windows[:-1]) + 1
+        edges = np.r_[0, edges] if windows[0] else edges
+        begins, stops = edges[::2], edges[1::2] + WINDOW - 1
+        ends = np.cumsum([len(t) for t in texts])
+        spans, rows = np.searchsorted(begins, np.r_[0, ends]).tolist(), []
+        begins, stops = begins.tolist(), stops.tolist()
+        for i, (doc_id, data) in enumerate(zip(ids, texts)):
+            base, at, kept, n_spans = int(ends[i]) - len(data), 0, [], 0
+            for j in range(spans[i], spans[i + 1]):
+                a, b = begins[j] - base, stops[j] - base
+                if a > at or not n_spans:  # touching spans are one
+                    kept.append(data[at:a])
+                    n_spans += 1
+                at = b
+            kept = b"".join([*kept, data[at:]])
+            rows.append((doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), kept)[: 5 + with_text])
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names[: 5 + with_text])
