@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnflow.plans import chain
 from txnflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from txnflow.session import configure
 from txnflow.sources.tables import file_stream
 
 from .conftest import plan_text
@@ -65,6 +66,18 @@ def test_gathering_keeps_rows_and_streams_whole(spark, tables, tmp_path):
     assert sorted(seen) == sorted({f"t{i}" for i in range(70)})
 
 
+def test_an_increment_writes_few_files_a_day(spark, tables):
+    """However many tasks hold rows of a day, so that streams over the table take an increment at once."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.process(landed(spark, range(200), 0), 0, outputs=("transactions_clean",))
+    finally:
+        configure(spark)
+    files = tables.gathered("transactions_clean").files().collect()
+    assert len(files) == 6 and all(f.files == 1 for f in files)
+    assert tables.read("transactions_clean").count() == 200
+
+
 def test_a_stop_before_the_new_layout_changes_nothing(spark, tables, monkeypatch):
     for n in range(2):
         tables.process(landed(spark, range(10 * n, 10 * n + 10), n), n)
