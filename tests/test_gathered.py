@@ -78,6 +78,23 @@ def test_an_increment_writes_few_files_a_day(spark, tables):
     assert tables.read("transactions_clean").count() == 200
 
 
+def test_claimed_ids_are_looked_up_once(spark, tables, monkeypatch):
+    tables.process(landed(spark, range(30), 0), 0, outputs=("transactions_clean",))
+    found, lookup = spark.sparkContext.accumulator(0), tables._claimed_before
+
+    def counted(*args):
+        def tell(batches):
+            for batch in batches:
+                found.add(batch.num_rows)
+                yield batch
+        return lookup(*args).mapInArrow(tell, "seen_id string")
+
+    monkeypatch.setattr(tables, "_claimed_before", counted)
+    tables.process(landed(spark, range(20, 50), 1), 1, outputs=("transactions_clean",))
+    assert found.value == 10
+    assert tables.read("transactions_clean").count() == 50
+
+
 def test_a_stop_before_the_new_layout_changes_nothing(spark, tables, monkeypatch):
     for n in range(2):
         tables.process(landed(spark, range(10 * n, 10 * n + 10), n), n)
